@@ -12,8 +12,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.operators import completeness, validation
 from lotlens.plans import defaults as D
 from lotlens.plans import reports
+from lotlens.sources.store import job_root, write_table
 from lotlens.sources.tables import read_tables
 
 
@@ -132,3 +134,92 @@ def filter_shipments(
     return reports.filter_shipments(
         read_tables(spark, root), start, end, list(shipment_status) if shipment_status else None, customer, destination
     )
+
+
+# Schema audits: one DataFrame of violations each.
+
+
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_required(read_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_domains(read_tables(spark, root))
+
+
+def check_widths(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_widths(read_tables(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_ranges(read_tables(spark, root))
+
+
+def check_lot_dates(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_lot_dates(read_tables(spark, root))
+
+
+def check_issue_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_issue_consistency(read_tables(spark, root))
+
+
+def check_hold_reason(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_hold_reason(read_tables(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_unique_keys(read_tables(spark, root))
+
+
+def check_unique_runs(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_unique_runs(read_tables(spark, root))
+
+
+def check_unique_bol(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_unique_bol(read_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return validation.check_foreign_keys(read_tables(spark, root))
+
+
+def audit_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every rule's violations and their count per table and rule; return the violations."""
+    target = job_root(spark, "audit_tables", out)
+    violations = write_table(validation.audit(read_tables(spark, root)), target, "violations")
+    write_table(validation.violation_counts(violations), target, "violation_counts")
+    return violations
+
+
+# Completeness maintenance.
+
+
+def score_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.score_completeness(read_tables(spark, root), D.AS_OF)
+
+
+def completeness_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.completeness_pattern_counts(read_tables(spark, root))
+
+
+def stale_completeness_lots(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.stale_completeness_lots(read_tables(spark, root))
+
+
+def lots_to_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return completeness.lots_to_refresh(read_tables(spark, root))
+
+
+def init_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Seed rows for lots without one and write the new completeness table."""
+    t = read_tables(spark, root)
+    target = job_root(spark, "init_completeness", out)
+    return write_table(completeness.init_completeness(t, D.AS_OF), target, "data_completeness")
+
+
+def refresh_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rescore the lots that may be out of date and write the new completeness table."""
+    t = read_tables(spark, root)
+    touched = completeness.lots_to_refresh(t).select("lot_id")
+    target = job_root(spark, "refresh_completeness", out)
+    return write_table(completeness.refresh_completeness(t, touched, D.AS_OF), target, "data_completeness")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import completeness, validation
 from lotlens.plans import defaults as D
-from lotlens.plans import reports
+from lotlens.plans import analytics, reports
 from lotlens.sources.store import job_root, write_table
 from lotlens.sources.tables import read_tables
 
@@ -223,3 +223,58 @@ def refresh_completeness(spark: SparkSession, root: str, out: str | None = None)
     touched = completeness.lots_to_refresh(t).select("lot_id")
     target = job_root(spark, "refresh_completeness", out)
     return write_table(completeness.refresh_completeness(t, touched, D.AS_OF), target, "data_completeness")
+
+
+# Operational analytics.
+
+
+def attainment_by_line(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attainment_by_line(read_tables(spark, root))
+
+
+def attainment_by_month_line(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.attainment_by_month_line(read_tables(spark, root))
+
+
+def downtime_by_line_shift(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.downtime_by_line_shift(read_tables(spark, root))
+
+
+def flagged_lots_unshipped(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.flagged_lots_unshipped(read_tables(spark, root))
+
+
+def flagged_lots_shipped(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.flagged_lots_shipped(read_tables(spark, root))
+
+
+def customer_exposure_to_flagged_lots(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_exposure_to_flagged_lots(read_tables(spark, root))
+
+
+def blocked_shipments(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.blocked_shipments(read_tables(spark, root))
+
+
+def shipments_by_customer_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shipments_by_customer_month(read_tables(spark, root))
+
+
+def output_by_part_number(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.output_by_part_number(read_tables(spark, root))
+
+
+def approx_distinct_lots_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_lots_by_customer(read_tables(spark, root))
+
+
+def downtime_quantiles_by_line(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.downtime_quantiles_by_line(read_tables(spark, root))
+
+
+def downtime_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.downtime_anomaly_detection(read_tables(spark, root))
+
+
+def output_forecast_by_line(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.output_forecast_by_line(read_tables(spark, root))

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotlens.operators import completeness, validation
 from lotlens.plans import defaults as D
 from lotlens.plans import analytics, reports
+from lotlens.sources import logs
 from lotlens.sources.store import job_root, write_table
+from lotlens.sources.tables import read_table, table_path
 from lotlens.sources.tables import read_tables
 
 
@@ -278,3 +280,36 @@ def downtime_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def output_forecast_by_line(spark: SparkSession, root: str) -> DataFrame:
     return analytics.output_forecast_by_line(read_tables(spark, root))
+
+
+# Raw exports.
+
+
+def _log(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return logs.read_log(spark, table_path(root, f"{kind}_log"), kind)
+
+
+def normalize_lot_codes(spark: SparkSession, root: str) -> DataFrame:
+    return logs.normalize_lot_codes(_log(spark, root, "production"), _log(spark, root, "shipping"))
+
+
+def conform_production_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.conform_production_log(_log(spark, root, "production"))
+
+
+def conform_shipping_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.conform_shipping_log(_log(spark, root, "shipping"))
+
+
+def resolve_lot_ids(spark: SparkSession, root: str) -> DataFrame:
+    return logs.resolve_lot_ids(
+        _log(spark, root, "production"), _log(spark, root, "shipping"), read_table(spark, root, "lots")
+    )
+
+
+def derive_lots_from_production_log(spark: SparkSession, root: str) -> DataFrame:
+    return logs.derive_lots_from_production_log(_log(spark, root, "production"), read_table(spark, root, "lots"))
+
+
+def repeated_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    return logs.repeated_log_rows(_log(spark, root, "production"), _log(spark, root, "shipping"))

@@ -38,8 +38,12 @@ def normalize_lot_code(raw: Column) -> Column:
     more digits. The sequence number loses its leading zeros and is padded back to at
     least three digits. Nothing else is guessed.
     """
+    return canonical_code(F.upper(strip(raw)))
+
+
+def canonical_code(text: Column) -> Column:
+    """:func:`normalize_lot_code` of text that is already trimmed and upper-cased."""
     pattern = r"^LOT(?:-|_| +)([0-9]{8})(?:-|_| +)([0-9]+)$"
-    text = F.upper(strip(raw))
     matched = text.rlike(pattern)
     ymd = F.regexp_extract(text, pattern, 1)
     seq = F.regexp_replace(F.regexp_extract(text, pattern, 2), r"^0+(?=[0-9])", "")

@@ -12,9 +12,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.operators import completeness, validation
+from lotlens.operators import changes, completeness, validation
 from lotlens.plans import defaults as D
-from lotlens.plans import analytics, reports
+from lotlens.plans import analytics, loading, maintenance, reports
 from lotlens.sources import logs
 from lotlens.sources.store import job_root, write_table
 from lotlens.sources.tables import read_table, table_path
@@ -313,3 +313,49 @@ def derive_lots_from_production_log(spark: SparkSession, root: str) -> DataFrame
 
 def repeated_log_rows(spark: SparkSession, root: str) -> DataFrame:
     return logs.repeated_log_rows(_log(spark, root, "production"), _log(spark, root, "shipping"))
+
+
+# Record and lot changes.
+
+
+def stamp_updates(spark: SparkSession, root: str) -> DataFrame:
+    batch = read_table(spark, root, "production_changes")
+    return changes.stamp_updates(read_tables(spark, root), batch, D.AS_OF)
+
+
+def apply_production_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    batch = read_table(spark, root, "production_changes")
+    target = job_root(spark, "apply_production_changes", out)
+    return maintenance.apply_production_changes(read_tables(spark, root), batch, D.AS_OF, target)
+
+
+def rekey_lots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    mapping = read_table(spark, root, "lot_rekeys")
+    target = job_root(spark, "rekey_lots", out)
+    return maintenance.rekey_lots(read_tables(spark, root), mapping, D.AS_OF, target)
+
+
+def blocked_lot_deletes(spark: SparkSession, root: str, lot_ids: DataFrame) -> DataFrame:
+    return changes.blocked_lot_deletes(read_tables(spark, root), lot_ids)
+
+
+def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "delete_lots", out)
+    return maintenance.delete_lots(read_tables(spark, root), lot_ids, target)
+
+
+# Loading exports.
+
+
+def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the production export; return the appended runs."""
+    plan = loading.plan_production_load(_log(spark, root, "production"), read_tables(spark, root), D.AS_OF)
+    target = job_root(spark, "load_production_log", out)
+    return loading.write_load(plan, target, "production_records", "production_log")
+
+
+def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the shipping export; return the appended shipments."""
+    plan = loading.plan_shipping_load(_log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF)
+    target = job_root(spark, "load_shipping_log", out)
+    return loading.write_load(plan, target, "shipping_records", "shipping_log")

@@ -36,8 +36,8 @@ def normalize_lot_codes(production_log: DataFrame, shipping_log: DataFrame) -> D
         .where(F.col("raw_code").isNotNull())
         .distinct()
     )
-    code = P.normalize_lot_code(F.col("raw_code"))
-    return raw.select("raw_code", code.alias("lot_code"), code.isNotNull().alias("readable"))
+    coded = raw.select("raw_code", P.normalize_lot_code(F.col("raw_code")).alias("lot_code"))
+    return coded.withColumn("readable", F.col("lot_code").isNotNull())
 
 
 def _problems(checks: list[tuple[str, Column]]) -> Column:
@@ -46,9 +46,24 @@ def _problems(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(names, lambda x: x.isNotNull())
 
 
+def _staged(log: DataFrame, columns: list[str]) -> DataFrame:
+    """Trim the text columns once (and upper-case the lot code) before parsing them.
+
+    Parsers refer to each value several times; computing the trimmed text in its own
+    projection keeps the regular expressions from being evaluated once per reference.
+    """
+    return log.select(
+        *LOCATION,
+        *[P.strip(F.col(c)).alias(c) for c in columns],
+        F.upper(P.strip(F.col("lot_id"))).alias("_code_text"),
+        *[c for c in log.columns if c not in LOCATION and c not in columns],
+    )
+
+
 def conform_production_log(log: DataFrame) -> DataFrame:
     """Typed production columns per export row, with the unreadable source columns."""
-    lot_code = P.normalize_lot_code(F.col("lot_id"))
+    log = _staged(log, [c for c in PRODUCTION_LOG_COLUMNS if c not in (*LOCATION, "supervisor_notes")])
+    lot_code = P.canonical_code(F.col("_code_text"))
     production_date = P.parse_date(F.col("date"))
     line = P.match_label(F.col("production_line"), L.LINES)
     shift = P.match_label(F.col("shift"), L.SHIFTS)
@@ -94,7 +109,8 @@ def conform_production_log(log: DataFrame) -> DataFrame:
 
 def conform_shipping_log(log: DataFrame) -> DataFrame:
     """Typed shipping columns per export row, with the unreadable source columns."""
-    lot_code = P.normalize_lot_code(F.col("lot_id"))
+    log = _staged(log, [c for c in SHIPPING_LOG_COLUMNS if c not in (*LOCATION, "shipping_notes")])
+    lot_code = P.canonical_code(F.col("_code_text"))
     ship_date = P.parse_date(F.col("ship_date"))
     customer = P.match_label(F.col("customer"), L.CUSTOMERS, squeeze_space=True)
     destination = P.match_label(F.col("destination"), L.STATES, squeeze_space=True)

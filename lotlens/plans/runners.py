@@ -18,6 +18,7 @@ from lotlens.plans import analytics, loading, maintenance, reports
 from lotlens.sources import logs
 from lotlens.sources.store import job_root, write_table
 from lotlens.sources.tables import read_table, table_path
+from lotlens.streaming import jobs as streams
 from lotlens.sources.tables import read_tables
 
 
@@ -187,7 +188,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every rule's violations and their count per table and rule; return the violations."""
-    target = job_root(spark, "audit_tables", out)
+    target = job_root(spark, "audit_tables", out, root)
     violations = write_table(validation.audit(read_tables(spark, root)), target, "violations")
     write_table(validation.violation_counts(violations), target, "violation_counts")
     return violations
@@ -215,7 +216,7 @@ def lots_to_refresh(spark: SparkSession, root: str) -> DataFrame:
 def init_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Seed rows for lots without one and write the new completeness table."""
     t = read_tables(spark, root)
-    target = job_root(spark, "init_completeness", out)
+    target = job_root(spark, "init_completeness", out, root)
     return write_table(completeness.init_completeness(t, D.AS_OF), target, "data_completeness")
 
 
@@ -223,7 +224,7 @@ def refresh_completeness(spark: SparkSession, root: str, out: str | None = None)
     """Rescore the lots that may be out of date and write the new completeness table."""
     t = read_tables(spark, root)
     touched = completeness.lots_to_refresh(t).select("lot_id")
-    target = job_root(spark, "refresh_completeness", out)
+    target = job_root(spark, "refresh_completeness", out, root)
     return write_table(completeness.refresh_completeness(t, touched, D.AS_OF), target, "data_completeness")
 
 
@@ -325,13 +326,13 @@ def stamp_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_production_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     batch = read_table(spark, root, "production_changes")
-    target = job_root(spark, "apply_production_changes", out)
+    target = job_root(spark, "apply_production_changes", out, root)
     return maintenance.apply_production_changes(read_tables(spark, root), batch, D.AS_OF, target)
 
 
 def rekey_lots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     mapping = read_table(spark, root, "lot_rekeys")
-    target = job_root(spark, "rekey_lots", out)
+    target = job_root(spark, "rekey_lots", out, root)
     return maintenance.rekey_lots(read_tables(spark, root), mapping, D.AS_OF, target)
 
 
@@ -340,7 +341,7 @@ def blocked_lot_deletes(spark: SparkSession, root: str, lot_ids: DataFrame) -> D
 
 
 def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | None = None) -> DataFrame:
-    target = job_root(spark, "delete_lots", out)
+    target = job_root(spark, "delete_lots", out, root)
     return maintenance.delete_lots(read_tables(spark, root), lot_ids, target)
 
 
@@ -350,12 +351,56 @@ def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | N
 def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the production export; return the appended runs."""
     plan = loading.plan_production_load(_log(spark, root, "production"), read_tables(spark, root), D.AS_OF)
-    target = job_root(spark, "load_production_log", out)
+    target = job_root(spark, "load_production_log", out, root)
     return loading.write_load(plan, target, "production_records", "production_log")
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
     plan = loading.plan_shipping_load(_log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF)
-    target = job_root(spark, "load_shipping_log", out)
+    target = job_root(spark, "load_shipping_log", out, root)
     return loading.write_load(plan, target, "shipping_records", "shipping_log")
+
+
+# Streaming: each runner streams the files of the folder and returns the result.
+
+
+def _record_sources(root: str) -> tuple[dict[str, str], dict[str, str]]:
+    names = ("production_records", "inspection_records", "shipping_records")
+    return {n: root for n in names}, {n: f"{n}.parquet" for n in names}
+
+
+def stream_issues_by_line(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "stream_issues_by_line", out, root)
+    return streams.run_issues_by_line(spark, root, target, "production_records.parquet")
+
+
+def stream_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sources, globs = _record_sources(root)
+    target = job_root(spark, "stream_completeness", out, root)
+    return streams.run_completeness(spark, read_table(spark, root, "lots"), sources, target, globs)
+
+
+def stream_lot_shipping_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "stream_lot_shipping_status", out, root)
+    return streams.run_lot_shipping_status(spark, root, target, "shipping_records.parquet")
+
+
+def stream_lot_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    sources, globs = _record_sources(root)
+    target = job_root(spark, "stream_lot_summary", out, root)
+    return streams.run_lot_summary(spark, read_table(spark, root, "lots"), sources, target, globs)
+
+
+def stream_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "stream_production_log", out, root)
+    return streams.run_log_ingest(
+        spark, "production", root, read_tables(spark, root), D.AS_OF, target, "production_log.parquet"
+    )
+
+
+def stream_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "stream_shipping_log", out, root)
+    return streams.run_log_ingest(
+        spark, "shipping", root, read_tables(spark, root), D.AS_OF, target, "shipping_log.parquet"
+    )

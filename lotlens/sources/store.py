@@ -13,6 +13,7 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 
@@ -37,11 +38,16 @@ def shared_root(spark: SparkSession) -> str:
     return path
 
 
-def job_root(spark: SparkSession, job: str, out: str | None = None) -> str:
-    """Output folder of a job: ``out`` if given, else a stable folder per job name."""
+def job_root(spark: SparkSession, job: str, out: str | None = None, source: str | None = None) -> str:
+    """Output folder of a job: ``out`` if given, else a stable folder per job and source.
+
+    The folder is the same every time the job runs over the same source folder, which
+    is what lets a restarted job find its own progress and replace its own batches.
+    """
     if out:
         return out.rstrip("/")
-    return f"{shared_root(spark)}/lotlens/{job}"
+    suffix = f"/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else ""
+    return f"{shared_root(spark)}/lotlens/{job}{suffix}"
 
 
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:

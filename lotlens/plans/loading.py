@@ -196,11 +196,13 @@ def _rescored(t: Tables, new_lots: DataFrame, appended: DataFrame, as_of: dateti
 def write_load(result: LoadResult, out: str, records: str, batch: str) -> DataFrame:
     """Write one load as batch ``batch``; a rerun of the batch replaces it.
 
-    New lots are written first and the runs are resolved against the written lots, so
-    each step reads the previous step's output instead of recomputing it.
+    New lots (production exports only) are written first, then the appended records,
+    the quarantine and the rescored completeness table computed from what was written.
     """
-    new_lots = write_batch(result.new_lots, out, "lots", batch).drop("batch")
-    appended = write_batch(result.appended, out, records, batch).drop("batch")
+    new_lots = result.new_lots
+    if records == "production_records":
+        new_lots = write_batch(result.new_lots, out, "lots", batch)
+    appended = write_batch(result.appended, out, records, batch)
     write_batch(result.quarantine, out, f"{records}_quarantine", batch)
     written = LoadResult(appended, new_lots, result.quarantine, result.tables, result.as_of)
     write_table(written.completeness(), out, "data_completeness")

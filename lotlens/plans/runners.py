@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import changes, completeness, validation
 from lotlens.plans import defaults as D
-from lotlens.plans import analytics, loading, maintenance, reports
+from lotlens.plans import analytics, daily, loading, maintenance, reports, views
 from lotlens.sources import logs
 from lotlens.sources.store import job_root, write_table
 from lotlens.sources.tables import read_table, table_path
@@ -404,3 +404,24 @@ def stream_shipping_log(spark: SparkSession, root: str, out: str | None = None)
     return streams.run_log_ingest(
         spark, "shipping", root, read_tables(spark, root), D.AS_OF, target, "shipping_log.parquet"
     )
+
+
+# Analyst access and the daily batch.
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the tables and report views; return the per-line issue view by SQL."""
+    views.register_views(spark, read_tables(spark, root))
+    return spark.sql("SELECT * FROM v_issues_by_production_line ORDER BY issue_runs DESC, production_line")
+
+
+def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = job_root(spark, "daily_refresh", out, root)
+    return daily.daily_refresh(
+        read_tables(spark, root),
+        _log(spark, root, "production"),
+        _log(spark, root, "shipping"),
+        read_table(spark, root, "production_changes"),
+        D.AS_OF,
+        target,
+    )

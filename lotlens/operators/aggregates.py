@@ -19,7 +19,7 @@ from lotlens.sources.tables import Tables, inspections, runs, shipments
 
 def production_by_lot(t: Tables) -> DataFrame:
     return (
-        runs(t)
+        runs(t, "lot_id", "quantity_produced", "units_planned", "downtime_min", "line_issue", "production_line")
         .where(F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(
@@ -36,7 +36,7 @@ def production_by_lot(t: Tables) -> DataFrame:
 
 def inspection_by_lot(t: Tables) -> DataFrame:
     return (
-        inspections(t)
+        inspections(t, "lot_id", "issue_flag")
         .where(F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(
@@ -50,7 +50,7 @@ def inspection_by_lot(t: Tables) -> DataFrame:
 def shipping_by_lot(t: Tables) -> DataFrame:
     rank = status_rank("shipment_status")
     return (
-        shipments(t)
+        shipments(t, "lot_id", "qty_shipped", "shipment_status", "ship_date")
         .where(F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(

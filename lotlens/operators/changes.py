@@ -37,7 +37,7 @@ def stamp_updates(t: Tables, changes: DataFrame, as_of: datetime) -> DataFrame:
     and ``updated_at`` (``as_of``, whatever the change supplied and even when nothing
     changed). Updates of unknown ids, inserts and deletes give no rows.
     """
-    stored = runs(t).select("production_id", "created_at")
+    stored = runs(t, "created_at")
     last = (
         changes.where(F.col("op") == "update")
         .groupBy("production_id")
@@ -77,7 +77,7 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
         F.lit(True).alias("stored_live"),
         F.col("lot_id").alias("stored_lot_id"),
     )
-    c = changes.dropDuplicates(["seq"]).join(ids, "production_id", "left")
+    c = changes.distinct().join(ids, "production_id", "left")
     marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
     by_id = Window.partitionBy("production_id").orderBy("seq")
     prior = by_id.rowsBetween(Window.unboundedPreceding, -1)

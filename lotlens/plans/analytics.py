@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from lotlens.functions.labels import BLOCKED_STATUSES, OUT_STATUSES
 from lotlens.functions.measures import percent
-from lotlens.sources.tables import Tables, inspections, runs, shipments
+from lotlens.sources.tables import Tables, distinct_records, inspections, runs, shipments
 
 
 def _month(c: str) -> Column:
@@ -25,7 +25,7 @@ def _month(c: str) -> Column:
 def attainment_by_line(t: Tables) -> DataFrame:
     """Units produced against units planned per stored line label, over all runs."""
     return (
-        runs(t)
+        runs(t, "production_line", "quantity_produced", "units_planned")
         .groupBy("production_line")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -39,7 +39,7 @@ def attainment_by_line(t: Tables) -> DataFrame:
 def attainment_by_month_line(t: Tables) -> DataFrame:
     """Monthly attainment, downtime and flagged runs per line, by month then line."""
     return (
-        runs(t)
+        runs(t, "production_date", "production_line", "quantity_produced", "units_planned", "downtime_min", "line_issue")
         .groupBy(_month("production_date"), "production_line")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -56,7 +56,7 @@ def attainment_by_month_line(t: Tables) -> DataFrame:
 def downtime_by_line_shift(t: Tables) -> DataFrame:
     """Total and average downtime per line and shift, and how many runs had any."""
     return (
-        runs(t)
+        runs(t, "production_line", "shift", "downtime_min")
         .groupBy("production_line", "shift")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -74,7 +74,7 @@ def downtime_by_line_shift(t: Tables) -> DataFrame:
 
 def _flagged_by_lot(t: Tables) -> DataFrame:
     return (
-        inspections(t)
+        inspections(t, "lot_id", "issue_flag", "inspection_date")
         .where(F.col("issue_flag") & F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(
@@ -98,7 +98,7 @@ def flagged_lots_unshipped(t: Tables) -> DataFrame:
 def flagged_lots_shipped(t: Tables) -> DataFrame:
     """Lots with a flagged inspection whose goods are out (Shipped or Partial)."""
     out = (
-        shipments(t)
+        shipments(t, "lot_id", "shipment_status", "qty_shipped", "ship_date", "customer")
         .where(F.col("shipment_status").isin(OUT_STATUSES) & F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(
@@ -120,7 +120,7 @@ def customer_exposure_to_flagged_lots(t: Tables) -> DataFrame:
     """Shipments, lots and units per customer and status from lots with a flagged inspection."""
     flagged = t.inspection.where(F.col("issue_flag") & F.col("lot_id").isNotNull()).select("lot_id").distinct()
     return (
-        shipments(t)
+        shipments(t, "lot_id", "customer", "shipment_status", "qty_shipped")
         .join(flagged, "lot_id", "left_semi")
         .groupBy("customer", "shipment_status")
         .agg(
@@ -134,8 +134,11 @@ def customer_exposure_to_flagged_lots(t: Tables) -> DataFrame:
 def blocked_shipments(t: Tables) -> DataFrame:
     """Every shipment on hold or backordered with its lot code, by ship date then id."""
     return (
-        t.shipping.where(F.col("shipment_status").isin(BLOCKED_STATUSES))
-        .dropDuplicates(["shipping_id"])
+        distinct_records(
+            t.shipping.where(F.col("shipment_status").isin(BLOCKED_STATUSES)),
+            "shipping_id",
+            ["lot_id", "ship_date", "shipment_status", "customer", "destination", "qty_shipped", "hold_reason"],
+        )
         .join(t.lots.select("lot_id", "lot_code"), "lot_id", "left")
         .select(
             "shipping_id", "lot_id", "lot_code", "ship_date", "shipment_status", "customer",
@@ -148,7 +151,7 @@ def blocked_shipments(t: Tables) -> DataFrame:
 def shipments_by_customer_month(t: Tables) -> DataFrame:
     """Shipments, units and distinct lots per customer, month and status."""
     return (
-        shipments(t)
+        shipments(t, "customer", "ship_date", "shipment_status", "qty_shipped", "lot_id")
         .groupBy("customer", _month("ship_date"), "shipment_status")
         .agg(
             F.count(F.lit(1)).alias("shipments"),
@@ -161,7 +164,7 @@ def shipments_by_customer_month(t: Tables) -> DataFrame:
 def output_by_part_number(t: Tables) -> DataFrame:
     """Runs, lots, units, attainment and flagged runs per part number."""
     return (
-        runs(t)
+        runs(t, "part_number", "lot_id", "quantity_produced", "units_planned", "line_issue")
         .groupBy("part_number")
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -201,7 +204,7 @@ def downtime_quantiles_by_line(t: Tables, accuracy: int = 10000) -> DataFrame:
     """
     q = F.percentile_approx("downtime_min", [0.5, 0.9, 0.99], accuracy)
     return (
-        runs(t)
+        runs(t, "production_line", "downtime_min")
         .where(F.col("downtime_min").isNotNull())
         .groupBy("production_line")
         .agg(
@@ -228,7 +231,7 @@ def downtime_anomaly_detection(t: Tables, threshold: float = 3.5, min_runs: int
     meant to find, unlike a mean and standard deviation. One row per flagged run.
     """
     key = ["production_line", "shift", "part_number"]
-    r = runs(t).select("production_id", "lot_id", "production_date", *key, "downtime_min", "quantity_produced")
+    r = runs(t, "lot_id", "production_date", *key, "downtime_min", "quantity_produced")
     med = r.groupBy(*key).agg(
         F.count(F.lit(1)).alias("group_runs"),
         F.percentile_approx("downtime_min", 0.5, 10000).alias("downtime_median"),
@@ -261,7 +264,7 @@ def downtime_anomaly_detection(t: Tables, threshold: float = 3.5, min_runs: int
 def weekly_output_by_line(t: Tables) -> DataFrame:
     """Units produced per line and calendar week (weeks start on Monday)."""
     return (
-        runs(t)
+        runs(t, "production_line", "production_date", "quantity_produced")
         .groupBy("production_line", F.date_trunc("week", "production_date").cast("date").alias("week_start"))
         .agg(F.sum("quantity_produced").alias("units_produced"), F.count(F.lit(1)).alias("runs"))
     )

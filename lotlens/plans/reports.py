@@ -21,7 +21,7 @@ from lotlens.functions.labels import CAUSE_COLUMNS
 from lotlens.functions.measures import percent
 from lotlens.operators.aggregates import inspection_by_lot, production_by_lot, shipping_by_lot
 from lotlens.operators.alignment import align
-from lotlens.sources.tables import Tables, inspections, runs, shipments
+from lotlens.sources.tables import Tables, distinct_records, inspections, runs, shipments
 
 JOINED = "joined"
 EXACT = "exact"
@@ -230,13 +230,13 @@ def issues_by_production_line(t: Tables) -> DataFrame:
     Cause counts look at ``primary_issue`` whatever the flag, so they need not add up
     to ``issue_runs``. Most flagged runs first, ties by line.
     """
-    return _issue_report(runs(t))
+    return _issue_report(runs(t, "production_line", "line_issue", "primary_issue"))
 
 
 def issues_by_line_for_period(t: Tables, start: date, end: date) -> DataFrame:
     """:func:`issues_by_production_line` over runs dated in an inclusive range."""
     dated = t.production.where(F.col("production_date").between(F.lit(start), F.lit(end)))
-    return _issue_report(dated.dropDuplicates(["production_id"]))
+    return _issue_report(distinct_records(dated, "production_id", ["production_line", "line_issue", "primary_issue"]))
 
 
 def inspection_issues_by_line(t: Tables) -> DataFrame:
@@ -247,13 +247,13 @@ def inspection_issues_by_line(t: Tables) -> DataFrame:
     lot and line, inspections per lot, and the products summed.
     """
     per_lot = (
-        inspections(t)
+        inspections(t, "lot_id", "issue_flag")
         .where(F.col("lot_id").isNotNull())
         .groupBy("lot_id")
         .agg(F.count(F.lit(1)).alias("n_insp"), F.count_if(F.col("issue_flag")).alias("n_flagged"))
     )
     run_counts = (
-        runs(t).where(F.col("lot_id").isNotNull()).groupBy("lot_id", "production_line").agg(F.count(F.lit(1)).alias("n_runs"))
+        runs(t, "lot_id", "production_line").where(F.col("lot_id").isNotNull()).groupBy("lot_id", "production_line").agg(F.count(F.lit(1)).alias("n_runs"))
     )
     return (
         run_counts.join(per_lot, "lot_id", "inner")
@@ -272,13 +272,13 @@ def inspection_issues_by_line(t: Tables) -> DataFrame:
 
 def _flagged_with_shipments(t: Tables, inspection_cols: list[str], shipment_cols: list[str]) -> DataFrame:
     flagged = (
-        inspections(t)
+        inspections(t, "lot_id", "issue_flag", *inspection_cols)
         .where(F.col("issue_flag"))
         .join(t.lots.select("lot_id", "lot_code", "start_date"), "lot_id", "inner")
     )
     lot_ids = flagged.select("lot_id").distinct()
     base = flagged.select("lot_id", "lot_code", "start_date", *inspection_cols)
-    return align(base, lot_ids, [(shipments(t), shipment_cols)])
+    return align(base, lot_ids, [(shipments(t, "lot_id", *shipment_cols), shipment_cols)])
 
 
 def inspection_issue_shipping(t: Tables) -> DataFrame:
@@ -323,9 +323,11 @@ def lot_detail(t: Tables, lot_code: str) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t), RUN_DETAIL),
-            (inspections(t), ["inspection_date", "inspection_result", "issue_flag"]),
-            (shipments(t), ["ship_date", "shipment_status", "destination"]),
+            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
+            (inspections(t, "lot_id", "inspection_date", "inspection_result", "issue_flag"),
+             ["inspection_date", "inspection_result", "issue_flag"]),
+            (shipments(t, "lot_id", "ship_date", "shipment_status", "destination"),
+             ["ship_date", "shipment_status", "destination"]),
         ],
     )
     return j.select(
@@ -348,9 +350,9 @@ def lots_by_start_date(t: Tables, start: date, end: date) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t), RUN_DETAIL),
-            (inspections(t), ["inspection_result", "issue_flag"]),
-            (shipments(t), ["shipment_status"]),
+            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
+            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
+            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
         ],
     )
     return j.select(
@@ -369,9 +371,9 @@ def labelled_lot_detail(t: Tables, start: date, end: date) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t), RUN_DETAIL),
-            (inspections(t), ["inspection_result", "issue_flag"]),
-            (shipments(t), ["shipment_status"]),
+            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
+            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
+            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
         ],
         markers=["_has_p", "_has_i", "_has_s"],
     )
@@ -394,16 +396,19 @@ def lots_by_production_date(t: Tables, start: date, end: date) -> DataFrame:
     Runs of lots missing from the registry are dropped; lots without a run in the range
     do not appear.
     """
+    dated = t.production.where(F.col("production_date").between(F.lit(start), F.lit(end)))
     selected = (
-        t.production.where(F.col("production_date").between(F.lit(start), F.lit(end)))
-        .dropDuplicates(["production_id"])
+        distinct_records(dated, "production_id", ["lot_id", *RUN_DETAIL])
         .join(t.lots.select("lot_id"), "lot_id", "left_semi")
         .select("lot_id", *RUN_DETAIL)
     )
     j = align(
         selected,
         selected.select("lot_id").distinct(),
-        [(inspections(t), ["inspection_result", "issue_flag"]), (shipments(t), ["shipment_status"])],
+        [
+            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
+            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
+        ],
     )
     return j.select("lot_id", *RUN_DETAIL, "inspection_result", "issue_flag", "shipment_status")
 
@@ -436,7 +441,7 @@ def filter_production_runs(
         cond = cond & _one_of("production_line", production_line)
     if line_issue is not None:
         cond = cond & (F.col("line_issue") == F.lit(line_issue))
-    return t.production.where(cond).dropDuplicates(["production_id"])
+    return t.production.where(cond).distinct()
 
 
 def filter_inspections(
@@ -446,7 +451,7 @@ def filter_inspections(
     cond = _in_range("inspection_date", start, end)
     if issue_flag is not None:
         cond = cond & (F.col("issue_flag") == F.lit(issue_flag))
-    return t.inspection.where(cond).dropDuplicates(["inspection_id"])
+    return t.inspection.where(cond).distinct()
 
 
 def filter_shipments(
@@ -462,4 +467,4 @@ def filter_shipments(
     for c, v in (("shipment_status", shipment_status), ("customer", customer), ("destination", destination)):
         if v is not None:
             cond = cond & _one_of(c, v)
-    return t.shipping.where(cond).dropDuplicates(["shipping_id"])
+    return t.shipping.where(cond).distinct()

@@ -64,23 +64,27 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     )
 
 
-def distinct_records(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per record id.
-
-    Rows sharing an id are exact copies, so keeping any one is deterministic. The
-    aggregation is partial on the map side and shuffles on the id, which spreads evenly
-    even when one lot holds a large share of the records.
+def distinct_records(df: DataFrame, id_col: str, columns=()) -> DataFrame:
+    """One row per record id, with the id and ``columns`` (all columns when empty).
+
+    Rows sharing an id are exact copies, so a distinct over the record's id and any of
+    its columns removes exactly the copies. It runs as a hash aggregation that drops
+    copies map-side and shuffles on the row values, which spread evenly even when one
+    lot holds a large share of the records. Selecting the needed columns first keeps
+    wide text columns out of the shuffle.
     """
-    return df.dropDuplicates([id_col])
+    if not columns:
+        return df.distinct()
+    return df.select(id_col, *[c for c in columns if c != id_col]).distinct()
 
 
-def runs(t: Tables) -> DataFrame:
-    return distinct_records(t.production, "production_id")
+def runs(t: Tables, *columns: str) -> DataFrame:
+    return distinct_records(t.production, "production_id", columns)
 
 
-def inspections(t: Tables) -> DataFrame:
-    return distinct_records(t.inspection, "inspection_id")
+def inspections(t: Tables, *columns: str) -> DataFrame:
+    return distinct_records(t.inspection, "inspection_id", columns)
 
 
-def shipments(t: Tables) -> DataFrame:
-    return distinct_records(t.shipping, "shipping_id")
+def shipments(t: Tables, *columns: str) -> DataFrame:
+    return distinct_records(t.shipping, "shipping_id", columns)

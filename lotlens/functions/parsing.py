@@ -3,6 +3,10 @@
 Every parser returns NULL for text it cannot read; callers decide whether that is a
 problem (for example, an empty downtime means 0, an empty quantity is unreadable).
 Nothing here raises on bad input, so one bad cell never aborts a job under ANSI mode.
+
+The ``*_text`` forms take text that is already trimmed; the conform jobs trim every
+column once in an earlier projection and then parse, so no regular expression runs
+more often than needed and each projection stays small enough for code generation.
 """
 
 from __future__ import annotations
@@ -14,20 +18,56 @@ from pyspark.sql.types import IntegerType, ShortType
 INT_MAX = 2147483647
 SMALLINT_MAX = 32767
 
+LOT_CODE_PATTERN = r"^LOT(?:-|_| +)([0-9]{8})(?:-|_| +)([0-9]+)$"
+
+
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def strip(c: Column) -> Column:
     """Trim white space (spaces, tabs, line breaks) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
+
+
+def squeeze_text(text: Column) -> Column:
+    """Read inner runs of white space in trimmed text as one space."""
+    return F.regexp_replace(text, r"\s+", " ")
 
 
-def squeeze(c: Column) -> Column:
-    """Trim, and read inner runs of white space as one space."""
-    return F.regexp_replace(strip(c), r"\s+", " ")
+def blank_text(text: Column) -> Column:
+    """True when trimmed text is NULL or empty."""
+    return text.isNull() | (text == "")
 
 
 def blank(c: Column) -> Column:
-    """True when the text is NULL or only white space."""
-    return c.isNull() | (strip(c) == "")
+    return blank_text(strip(c))
+
+
+def lot_code_parts(text: Column) -> tuple[Column, Column]:
+    """(date digits, sequence digits) of upper-cased trimmed text; empty if no match."""
+    return F.regexp_extract(text, LOT_CODE_PATTERN, 1), F.regexp_extract(text, LOT_CODE_PATTERN, 2)
+
+
+def digits_to_date(ymd: Column) -> Column:
+    """The calendar date written as eight digits YYYYMMDD, or NULL if there is none.
+
+    Checked arithmetically (month 1-12, day within the month's length), so invalid
+    dates never go through a failing parse.
+    """
+    y = F.substring(ymd, 1, 4).try_cast("int")
+    m = F.substring(ymd, 5, 2).try_cast("int")
+    d = F.substring(ymd, 7, 2).try_cast("int")
+    month_ok = (F.length(ymd) == 8) & (y >= 1) & m.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.when(month_ok, F.make_date(y, m, F.lit(1)))))
+    return F.when(month_ok & (d >= 1) & (d <= month_days), F.make_date(y, m, d))
+
+
+def lot_code_from_parts(ymd: Column, seq: Column) -> Column:
+    """Canonical code from the parts, or NULL when they do not form a readable code."""
+    number = F.regexp_replace(seq, r"^0+(?=[0-9])", "")
+    padded = F.when(F.length(number) < 3, F.lpad(number, 3, "0")).otherwise(number)
+    real_date = digits_to_date(ymd).isNotNull()
+    return F.when((ymd != "") & real_date, F.concat(F.lit("LOT-"), ymd, F.lit("-"), padded))
 
 
 def normalize_lot_code(raw: Column) -> Column:
@@ -38,80 +78,65 @@ def normalize_lot_code(raw: Column) -> Column:
     more digits. The sequence number loses its leading zeros and is padded back to at
     least three digits. Nothing else is guessed.
     """
-    return canonical_code(F.upper(strip(raw)))
+    return lot_code_from_parts(*lot_code_parts(F.upper(strip(raw))))
 
 
-def canonical_code(text: Column) -> Column:
-    """:func:`normalize_lot_code` of text that is already trimmed and upper-cased."""
-    pattern = r"^LOT(?:-|_| +)([0-9]{8})(?:-|_| +)([0-9]+)$"
-    matched = text.rlike(pattern)
-    ymd = F.regexp_extract(text, pattern, 1)
-    seq = F.regexp_replace(F.regexp_extract(text, pattern, 2), r"^0+(?=[0-9])", "")
-    real_date = F.date_format(F.try_to_date(ymd, "yyyyMMdd"), "yyyyMMdd") == ymd
-    padded = F.when(F.length(seq) < 3, F.lpad(seq, 3, "0")).otherwise(seq)
-    return F.when(matched & real_date, F.concat(F.lit("LOT-"), ymd, F.lit("-"), padded))
-
-
-def parse_date(raw: Column) -> Column:
+def date_text(text: Column) -> Column:
     """YYYY-MM-DD, MM/DD/YYYY, or YYYY-MM-DD followed by a time (ignored); a real date."""
-    text = strip(raw)
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
     us = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-    stamped = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
     ymd = (
-        F.when(text.rlike(iso), F.regexp_replace(text, "-", ""))
-        .when(text.rlike(us), F.concat(F.regexp_extract(text, us, 3), F.regexp_extract(text, us, 1), F.regexp_extract(text, us, 2)))
-        .when(text.rlike(stamped), F.concat(F.regexp_extract(text, stamped, 1), F.regexp_extract(text, stamped, 2), F.regexp_extract(text, stamped, 3)))
+        F.when(text.rlike(iso), F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2)))
+        .when(text.rlike(us), F.concat(F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)))
     )
-    parsed = F.try_to_date(ymd, "yyyyMMdd")
-    return F.when(F.date_format(parsed, "yyyyMMdd") == ymd, parsed)
+    return digits_to_date(ymd)
 
 
-def parse_count(raw: Column, maximum: int = INT_MAX) -> Column:
+def parse_date(raw: Column) -> Column:
+    return date_text(strip(raw))
+
+
+def count_text(text: Column, maximum: int = INT_MAX) -> Column:
     """Non-negative whole number: digits, optionally grouped by commas in threes."""
-    text = strip(raw)
-    ok = text.rlike(r"^[0-9]+$") | text.rlike(r"^[0-9]{1,3}(,[0-9]{3})+$")
-    digits = F.regexp_replace(text, ",", "")
-    value = F.when(ok & (F.length(F.regexp_replace(digits, "^0+", "")) <= 10), digits.try_cast("decimal(20,0)"))
+    ok = text.rlike(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$")
+    value = F.when(ok, F.regexp_replace(text, ",", "").try_cast("decimal(38,0)"))
     return F.when(value <= maximum, value.cast("bigint"))
 
 
+def int_text(text: Column) -> Column:
+    return count_text(text, INT_MAX).cast(IntegerType())
+
+
 def parse_int(raw: Column) -> Column:
-    return parse_count(raw, INT_MAX).cast(IntegerType())
+    return int_text(strip(raw))
 
 
-def parse_minutes(raw: Column) -> Column:
+def minutes_text(text: Column) -> Column:
     """Downtime minutes: empty is 0; digits, optionally '.' and zeros; at most 32767."""
-    text = strip(raw)
     ok = text.rlike(r"^[0-9]+(\.0+)?$")
-    whole = F.regexp_replace(text, r"\.0+$", "")
-    value = F.when(ok & (F.length(F.regexp_replace(whole, "^0+", "")) <= 6), whole.try_cast("int"))
-    return F.when(blank(raw), F.lit(0)).when(value <= SMALLINT_MAX, value).cast(ShortType())
+    value = F.when(ok, F.regexp_replace(text, r"\.0+$", "").try_cast("decimal(38,0)"))
+    return F.when(blank_text(text), F.lit(0)).when(value <= SMALLINT_MAX, value).cast(ShortType())
 
 
-def parse_yes_no(raw: Column) -> Column:
+def yes_no_text(text: Column) -> Column:
     """yes/y/true -> true; no/n/false/empty -> false; anything else NULL."""
-    text = F.lower(strip(raw))
+    lowered = F.lower(text)
     return (
-        F.when(blank(raw), F.lit(False))
-        .when(text.isin("yes", "y", "true"), F.lit(True))
-        .when(text.isin("no", "n", "false"), F.lit(False))
+        F.when(blank_text(text), F.lit(False))
+        .when(lowered.isin("yes", "y", "true"), F.lit(True))
+        .when(lowered.isin("no", "n", "false"), F.lit(False))
     )
 
 
-def match_label(raw: Column, labels: list[str], squeeze_space: bool = False) -> Column:
-    """The canonical label equal to the text ignoring case, or NULL."""
-    text = F.lower(squeeze(raw) if squeeze_space else strip(raw))
-    out = None
-    for label in labels:
-        cond = text == label.lower()
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out
+def label_text(text: Column, labels: list[str], squeeze_space: bool = False) -> Column:
+    """The canonical label equal to trimmed text ignoring case, or NULL."""
+    lowered = F.lower(squeeze_text(text) if squeeze_space else text)
+    mapping = F.create_map(*[x for label in labels for x in (F.lit(label.lower()), F.lit(label))])
+    return F.try_element_at(mapping, lowered)
 
 
-def optional_text(raw: Column, max_len: int | None = None) -> tuple[Column, Column]:
-    """(value, fails): empty gives NULL; longer than ``max_len`` characters fails."""
-    text = strip(raw)
-    value = F.when(~blank(raw), text)
+def optional_text(text: Column, max_len: int | None = None) -> tuple[Column, Column]:
+    """(value, fails) of trimmed text: empty gives NULL; over ``max_len`` characters fails."""
+    value = F.when(~blank_text(text), text)
     fails = F.lit(False) if max_len is None else F.coalesce(F.length(value) > max_len, F.lit(False))
     return F.when(~fails, value), fails

@@ -43,52 +43,41 @@ def normalize_lot_codes(production_log: DataFrame, shipping_log: DataFrame) -> D
 def _problems(checks: list[tuple[str, Column]]) -> Column:
     """Sorted names of the failing source columns."""
     names = F.array(*[F.when(fails, F.lit(name)) for name, fails in sorted(checks)])
-    return F.filter(names, lambda x: x.isNotNull())
+    return F.array_except(names, F.array(F.lit(None).cast("string")))
 
 
 def _staged(log: DataFrame, columns: list[str]) -> DataFrame:
-    """Trim the text columns once (and upper-case the lot code) before parsing them.
+    """Trim the text columns once and split the lot code before parsing.
 
-    Parsers refer to each value several times; computing the trimmed text in its own
-    projection keeps the regular expressions from being evaluated once per reference.
+    Parsers refer to each value several times; computing the trimmed text and the
+    code's parts in their own projection evaluates each regular expression once per
+    row and keeps the parsing projection small enough for whole-stage code generation.
     """
-    return log.select(
+    trimmed = log.select(
         *LOCATION,
         *[P.strip(F.col(c)).alias(c) for c in columns],
         F.upper(P.strip(F.col("lot_id"))).alias("_code_text"),
         *[c for c in log.columns if c not in LOCATION and c not in columns],
     )
+    ymd, seq = P.lot_code_parts(F.col("_code_text"))
+    return trimmed.withColumns({"_ymd": ymd, "_seq": seq})
 
 
 def conform_production_log(log: DataFrame) -> DataFrame:
     """Typed production columns per export row, with the unreadable source columns."""
     log = _staged(log, [c for c in PRODUCTION_LOG_COLUMNS if c not in (*LOCATION, "supervisor_notes")])
-    lot_code = P.canonical_code(F.col("_code_text"))
-    production_date = P.parse_date(F.col("date"))
-    line = P.match_label(F.col("production_line"), L.LINES)
-    shift = P.match_label(F.col("shift"), L.SHIFTS)
-    part = P.strip(F.col("part_number"))
+    lot_code = P.lot_code_from_parts(F.col("_ymd"), F.col("_seq"))
+    production_date = P.date_text(F.col("date"))
+    line = P.label_text(F.col("production_line"), L.LINES)
+    shift = P.label_text(F.col("shift"), L.SHIFTS)
+    part = F.col("part_number")
     part_ok = F.coalesce((F.length(part) >= 1) & (F.length(part) <= 20), F.lit(False))
-    planned = P.parse_int(F.col("units_planned"))
-    produced = P.parse_int(F.col("units_actual"))
-    downtime = P.parse_minutes(F.col("downtime_min"))
-    flag = P.parse_yes_no(F.col("line_issue"))
-    cause = P.match_label(F.col("primary_issue"), L.ISSUES)
-    cause_given = ~P.blank(F.col("primary_issue"))
-    cause_fails = cause_given & (cause.isNull() | (flag == F.lit(False)))
-    checks = [
-        ("lot_id", lot_code.isNull()),
-        ("date", production_date.isNull()),
-        ("production_line", line.isNull()),
-        ("shift", shift.isNull()),
-        ("part_number", ~part_ok),
-        ("units_planned", planned.isNull()),
-        ("units_actual", produced.isNull()),
-        ("downtime_min", downtime.isNull()),
-        ("line_issue", flag.isNull()),
-        ("primary_issue", F.coalesce(cause_fails, F.lit(False))),
-    ]
-    out = log.select(
+    planned = P.int_text(F.col("units_planned"))
+    produced = P.int_text(F.col("units_actual"))
+    downtime = P.minutes_text(F.col("downtime_min"))
+    flag = P.yes_no_text(F.col("line_issue"))
+    cause = P.label_text(F.col("primary_issue"), L.ISSUES)
+    typed = log.select(
         "source_file",
         "source_row",
         lot_code.alias("lot_code"),
@@ -100,8 +89,28 @@ def conform_production_log(log: DataFrame) -> DataFrame:
         produced.alias("quantity_produced"),
         downtime.alias("downtime_min"),
         flag.alias("line_issue"),
-        F.when(cause_given & ~F.coalesce(cause_fails, F.lit(False)), cause).alias("primary_issue"),
-        F.col("supervisor_notes"),
+        (~P.blank_text(F.col("primary_issue"))).alias("_cause_given"),
+        cause.alias("_cause"),
+        "supervisor_notes",
+    )
+    cause_fails = F.col("_cause_given") & (F.col("_cause").isNull() | (F.col("line_issue") == F.lit(False)))
+    checks = [
+        ("lot_id", F.col("lot_code").isNull()),
+        ("date", F.col("production_date").isNull()),
+        ("production_line", F.col("production_line").isNull()),
+        ("shift", F.col("shift").isNull()),
+        ("part_number", F.col("part_number").isNull()),
+        ("units_planned", F.col("units_planned").isNull()),
+        ("units_actual", F.col("quantity_produced").isNull()),
+        ("downtime_min", F.col("downtime_min").isNull()),
+        ("line_issue", F.col("line_issue").isNull()),
+        ("primary_issue", F.coalesce(cause_fails, F.lit(False))),
+    ]
+    out = typed.select(
+        "source_file", "source_row", "lot_code", "production_date", "production_line", "shift", "part_number",
+        "units_planned", "quantity_produced", "downtime_min", "line_issue",
+        F.when(F.col("_cause_given") & ~F.coalesce(cause_fails, F.lit(False)), F.col("_cause")).alias("primary_issue"),
+        "supervisor_notes",
         _problems(checks).alias("problems"),
     )
     return out.withColumn("readable", F.size("problems") == 0)
@@ -110,47 +119,52 @@ def conform_production_log(log: DataFrame) -> DataFrame:
 def conform_shipping_log(log: DataFrame) -> DataFrame:
     """Typed shipping columns per export row, with the unreadable source columns."""
     log = _staged(log, [c for c in SHIPPING_LOG_COLUMNS if c not in (*LOCATION, "shipping_notes")])
-    lot_code = P.canonical_code(F.col("_code_text"))
-    ship_date = P.parse_date(F.col("ship_date"))
-    customer = P.match_label(F.col("customer"), L.CUSTOMERS, squeeze_space=True)
-    destination = P.match_label(F.col("destination"), L.STATES, squeeze_space=True)
-    status = P.match_label(F.col("shipment_status"), L.STATUSES, squeeze_space=True)
-    carrier = P.match_label(F.col("carrier"), L.CARRIERS, squeeze_space=True)
-    carrier_fails = ~P.blank(F.col("carrier")) & carrier.isNull()
     sales_order, so_fails = P.optional_text(F.col("sales_order"), 20)
     bol, bol_fails = P.optional_text(F.col("bol_number"), 20)
     pro, pro_fails = P.optional_text(F.col("tracking_pro"), 50)
-    qty = F.when(P.blank(F.col("qty_shipped")), F.lit(0)).otherwise(P.parse_int(F.col("qty_shipped")))
     reason, reason_long = P.optional_text(F.col("hold_reason"), 100)
-    reason_fails = reason_long | ((status == "On Hold") & P.blank(F.col("hold_reason")))
-    checks = [
-        ("lot_id", lot_code.isNull()),
-        ("ship_date", ship_date.isNull()),
-        ("customer", customer.isNull()),
-        ("destination", destination.isNull()),
-        ("shipment_status", status.isNull()),
-        ("carrier", carrier_fails),
-        ("sales_order", so_fails),
-        ("bol_number", bol_fails),
-        ("tracking_pro", pro_fails),
-        ("qty_shipped", qty.isNull()),
-        ("hold_reason", F.coalesce(reason_fails, F.lit(False))),
-    ]
-    out = log.select(
+    typed = log.select(
         "source_file",
         "source_row",
-        lot_code.alias("lot_code"),
-        ship_date.alias("ship_date"),
+        P.lot_code_from_parts(F.col("_ymd"), F.col("_seq")).alias("lot_code"),
+        P.date_text(F.col("ship_date")).alias("ship_date"),
         sales_order.alias("sales_order"),
-        customer.alias("customer"),
-        destination.alias("destination"),
-        carrier.alias("carrier"),
+        so_fails.alias("_so_fails"),
+        P.label_text(F.col("customer"), L.CUSTOMERS, squeeze_space=True).alias("customer"),
+        P.label_text(F.col("destination"), L.STATES, squeeze_space=True).alias("destination"),
+        P.label_text(F.col("carrier"), L.CARRIERS, squeeze_space=True).alias("carrier"),
+        (~P.blank_text(F.col("carrier"))).alias("_carrier_given"),
         bol.alias("bol_number"),
+        bol_fails.alias("_bol_fails"),
         pro.alias("tracking_pro"),
-        qty.cast("int").alias("qty_shipped"),
-        status.alias("shipment_status"),
-        F.when(~F.coalesce(reason_fails, F.lit(False)), reason).alias("hold_reason"),
-        F.col("shipping_notes"),
+        pro_fails.alias("_pro_fails"),
+        F.when(P.blank_text(F.col("qty_shipped")), F.lit(0)).otherwise(P.int_text(F.col("qty_shipped"))).alias("qty_shipped"),
+        P.label_text(F.col("shipment_status"), L.STATUSES, squeeze_space=True).alias("shipment_status"),
+        reason.alias("_reason"),
+        reason_long.alias("_reason_long"),
+        "shipping_notes",
+    )
+    reason_fails = F.col("_reason_long") | ((F.col("shipment_status") == "On Hold") & F.col("_reason").isNull())
+    reason_fails = F.coalesce(reason_fails, F.lit(False))
+    checks = [
+        ("lot_id", F.col("lot_code").isNull()),
+        ("ship_date", F.col("ship_date").isNull()),
+        ("customer", F.col("customer").isNull()),
+        ("destination", F.col("destination").isNull()),
+        ("shipment_status", F.col("shipment_status").isNull()),
+        ("carrier", F.col("_carrier_given") & F.col("carrier").isNull()),
+        ("sales_order", F.col("_so_fails")),
+        ("bol_number", F.col("_bol_fails")),
+        ("tracking_pro", F.col("_pro_fails")),
+        ("qty_shipped", F.col("qty_shipped").isNull()),
+        ("hold_reason", reason_fails),
+    ]
+    out = typed.select(
+        "source_file", "source_row", "lot_code", "ship_date", "sales_order", "customer", "destination",
+        "carrier", "bol_number", "tracking_pro", F.col("qty_shipped").cast("int").alias("qty_shipped"),
+        "shipment_status",
+        F.when(~reason_fails, F.col("_reason")).alias("hold_reason"),
+        "shipping_notes",
         _problems(checks).alias("problems"),
     )
     return out.withColumn("readable", F.size("problems") == 0)

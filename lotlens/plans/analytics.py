@@ -312,3 +312,61 @@ def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, history_weeks: in
         "slope",
         "weeks_fitted",
     )
+
+
+def lot_cycle_times(t: Tables) -> DataFrame:
+    """Days from each lot's opening to its first run, first inspection and first shipment.
+
+    The three record tables are reduced to (lot, function, date) and combined in one
+    aggregation, so each lot's first dates come from a single shuffle of three narrow
+    columns. NULL where a function has no dated record for the lot.
+    """
+    dated = (
+        t.production.select("lot_id", F.lit("p").alias("kind"), F.col("production_date").alias("d"))
+        .unionByName(t.inspection.select("lot_id", F.lit("i").alias("kind"), F.col("inspection_date").alias("d")))
+        .unionByName(t.shipping.select("lot_id", F.lit("s").alias("kind"), F.col("ship_date").alias("d")))
+        .where(F.col("lot_id").isNotNull())
+    )
+    firsts = dated.groupBy("lot_id").agg(
+        F.min(F.when(F.col("kind") == "p", F.col("d"))).alias("first_run_date"),
+        F.min(F.when(F.col("kind") == "i", F.col("d"))).alias("first_inspection_date"),
+        F.min(F.when(F.col("kind") == "s", F.col("d"))).alias("first_ship_date"),
+    )
+    j = t.lots.select("lot_id", "lot_code", "start_date").join(firsts, "lot_id", "left")
+    return j.select(
+        "lot_id", "lot_code", "start_date", "first_run_date", "first_inspection_date", "first_ship_date",
+        F.datediff("first_run_date", "start_date").alias("days_to_first_run"),
+        F.datediff("first_inspection_date", "start_date").alias("days_to_first_inspection"),
+        F.datediff("first_ship_date", "start_date").alias("days_to_first_ship"),
+    )
+
+
+def late_record_arrivals(t: Tables, late_days: int = 20) -> DataFrame:
+    """Records created more than ``late_days`` after their business date, per function and month.
+
+    Reports over a period are only final once late records have arrived; this sizes
+    how many arrive late and how late, per function and business month.
+    """
+    def shaped(df: DataFrame, kind: str, id_col: str, date_col: str) -> DataFrame:
+        return distinct_records(df, id_col, [date_col, "created_at"]).select(
+            F.lit(kind).alias("function"),
+            F.trunc(date_col, "month").alias("month"),
+            F.datediff(F.to_date("created_at"), F.col(date_col)).alias("days_late"),
+        )
+
+    records = (
+        shaped(t.production, "production", "production_id", "production_date")
+        .unionByName(shaped(t.inspection, "inspection", "inspection_id", "inspection_date"))
+        .unionByName(shaped(t.shipping, "shipping", "shipping_id", "ship_date"))
+        .where(F.col("month").isNotNull())
+    )
+    late = F.col("days_late") > late_days
+    return (
+        records.groupBy("function", "month")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(late).alias("late_records"),
+            F.max(F.when(late, F.col("days_late"))).alias("max_days_late"),
+        )
+        .withColumn("late_pct", percent("late_records", "records"))
+    )

@@ -283,6 +283,14 @@ def output_forecast_by_line(spark: SparkSession, root: str) -> DataFrame:
     return analytics.output_forecast_by_line(read_tables(spark, root))
 
 
+def lot_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lot_cycle_times(read_tables(spark, root))
+
+
+def late_record_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_record_arrivals(read_tables(spark, root))
+
+
 # Raw exports.
 
 

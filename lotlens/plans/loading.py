@@ -24,7 +24,7 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import shared_root, write_batch, write_table
+from lotlens.sources.store import write_batch, write_table
 from lotlens.sources.tables import Tables
 
 LOCATION = logs.LOCATION
@@ -51,10 +51,18 @@ class LoadResult:
         return _rescored(self.tables, self.new_lots, self.appended, self.as_of)
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a frame several branches read (reliable checkpoint)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _staged(df: DataFrame, staging: str | None, name: str) -> DataFrame:
+    """Write a frame that several branches read to ``staging`` and read it back.
+
+    Cuts the lineage, so the conformed export and the per-row decisions are computed
+    once instead of once per output table. Without a staging folder the plan stays
+    lazy.
+    """
+    if staging is None:
+        return df
+    path = f"{staging.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _reject(df: DataFrame, reason: Column) -> DataFrame:
@@ -76,9 +84,12 @@ def _stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("created_at", ts).withColumn("updated_at", ts)
 
 
-def plan_production_load(log: DataFrame, t: Tables, as_of: datetime) -> LoadResult:
-    """What loading a production export appends, registers and rejects."""
-    conformed = _materialized(logs.conform_production_log(log))
+def plan_production_load(log: DataFrame, t: Tables, as_of: datetime, staging: str | None = None) -> LoadResult:
+    """What loading a production export appends, registers and rejects.
+
+    ``staging`` (optional) is a folder for intermediate tables read by several outputs.
+    """
+    conformed = _staged(logs.conform_production_log(log), staging, "conformed")
     unreadable = _reject(
         conformed.where(~F.col("readable")),
         F.concat(F.lit("unreadable: "), F.array_join("problems", ", ")),
@@ -108,6 +119,7 @@ def plan_production_load(log: DataFrame, t: Tables, as_of: datetime) -> LoadResu
             .when(F.col("_stored"), F.lit("run key already stored")),
         )
     )
+    judged = _staged(judged, staging, "judged")
     rejected = _reject(judged.where(F.col("reason").isNotNull()), F.col("reason"))
     accepted = judged.where(F.col("reason").isNull())
 
@@ -134,9 +146,9 @@ def plan_production_load(log: DataFrame, t: Tables, as_of: datetime) -> LoadResu
     return LoadResult(appended, new_lots, quarantine, t, as_of)
 
 
-def plan_shipping_load(log: DataFrame, t: Tables, as_of: datetime) -> LoadResult:
+def plan_shipping_load(log: DataFrame, t: Tables, as_of: datetime, staging: str | None = None) -> LoadResult:
     """What loading a shipping export appends and rejects; it never registers lots."""
-    conformed = _materialized(logs.conform_shipping_log(log))
+    conformed = _staged(logs.conform_shipping_log(log), staging, "conformed")
     unreadable = _reject(
         conformed.where(~F.col("readable")),
         F.concat(F.lit("unreadable: "), F.array_join("problems", ", ")),
@@ -165,6 +177,7 @@ def plan_shipping_load(log: DataFrame, t: Tables, as_of: datetime) -> LoadResult
             .when(F.col("_stored"), F.lit("bill of lading already stored")),
         )
     )
+    judged = _staged(judged, staging, "judged")
     rejected = _reject(judged.where(F.col("reason").isNotNull()), F.col("reason"))
     accepted = judged.where(F.col("reason").isNull())
     appended = _stamp(

@@ -358,15 +358,19 @@ def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | N
 
 def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the production export; return the appended runs."""
-    plan = loading.plan_production_load(_log(spark, root, "production"), read_tables(spark, root), D.AS_OF)
     target = job_root(spark, "load_production_log", out, root)
+    plan = loading.plan_production_load(
+        _log(spark, root, "production"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
+    )
     return loading.write_load(plan, target, "production_records", "production_log")
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
-    plan = loading.plan_shipping_load(_log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF)
     target = job_root(spark, "load_shipping_log", out, root)
+    plan = loading.plan_shipping_load(
+        _log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
+    )
     return loading.write_load(plan, target, "shipping_records", "shipping_log")
 
 

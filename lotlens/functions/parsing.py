@@ -51,15 +51,9 @@ def lot_code_parts(text: Column) -> tuple[Column, Column]:
 def digits_to_date(ymd: Column) -> Column:
     """The calendar date written as eight digits YYYYMMDD, or NULL if there is none.
 
-    Checked arithmetically (month 1-12, day within the month's length), so invalid
-    dates never go through a failing parse.
+    The pattern is parsed strictly, so an impossible day such as 20250230 gives NULL.
     """
-    y = F.substring(ymd, 1, 4).try_cast("int")
-    m = F.substring(ymd, 5, 2).try_cast("int")
-    d = F.substring(ymd, 7, 2).try_cast("int")
-    month_ok = (F.length(ymd) == 8) & (y >= 1) & m.between(1, 12)
-    month_days = F.dayofmonth(F.last_day(F.when(month_ok, F.make_date(y, m, F.lit(1)))))
-    return F.when(month_ok & (d >= 1) & (d <= month_days), F.make_date(y, m, d))
+    return F.try_to_date(ymd, "yyyyMMdd")
 
 
 def lot_code_from_parts(ymd: Column, seq: Column) -> Column:

@@ -43,14 +43,14 @@ def daily_refresh(
     work = f"{out}/work"
     snapshot = f"{out}/snapshot"
 
-    production_load = loading.plan_production_load(production_log, t, as_of)
+    production_load = loading.plan_production_load(production_log, t, as_of, f"{work}/_staging/production")
     runs_added = loading.write_load(production_load, work, "production_records", "daily")
     lots_added = t.lots.sparkSession.read.schema(t.lots.schema).parquet(f"{work}/lots.parquet/batch=daily")
     loaded = t.with_(
         lots=t.lots.unionByName(lots_added),
         production=t.production.unionByName(runs_added.drop("source_file", "source_row")),
     )
-    shipping_load = loading.plan_shipping_load(shipping_log, loaded, as_of)
+    shipping_load = loading.plan_shipping_load(shipping_log, loaded, as_of, f"{work}/_staging/shipping")
     shipments_added = loading.write_load(shipping_load, work, "shipping_records", "daily")
     loaded = loaded.with_(shipping=t.shipping.unionByName(shipments_added.drop("source_file", "source_row")))
 

@@ -299,10 +299,11 @@ def run_log_ingest(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id:012d}")
         everything = spark.read.schema(schema).parquet(staged)
+        staging = f"{out}/_staging"
         plan = (
-            loading.plan_production_load(everything, t, as_of)
+            loading.plan_production_load(everything, t, as_of, staging)
             if kind == "production"
-            else loading.plan_shipping_load(everything, t, as_of)
+            else loading.plan_shipping_load(everything, t, as_of, staging)
         )
         loading.write_load(plan, out, records, "stream")
 

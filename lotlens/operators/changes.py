@@ -37,12 +37,18 @@ def stamp_updates(t: Tables, changes: DataFrame, as_of: datetime) -> DataFrame:
     and ``updated_at`` (``as_of``, whatever the change supplied and even when nothing
     changed). Updates of unknown ids, inserts and deletes give no rows.
     """
-    stored = runs(t, "created_at")
     last = (
         changes.where(F.col("op") == "update")
         .groupBy("production_id")
         .agg(F.max_by(F.struct(*VALUE_COLUMNS), F.col("seq")).alias("u"))
     )
+    # Only the updated ids of the stored table are needed; the semi join narrows the
+    # large table to them before it is de-duplicated.
+    stored = (
+        t.production.select("production_id", "created_at")
+        .join(last.select("production_id"), "production_id", "left_semi")
+        .distinct()
+    )
     return last.join(stored, "production_id", "inner").select(
         "production_id", *[F.col(f"u.{c}").alias(c) for c in VALUE_COLUMNS], "created_at", _as_of(as_of).alias("updated_at")
     )
@@ -72,10 +78,12 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
     change names) are rescored, including lots that lost their last run.
     """
     stored = runs(t)
-    ids = stored.select(
-        "production_id",
-        F.lit(True).alias("stored_live"),
-        F.col("lot_id").alias("stored_lot_id"),
+    changed_ids = changes.select("production_id").distinct()
+    ids = (
+        t.production.select("production_id", "lot_id")
+        .join(changed_ids, "production_id", "left_semi")
+        .distinct()
+        .select("production_id", F.lit(True).alias("stored_live"), F.col("lot_id").alias("stored_lot_id"))
     )
     c = changes.distinct().join(ids, "production_id", "left")
     marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
@@ -109,7 +117,7 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
             F.when(rewritten, _as_of(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
         )
     )
-    untouched = stored.join(changes.select("production_id").distinct(), "production_id", "left_anti")
+    untouched = stored.join(changed_ids, "production_id", "left_anti")
     production = untouched.select(*RUN_COLUMNS).unionByName(changed.select(*RUN_COLUMNS))
 
     skipped = c.where(~F.col("applied")).select(

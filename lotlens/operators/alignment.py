@@ -14,19 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.sources.tables import distinct_records
+
 
 def complete_member(
-    records: DataFrame, lot_ids: DataFrame, columns: list[str], marker: str | None = None
+    records: DataFrame, id_col: str, lot_ids: DataFrame, columns: list[str], marker: str | None = None
 ) -> DataFrame:
-    """Records of the given lots, plus one all-NULL row for each lot without any.
+    """Distinct records of the given lots, plus one all-NULL row for each lot without any.
 
-    ``records`` must hold one row per record and ``lot_ids`` one row per lot. When
-    ``marker`` is given, it names a boolean column that is true on real records and NULL
-    on the stand-in rows.
+    ``records`` is a raw record table (copies allowed) identified by ``id_col``;
+    ``lot_ids`` holds one row per lot. The table is narrowed to the lots first, so a
+    lookup of a few lots de-duplicates only their records. When ``marker`` is given,
+    it names a boolean column that is true on real records and NULL on stand-ins.
     """
     ids = lot_ids.select("lot_id")
-    real = records.select("lot_id", *columns).join(ids, "lot_id", "left_semi")
-    have = records.select("lot_id").where(F.col("lot_id").isNotNull()).distinct()
+    narrowed = records.select(id_col, "lot_id", *columns).join(ids, "lot_id", "left_semi")
+    real = distinct_records(narrowed, id_col, ["lot_id", *columns]).drop(id_col)
+    have = narrowed.select("lot_id").distinct()
     types = dict(records.dtypes)
     missing = ids.join(have, "lot_id", "left_anti").select(
         "lot_id", *[F.lit(None).cast(types[c]).alias(c) for c in columns]
@@ -34,23 +38,24 @@ def complete_member(
     if marker:
         real = real.withColumn(marker, F.lit(True))
         missing = missing.withColumn(marker, F.lit(None).cast("boolean"))
-    return real.unionByName(missing)
+    return real.select("lot_id", *columns, *([marker] if marker else [])).unionByName(missing)
 
 
 def align(
     base: DataFrame,
     lot_ids: DataFrame,
-    members: list[tuple[DataFrame, list[str]]],
+    members: list[tuple[DataFrame, str, list[str]]],
     markers: list[str] | None = None,
 ) -> DataFrame:
     """Join each member's rows (completed per lot) onto ``base`` by ``lot_id``.
 
-    ``base`` may have several rows per lot (for example, selected runs); ``lot_ids`` is
-    the distinct set of its lots. The result holds, per base row, the cross product of
-    the members' rows for that lot.
+    Members are (raw record table, id column, columns to keep). ``base`` may have
+    several rows per lot (for example, selected runs); ``lot_ids`` is the distinct set
+    of its lots. The result holds, per base row, the cross product of the members'
+    rows for that lot.
     """
     out = base
-    for k, (records, columns) in enumerate(members):
+    for k, (records, id_col, columns) in enumerate(members):
         marker = markers[k] if markers else None
-        out = out.join(complete_member(records, lot_ids, columns, marker), "lot_id", "inner")
+        out = out.join(complete_member(records, id_col, lot_ids, columns, marker), "lot_id", "inner")
     return out

@@ -278,7 +278,7 @@ def _flagged_with_shipments(t: Tables, inspection_cols: list[str], shipment_cols
     )
     lot_ids = flagged.select("lot_id").distinct()
     base = flagged.select("lot_id", "lot_code", "start_date", *inspection_cols)
-    return align(base, lot_ids, [(shipments(t, "lot_id", *shipment_cols), shipment_cols)])
+    return align(base, lot_ids, [(t.shipping, "shipping_id", shipment_cols)])
 
 
 def inspection_issue_shipping(t: Tables) -> DataFrame:
@@ -323,11 +323,9 @@ def lot_detail(t: Tables, lot_code: str) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
-            (inspections(t, "lot_id", "inspection_date", "inspection_result", "issue_flag"),
-             ["inspection_date", "inspection_result", "issue_flag"]),
-            (shipments(t, "lot_id", "ship_date", "shipment_status", "destination"),
-             ["ship_date", "shipment_status", "destination"]),
+            (t.production, "production_id", RUN_DETAIL),
+            (t.inspection, "inspection_id", ["inspection_date", "inspection_result", "issue_flag"]),
+            (t.shipping, "shipping_id", ["ship_date", "shipment_status", "destination"]),
         ],
     )
     return j.select(
@@ -350,9 +348,9 @@ def lots_by_start_date(t: Tables, start: date, end: date) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
-            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
-            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
+            (t.production, "production_id", RUN_DETAIL),
+            (t.inspection, "inspection_id", ["inspection_result", "issue_flag"]),
+            (t.shipping, "shipping_id", ["shipment_status"]),
         ],
     )
     return j.select(
@@ -371,9 +369,9 @@ def labelled_lot_detail(t: Tables, start: date, end: date) -> DataFrame:
         lots,
         lots.select("lot_id"),
         [
-            (runs(t, "lot_id", *RUN_DETAIL), RUN_DETAIL),
-            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
-            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
+            (t.production, "production_id", RUN_DETAIL),
+            (t.inspection, "inspection_id", ["inspection_result", "issue_flag"]),
+            (t.shipping, "shipping_id", ["shipment_status"]),
         ],
         markers=["_has_p", "_has_i", "_has_s"],
     )
@@ -406,8 +404,8 @@ def lots_by_production_date(t: Tables, start: date, end: date) -> DataFrame:
         selected,
         selected.select("lot_id").distinct(),
         [
-            (inspections(t, "lot_id", "inspection_result", "issue_flag"), ["inspection_result", "issue_flag"]),
-            (shipments(t, "lot_id", "shipment_status"), ["shipment_status"]),
+            (t.inspection, "inspection_id", ["inspection_result", "issue_flag"]),
+            (t.shipping, "shipping_id", ["shipment_status"]),
         ],
     )
     return j.select("lot_id", *RUN_DETAIL, "inspection_result", "issue_flag", "shipment_status")

@@ -20,15 +20,21 @@ SHIPPING_LOG_COLUMNS = [f.name for f in schemas.SHIPPING_LOG.fields]
 LOCATION = ["source_file", "source_row"]
 
 
-def read_log(spark: SparkSession, path: str, kind: str, spread: bool = True) -> DataFrame:
+def read_log(
+    spark: SparkSession, path: str, kind: str, file_format: str | None = None, spread: bool = True
+) -> DataFrame:
     """Read an export with its explicit all-text schema (Parquet, or CSV with a header).
 
+    ``file_format`` is "parquet" or "csv"; by default a path ending in ``.csv`` is CSV.
+
     Conforming an export is CPU-bound text parsing. An export of a few files reads as
     fewer partitions than the cluster has cores, so with ``spread`` it is spread over
     the default parallelism first; exports of many files are left as read.
     """
     schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
-    if path.endswith(".csv") or "/csv/" in path:
+    if file_format is None:
+        file_format = "csv" if path.rstrip("/").endswith(".csv") else "parquet"
+    if file_format == "csv":
         df = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
     else:
         df = spark.read.schema(schema).parquet(path)

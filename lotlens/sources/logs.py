@@ -35,7 +35,7 @@ def read_log(
     if file_format is None:
         file_format = "csv" if path.rstrip("/").endswith(".csv") else "parquet"
     if file_format == "csv":
-        df = spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+        df = spark.read.schema(schema).options(header=True, multiLine=True, escape="\"").csv(path)
     else:
         df = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism

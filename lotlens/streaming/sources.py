@@ -36,5 +36,5 @@ def landing_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
-        reader = reader.option("header", True).option("multiLine", True)
+        reader = reader.options(header=True, multiLine=True, escape="\"")
     return reader.load(folder)

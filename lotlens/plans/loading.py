@@ -79,6 +79,13 @@ def _split_repeats(readable: DataFrame, content: list[str]) -> tuple[DataFrame,
     return kept, copies
 
 
+def _owned(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Rows with ``lot_count`` and ``lot_id`` of their code; only the export's codes are looked up."""
+    codes = rows.select("lot_code").distinct()
+    owners = logs.code_owners(lots.join(codes, "lot_code", "left_semi"))
+    return rows.join(owners, "lot_code", "left").withColumn("lot_count", F.coalesce("lot_count", F.lit(0)))
+
+
 def _stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     ts = F.lit(as_of).cast("timestamp")
     return df.withColumn("created_at", ts).withColumn("updated_at", ts)
@@ -98,14 +105,14 @@ def plan_production_load(log: DataFrame, t: Tables, as_of: datetime, staging: st
     kept, copies = _split_repeats(conformed.where(F.col("readable")), content)
     repeats = _reject(copies, F.lit("repeated row"))
 
-    owned = kept.join(logs.code_owners(t.lots), "lot_code", "left").withColumn(
-        "lot_count", F.coalesce("lot_count", F.lit(0))
-    )
+    owned = _owned(kept, t.lots)
     run_key = ["lot_code", "production_date", "shift", "production_line"]
     in_batch = owned.groupBy(*run_key).agg(F.count(F.lit(1)).alias("_same_key"))
+    # Only stored runs of the lots this export names can collide with it.
+    batch_lots = owned.select("lot_id").where(F.col("lot_id").isNotNull()).distinct()
     stored_keys = (
         t.production.select("lot_id", "production_date", "shift", "production_line")
-        .where(F.col("lot_id").isNotNull())
+        .join(batch_lots, "lot_id", "left_semi")
         .distinct()
         .withColumn("_stored", F.lit(True))
     )
@@ -157,14 +164,16 @@ def plan_shipping_load(log: DataFrame, t: Tables, as_of: datetime, staging: str
     kept, copies = _split_repeats(conformed.where(F.col("readable")), content)
     repeats = _reject(copies, F.lit("repeated row"))
 
-    owned = kept.join(logs.code_owners(t.lots), "lot_code", "left").withColumn(
-        "lot_count", F.coalesce("lot_count", F.lit(0))
-    )
+    owned = _owned(kept, t.lots)
     in_batch = (
         owned.where(F.col("bol_number").isNotNull()).groupBy("bol_number").agg(F.count(F.lit(1)).alias("_same_bol"))
     )
+    # Only stored shipments carrying one of this export's bills of lading can collide.
     stored_bols = (
-        t.shipping.select("bol_number").where(F.col("bol_number").isNotNull()).distinct().withColumn("_stored", F.lit(True))
+        t.shipping.select("bol_number")
+        .join(in_batch.select("bol_number"), "bol_number", "left_semi")
+        .distinct()
+        .withColumn("_stored", F.lit(True))
     )
     judged = (
         owned.join(in_batch, "bol_number", "left")

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.completeness import refresh_completeness
 from lotlens.sources import schemas
-from lotlens.sources.tables import Tables, runs
+from lotlens.sources.tables import Tables, distinct_records
 
 RUN_COLUMNS = [f.name for f in schemas.PRODUCTION.fields]
 VALUE_COLUMNS = [c for c in RUN_COLUMNS if c not in ("production_id", "created_at", "updated_at")]
 
+# Record table -> (field of Tables, id column, schema).
+RECORD_TABLES = {
+    "production_records": ("production", "production_id", schemas.PRODUCTION),
+    "inspection_records": ("inspection", "inspection_id", schemas.INSPECTION),
+    "shipping_records": ("shipping", "shipping_id", schemas.SHIPPING),
+}
+
 
 class RefusedChange(Exception):
     """A requested change was refused as a whole; nothing was changed."""
@@ -30,64 +37,82 @@ def _as_of(as_of: datetime):
     return F.lit(as_of).cast("timestamp")
 
 
-def stamp_updates(t: Tables, changes: DataFrame, as_of: datetime) -> DataFrame:
-    """The last update (highest ``seq``) of each stored run, stamped by the job.
+def _spec(name: str) -> tuple[str, str, list[str], list[str]]:
+    field, id_col, schema = RECORD_TABLES[name]
+    columns = [f.name for f in schema.fields]
+    values = [c for c in columns if c not in (id_col, "created_at", "updated_at")]
+    return field, id_col, columns, values
+
+
+def stamp_updates(t: Tables, changes: DataFrame, as_of: datetime, name: str = "production_records") -> DataFrame:
+    """The last update (highest ``seq``) of each stored record, stamped by the job.
 
-    All columns come from the update except ``created_at`` (kept from the stored run)
-    and ``updated_at`` (``as_of``, whatever the change supplied and even when nothing
-    changed). Updates of unknown ids, inserts and deletes give no rows.
+    All columns come from the update except ``created_at`` (kept from the stored
+    record) and ``updated_at`` (``as_of``, whatever the change supplied and even when
+    nothing changed). Updates of unknown ids, inserts and deletes give no rows.
     """
+    field, id_col, _, values = _spec(name)
     last = (
         changes.where(F.col("op") == "update")
-        .groupBy("production_id")
-        .agg(F.max_by(F.struct(*VALUE_COLUMNS), F.col("seq")).alias("u"))
+        .groupBy(id_col)
+        .agg(F.max_by(F.struct(*values), F.col("seq")).alias("u"))
     )
     # Only the updated ids of the stored table are needed; the semi join narrows the
     # large table to them before it is de-duplicated.
     stored = (
-        t.production.select("production_id", "created_at")
-        .join(last.select("production_id"), "production_id", "left_semi")
+        getattr(t, field).select(id_col, "created_at")
+        .join(last.select(id_col), id_col, "left_semi")
         .distinct()
     )
-    return last.join(stored, "production_id", "inner").select(
-        "production_id", *[F.col(f"u.{c}").alias(c) for c in VALUE_COLUMNS], "created_at", _as_of(as_of).alias("updated_at")
+    return last.join(stored, id_col, "inner").select(
+        id_col, *[F.col(f"u.{c}").alias(c) for c in values], "created_at", _as_of(as_of).alias("updated_at")
     )
 
 
 @dataclass(frozen=True)
 class ChangeResult:
-    production: DataFrame
+    name: str
+    records: DataFrame
     skipped: DataFrame
     touched_lots: DataFrame
 
+    @property
+    def production(self) -> DataFrame:
+        return self.records
+
     def completeness(self, t: Tables, as_of: datetime) -> DataFrame:
         """The stored completeness table with the touched lots rescored."""
-        return refresh_completeness(t.with_(production=self.production), self.touched_lots, as_of)
-
-
-def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) -> ChangeResult:
-    """Apply inserts, updates and deletes per run in ascending ``seq``, as if one at a time.
-
-    An insert adds the run if its id is not live, an update replaces every column but
-    ``created_at`` of a live run, a delete removes a live run; otherwise the change is
-    skipped. Whether a run is live before a change depends only on the latest earlier
-    insert or delete of that id (an insert leaves it live, a delete not), so the fold
-    is evaluated with a window over each id's changes instead of one change at a time.
-    Inserted and updated runs get ``updated_at = as_of``; inserted runs also get
-    ``created_at = as_of``. Touched lots (each changed run's stored lot and every lot a
-    change names) are rescored, including lots that lost their last run.
+        field = RECORD_TABLES[self.name][0]
+        return refresh_completeness(t.with_(**{field: self.records}), self.touched_lots, as_of)
+
+
+def apply_record_changes(t: Tables, name: str, changes: DataFrame, as_of: datetime) -> ChangeResult:
+    """Apply inserts, updates and deletes per record in ascending ``seq``, as if one at a time.
+
+    ``changes`` has the record table's columns plus ``op`` and ``seq``. An insert adds
+    the record if its id is not live, an update replaces every column but
+    ``created_at`` of a live record, a delete removes a live record; otherwise the
+    change is skipped. Whether a record is live before a change depends only on the
+    latest earlier insert or delete of that id (an insert leaves it live, a delete
+    not), so the fold is evaluated with a window over each id's changes instead of one
+    change at a time. Inserted and updated records get ``updated_at = as_of``;
+    inserted ones also ``created_at = as_of``. Touched lots (each changed record's
+    stored lot and every lot a change names) are returned for rescoring, including
+    lots that lost their last record.
     """
-    stored = runs(t)
-    changed_ids = changes.select("production_id").distinct()
+    field, id_col, columns, values = _spec(name)
+    table = getattr(t, field)
+    stored = distinct_records(table, id_col)
+    changed_ids = changes.select(id_col).distinct()
     ids = (
-        t.production.select("production_id", "lot_id")
-        .join(changed_ids, "production_id", "left_semi")
+        table.select(id_col, "lot_id")
+        .join(changed_ids, id_col, "left_semi")
         .distinct()
-        .select("production_id", F.lit(True).alias("stored_live"), F.col("lot_id").alias("stored_lot_id"))
+        .select(id_col, F.lit(True).alias("stored_live"), F.col("lot_id").alias("stored_lot_id"))
     )
-    c = changes.distinct().join(ids, "production_id", "left")
+    c = changes.distinct().join(ids, id_col, "left")
     marker = F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    by_id = Window.partitionBy("production_id").orderBy("seq")
+    by_id = Window.partitionBy(id_col).orderBy("seq")
     prior = by_id.rowsBetween(Window.unboundedPreceding, -1)
     live_before = F.coalesce(F.last(marker, ignorenulls=True).over(prior), F.col("stored_live"), F.lit(False))
     c = c.withColumn("live_before", live_before).withColumn(
@@ -97,10 +122,10 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
     )
 
     writes = F.col("applied") & F.col("op").isin("insert", "update")
-    outcome = c.groupBy("production_id").agg(
+    outcome = c.groupBy(id_col).agg(
         F.max(F.when(F.col("applied") & (F.col("op") == "delete"), F.col("seq"))).alias("last_delete"),
         F.max(F.when(F.col("applied") & (F.col("op") == "insert"), F.col("seq"))).alias("last_insert"),
-        F.max_by(F.struct(F.col("seq").alias("seq"), *VALUE_COLUMNS), F.when(writes, F.col("seq"))).alias("w"),
+        F.max_by(F.struct(F.col("seq").alias("seq"), *values), F.when(writes, F.col("seq"))).alias("w"),
         F.max_by(marker, F.when(marker.isNotNull(), F.col("seq"))).alias("last_marker"),
         F.first("stored_live", ignorenulls=True).alias("stored_live"),
     )
@@ -109,19 +134,19 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
     rewritten = F.col("w.seq").isNotNull() & (F.col("last_delete").isNull() | (F.col("w.seq") > F.col("last_delete")))
     changed = (
         outcome.where(final_live)
-        .join(stored.select("production_id", *VALUE_COLUMNS, "created_at", "updated_at"), "production_id", "left")
+        .join(stored.select(id_col, *values, "created_at", "updated_at"), id_col, "left")
         .select(
-            "production_id",
-            *[F.when(rewritten, F.col(f"w.{v}")).otherwise(F.col(v)).alias(v) for v in VALUE_COLUMNS],
+            id_col,
+            *[F.when(rewritten, F.col(f"w.{v}")).otherwise(F.col(v)).alias(v) for v in values],
             F.when(F.col("last_insert").isNotNull(), _as_of(as_of)).otherwise(F.col("created_at")).alias("created_at"),
             F.when(rewritten, _as_of(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
         )
     )
-    untouched = stored.join(changed_ids, "production_id", "left_anti")
-    production = untouched.select(*RUN_COLUMNS).unionByName(changed.select(*RUN_COLUMNS))
+    untouched = stored.join(changed_ids, id_col, "left_anti")
+    records = untouched.select(*columns).unionByName(changed.select(*columns))
 
     skipped = c.where(~F.col("applied")).select(
-        "seq", "production_id", "op",
+        "seq", id_col, "op",
         F.when(~F.col("op").isin("insert", "update", "delete"), F.lit("unknown op"))
         .when(F.col("op") == "insert", F.lit("id already live"))
         .otherwise(F.lit("id not live")).alias("reason"),
@@ -132,7 +157,12 @@ def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) ->
         .where(F.col("lot_id").isNotNull())
         .distinct()
     )
-    return ChangeResult(production, skipped, touched)
+    return ChangeResult(name, records, skipped, touched)
+
+
+def apply_production_changes(t: Tables, changes: DataFrame, as_of: datetime) -> ChangeResult:
+    """:func:`apply_record_changes` for production runs."""
+    return apply_record_changes(t, "production_records", changes, as_of)
 
 
 def blocked_lot_deletes(t: Tables, lot_ids: DataFrame) -> DataFrame:

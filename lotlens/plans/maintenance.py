@@ -22,7 +22,7 @@ def apply_production_changes(t: Tables, batch: DataFrame, as_of: datetime, out:
     result = changes.apply_production_changes(t, batch, as_of)
     written = write_table(result.production, out, "production_records")
     write_table(result.skipped, out, "skipped_changes")
-    rescored = changes.ChangeResult(written, result.skipped, result.touched_lots).completeness(t, as_of)
+    rescored = changes.ChangeResult(result.name, written, result.skipped, result.touched_lots).completeness(t, as_of)
     write_table(rescored, out, "data_completeness")
     return written
 

@@ -466,3 +466,18 @@ def filter_shipments(
         if v is not None:
             cond = cond & _one_of(c, v)
     return t.shipping.where(cond).distinct()
+
+
+def filter_records(t: Tables, table: str, start: date | None = None, end: date | None = None, **equals) -> DataFrame:
+    """Records of one table by an inclusive date range and exact column values.
+
+    ``table`` is production_records, inspection_records or shipping_records; the
+    keyword arguments are the filters of :func:`filter_production_runs`,
+    :func:`filter_inspections` or :func:`filter_shipments`.
+    """
+    by_table = {
+        "production_records": filter_production_runs,
+        "inspection_records": filter_inspections,
+        "shipping_records": filter_shipments,
+    }
+    return by_table[table](t, start, end, **equals)

@@ -132,3 +132,25 @@ def _changes(spark, rows):
 
     fields = schemas.PRODUCTION_CHANGES.fields
     return spark.createDataFrame([tuple(r.get(f.name) for f in fields) for r in rows], schemas.PRODUCTION_CHANGES)
+
+
+def test_changes_apply_to_shipments_too(spark):
+    from lotlens.sources import schemas
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    t = tables(spark, lots=[{"lot_id": 1}, {"lot_id": 2}], shipping=[{"shipping_id": 7, "lot_id": 1}])
+    schema = StructType(
+        [StructField(f.name, f.dataType, True) for f in schemas.SHIPPING.fields]
+        + [StructField("op", StringType()), StructField("seq", LongType())]
+    )
+    base = t.shipping.first().asDict()
+    rows = [
+        {**base, "qty_shipped": 99, "lot_id": 2, "op": "update", "seq": 1},
+        {**base, "shipping_id": 8, "op": "insert", "seq": 2},
+    ]
+    batch = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+    result = CH.apply_record_changes(t, "shipping_records", batch, AS_OF)
+    got = {r.shipping_id: (r.lot_id, r.qty_shipped) for r in result.records.collect()}
+    assert got == {7: (2, 99), 8: (1, base["qty_shipped"])}
+    flags = {r.lot_id: r.has_shipping_data for r in result.completeness(t, AS_OF).collect()}
+    assert flags == {1: True, 2: True}

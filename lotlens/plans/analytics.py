@@ -341,17 +341,23 @@ def lot_cycle_times(t: Tables) -> DataFrame:
     )
 
 
+def _utc_date(c: str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col(c).cast("timestamp_ntz")))
+
+
 def late_record_arrivals(t: Tables, late_days: int = 20) -> DataFrame:
     """Records created more than ``late_days`` after their business date, per function and month.
 
     Reports over a period are only final once late records have arrived; this sizes
-    how many arrive late and how late, per function and business month.
+    how many arrive late and how late, per function and business month. The day a
+    record was created is taken in UTC.
     """
     def shaped(df: DataFrame, kind: str, id_col: str, date_col: str) -> DataFrame:
         return distinct_records(df, id_col, [date_col, "created_at"]).select(
             F.lit(kind).alias("function"),
             F.trunc(date_col, "month").alias("month"),
-            F.datediff(F.to_date("created_at"), F.col(date_col)).alias("days_late"),
+            F.datediff(_utc_date("created_at"), F.col(date_col)).alias("days_late"),
         )
 
     records = (

@@ -5,7 +5,7 @@ WITH r AS (
   UNION ALL SELECT 'shipping', ship_date, created_at FROM (SELECT DISTINCT * FROM shipping_records)
 ), x AS (
   SELECT function, CAST(date_trunc('month', d) AS DATE) AS month,
-         CAST(CAST(created_at AS DATE) - d AS INTEGER) AS days_late
+         CAST(CAST(timezone('UTC', created_at) AS DATE) - d AS INTEGER) AS days_late
   FROM r WHERE d IS NOT NULL
 )
 SELECT function, month, COUNT(*) AS records, COUNT(*) FILTER (WHERE days_late > 20) AS late_records,

@@ -145,8 +145,13 @@ def apply_row_rules(t: Tables, rules: list[RowRule]) -> DataFrame:
         broken = F.array(
             *[F.when(r.fails, F.struct(F.lit(r.rule).alias("rule"), r.value.alias("value"))) for r in mine]
         )
+        # Most rows break nothing: a plain predicate drops them before any array is built.
+        any_broken = F.lit(False)
+        for r in mine:
+            any_broken = any_broken | F.coalesce(r.fails, F.lit(False))
         parts.append(
             tables[table]
+            .where(any_broken)
             .select(
                 F.lit(table).alias("table_name"),
                 F.col(ROW_KEYS[table]).cast("string").alias("row_key"),
@@ -192,27 +197,36 @@ def _violation(table: str, rule: str, row_key: Column, value: Column) -> list[Co
     return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), row_key.alias("row_key"), value.alias("value")]
 
 
+UNIQUE_KEYS = [
+    ("lots", "lot_id"),
+    ("lots", "lot_code"),
+    ("production_records", "production_id"),
+    ("inspection_records", "inspection_id"),
+    ("shipping_records", "shipping_id"),
+    ("data_completeness", "lot_id"),
+]
+
+
 def check_unique_keys(t: Tables) -> DataFrame:
-    """Key values held by more than one row, exact copies included."""
+    """Key values held by more than one row, exact copies included.
+
+    All six keys are stacked into one (table, rule, value) column set and counted in a
+    single aggregation, combined map-side.
+    """
     tables = t.by_name()
-    keys = [
-        ("lots", "lot_id"), ("lots", "lot_code"),
-        ("production_records", "production_id"), ("inspection_records", "inspection_id"),
-        ("shipping_records", "shipping_id"), ("data_completeness", "lot_id"),
-    ]
-    parts = [
-        tables[table]
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
+    keys = None
+    for table, key in UNIQUE_KEYS:
+        part = tables[table].select(
+            F.lit(table).alias("table_name"), F.lit(f"unique:{key}").alias("rule"), F.col(key).cast("string").alias("row_key")
+        )
+        keys = part if keys is None else keys.unionByName(part)
+    return (
+        keys.where(F.col("row_key").isNotNull())
+        .groupBy("table_name", "rule", "row_key")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select(*_violation(table, f"unique:{key}", F.col(key).cast("string"), F.col("n").cast("string")))
-        for table, key in keys
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        .select("table_name", "rule", "row_key", F.col("n").cast("string").alias("value"))
+    )
 
 
 def check_unique_runs(t: Tables) -> DataFrame:
@@ -250,25 +264,27 @@ def check_unique_bol(t: Tables) -> DataFrame:
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Child records whose non-NULL lot id is not a registered lot.
 
-    Unknown ids are found from the distinct child ids first (combined map-side), and
-    only then are the child rows carrying them selected, so the full child tables are
-    never shuffled against ``lots``.
+    The four child tables are stacked; unknown ids are found from their distinct lot
+    ids (combined map-side) with one anti join against ``lots``, and only then are the
+    child rows carrying them selected, so no child table is shuffled against ``lots``.
     """
     tables = t.by_name()
-    lots = t.lots.select("lot_id")
-    parts = []
+    children = None
     for table in ("production_records", "inspection_records", "shipping_records", "data_completeness"):
-        child = tables[table]
-        unknown = child.select("lot_id").where(F.col("lot_id").isNotNull()).distinct().join(lots, "lot_id", "left_anti")
-        parts.append(
-            child.join(unknown, "lot_id", "left_semi").select(
-                *_violation(table, "foreign_key:lot_id", F.col(ROW_KEYS[table]).cast("string"), F.col("lot_id").cast("string"))
-            )
+        part = tables[table].select(
+            F.lit(table).alias("table_name"), F.col(ROW_KEYS[table]).cast("string").alias("row_key"), "lot_id"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        children = part if children is None else children.unionByName(part)
+    children = children.where(F.col("lot_id").isNotNull())
+    unknown = children.select("lot_id").distinct().join(t.lots.select("lot_id"), "lot_id", "left_anti")
+    return (
+        children.join(unknown, "lot_id", "left_semi")
+        .select(
+            "table_name", F.lit("foreign_key:lot_id").alias("rule"), "row_key",
+            F.col("lot_id").cast("string").alias("value"),
+        )
+        .distinct()
+    )
 
 
 def audit(t: Tables) -> DataFrame:

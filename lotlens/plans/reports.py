@@ -3,11 +3,12 @@
 Every report reads the five tables of one snapshot (:class:`~lotlens.Tables`) and
 returns a lazy DataFrame. Records that appear several times under one id count once.
 
-Two summaries keep a quirk of the original views on purpose. Those views joined a lot's
-runs, inspections and shipments first and aggregated afterwards, so each sum was
-multiplied by the record counts of the other two functions (a lot with two shipments
-reports twice its produced units). ``totals="joined"`` reproduces those numbers from
-per-lot aggregates, without building the product; ``totals="exact"`` gives the true sums.
+Two summaries offer two ways of totalling on purpose. The established lot summary
+joins a lot's runs, inspections and shipments first and aggregates afterwards, so each
+sum is multiplied by the record counts of the other two functions (a lot with two
+shipments reports twice its produced units). ``totals="joined"`` reproduces those
+numbers from per-lot aggregates, without building the product; ``totals="exact"``
+gives the true sums.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from lotlens.functions.labels import CAUSE_COLUMNS
 from lotlens.functions.measures import percent
 from lotlens.operators.aggregates import inspection_by_lot, production_by_lot, shipping_by_lot
 from lotlens.operators.alignment import align
-from lotlens.sources.tables import Tables, distinct_records, inspections, runs, shipments
+from lotlens.sources.tables import Tables, distinct_records, inspections, runs
 
 JOINED = "joined"
 EXACT = "exact"
@@ -108,7 +109,7 @@ def lot_summary(t: Tables, totals: str = JOINED) -> DataFrame:
     Completeness columns are the stored snapshot (NULL for a lot without a row).
     With ``totals="joined"`` the unit sums are multiplied by the lot's inspection and
     shipment counts and the shipped sum by its run and inspection counts (each at least
-    1), as the original view reported them.
+    1), as the established lot summary reports them.
     """
     return _summary(t, t.lots, totals)
 

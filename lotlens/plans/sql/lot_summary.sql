@@ -1,4 +1,4 @@
--- Lot summary as the original view computed it: join every run, inspection and shipment
+-- Lot summary with joined totals: join every run, inspection and shipment
 -- of a lot, then aggregate, so sums are multiplied by the other functions' row counts.
 WITH p AS (SELECT DISTINCT * FROM production_records),
      i AS (SELECT DISTINCT * FROM inspection_records),

@@ -1,4 +1,4 @@
--- Meeting summary as the original query computed it: join all records of a lot, then
+-- Meeting summary with joined totals: join all records of a lot, then
 -- aggregate; status is the highest in the order Shipped < Partial < On Hold < Backordered.
 WITH j AS (
   SELECT l.lot_id, l.start_date, l.end_date, dc.overall_completeness,

@@ -20,13 +20,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, LongType, ShortType, StringType, StructField, StructType,
+    ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType,
 )
 
 from lotlens.functions.labels import BLOCKED_STATUSES, CAUSE_COLUMNS
 from lotlens.functions.measures import completeness_score, percent
 from lotlens.operators.completeness import FLAGS
-from lotlens.sources import logs, schemas
+from lotlens.sources import schemas
 from lotlens.sources.tables import Tables
 from lotlens.streaming import upserts
 from lotlens.streaming.sources import landing_stream, use_rocksdb_state

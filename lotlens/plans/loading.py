@@ -24,8 +24,8 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import write_batch, write_table
-from lotlens.sources.tables import Tables
+from lotlens.sources.store import write_batch, write_once, write_table
+from lotlens.sources.tables import Tables, table_path
 
 LOCATION = logs.LOCATION
 RUN_FIELDS = [
@@ -60,9 +60,7 @@ def _staged(df: DataFrame, staging: str | None, name: str) -> DataFrame:
     """
     if staging is None:
         return df
-    path = f"{staging.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_once(df, f"{staging.rstrip('/')}/{name}")
 
 
 def _reject(df: DataFrame, reason: Column) -> DataFrame:
@@ -79,6 +77,17 @@ def _split_repeats(readable: DataFrame, content: list[str]) -> tuple[DataFrame,
     return kept, copies
 
 
+def appended_schema(kind: str):
+    """Schema of the rows a load appends: the export location and the record columns."""
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    record = schemas.PRODUCTION if kind == "production" else schemas.SHIPPING
+    return StructType(
+        [StructField("source_file", StringType()), StructField("source_row", IntegerType())]
+        + [StructField(f.name, f.dataType, True) for f in record.fields]
+    )
+
+
 def _owned(rows: DataFrame, lots: DataFrame) -> DataFrame:
     """Rows with ``lot_count`` and ``lot_id`` of their code; only the export's codes are looked up."""
     codes = rows.select("lot_code").distinct()
@@ -215,11 +224,13 @@ def _rescored(t: Tables, new_lots: DataFrame, appended: DataFrame, as_of: dateti
     return refresh_completeness(after, added, as_of).select(*COMPLETENESS_COLUMNS)
 
 
-def write_load(result: LoadResult, out: str, records: str, batch: str) -> DataFrame:
-    """Write one load as batch ``batch``; a rerun of the batch replaces it.
+def write_load(result: LoadResult, out: str, records: str, batch: str, run: str | None = None) -> DataFrame:
+    """Write one load as batch ``batch`` under ``out``; a rerun of the batch adds nothing.
 
-    New lots (production exports only) are written first, then the appended records,
-    the quarantine and the rescored completeness table computed from what was written.
+    New lots (production exports only) are written first, then the appended records
+    and the quarantine, each once per batch name. The rescored completeness table is a
+    new version written to ``run`` (a fresh folder; ``out/batch`` by default), computed
+    from what was written.
     """
     new_lots = result.new_lots
     if records == "production_records":
@@ -227,5 +238,6 @@ def write_load(result: LoadResult, out: str, records: str, batch: str) -> DataFr
     appended = write_batch(result.appended, out, records, batch)
     write_batch(result.quarantine, out, f"{records}_quarantine", batch)
     written = LoadResult(appended, new_lots, result.quarantine, result.tables, result.as_of)
-    write_table(written.completeness(), out, "data_completeness")
+    version = run or f"{out}/completeness/batch={batch}"
+    write_once(written.completeness(), table_path(version, "data_completeness"))
     return appended

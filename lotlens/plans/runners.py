@@ -16,7 +16,7 @@ from lotlens.operators import changes, completeness, validation
 from lotlens.plans import defaults as D
 from lotlens.plans import analytics, daily, loading, maintenance, reports, views
 from lotlens.sources import logs
-from lotlens.sources.store import job_root, write_table
+from lotlens.sources.store import job_root, run_root, write_table
 from lotlens.sources.tables import read_table, table_path
 from lotlens.streaming import jobs as streams
 from lotlens.sources.tables import read_tables
@@ -188,7 +188,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every rule's violations and their count per table and rule; return the violations."""
-    target = job_root(spark, "audit_tables", out, root)
+    target = run_root(spark, "audit_tables", out, root)
     violations = write_table(validation.audit(read_tables(spark, root)), target, "violations")
     write_table(validation.violation_counts(violations), target, "violation_counts")
     return violations
@@ -216,7 +216,7 @@ def lots_to_refresh(spark: SparkSession, root: str) -> DataFrame:
 def init_completeness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Seed rows for lots without one and write the new completeness table."""
     t = read_tables(spark, root)
-    target = job_root(spark, "init_completeness", out, root)
+    target = run_root(spark, "init_completeness", out, root)
     return write_table(completeness.init_completeness(t, D.AS_OF), target, "data_completeness")
 
 
@@ -224,7 +224,7 @@ def refresh_completeness(spark: SparkSession, root: str, out: str | None = None)
     """Rescore the lots that may be out of date and write the new completeness table."""
     t = read_tables(spark, root)
     touched = completeness.lots_to_refresh(t).select("lot_id")
-    target = job_root(spark, "refresh_completeness", out, root)
+    target = run_root(spark, "refresh_completeness", out, root)
     return write_table(completeness.refresh_completeness(t, touched, D.AS_OF), target, "data_completeness")
 
 
@@ -334,13 +334,13 @@ def stamp_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_production_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     batch = read_table(spark, root, "production_changes")
-    target = job_root(spark, "apply_production_changes", out, root)
+    target = run_root(spark, "apply_production_changes", out, root)
     return maintenance.apply_production_changes(read_tables(spark, root), batch, D.AS_OF, target)
 
 
 def rekey_lots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     mapping = read_table(spark, root, "lot_rekeys")
-    target = job_root(spark, "rekey_lots", out, root)
+    target = run_root(spark, "rekey_lots", out, root)
     return maintenance.rekey_lots(read_tables(spark, root), mapping, D.AS_OF, target)
 
 
@@ -349,7 +349,7 @@ def blocked_lot_deletes(spark: SparkSession, root: str, lot_ids: DataFrame) -> D
 
 
 def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | None = None) -> DataFrame:
-    target = job_root(spark, "delete_lots", out, root)
+    target = run_root(spark, "delete_lots", out, root)
     return maintenance.delete_lots(read_tables(spark, root), lot_ids, target)
 
 
@@ -359,19 +359,21 @@ def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | N
 def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the production export; return the appended runs."""
     target = job_root(spark, "load_production_log", out, root)
+    run = run_root(spark, "load_production_log", None, root)
     plan = loading.plan_production_load(
         _log(spark, root, "production"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
     )
-    return loading.write_load(plan, target, "production_records", "production_log")
+    return loading.write_load(plan, target, "production_records", "production_log", run)
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
     target = job_root(spark, "load_shipping_log", out, root)
+    run = run_root(spark, "load_shipping_log", None, root)
     plan = loading.plan_shipping_load(
         _log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
     )
-    return loading.write_load(plan, target, "shipping_records", "shipping_log")
+    return loading.write_load(plan, target, "shipping_records", "shipping_log", run)
 
 
 # Streaming: each runner streams the files of the folder and returns the result.
@@ -428,7 +430,7 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    target = job_root(spark, "daily_refresh", out, root)
+    target = run_root(spark, "daily_refresh", out, root)
     return daily.daily_refresh(
         read_tables(spark, root),
         _log(spark, root, "production"),

@@ -1,10 +1,13 @@
 """Where jobs publish the tables they produce.
 
-Jobs never change their inputs. A job writes each table it produces under an output
-folder, in the same ``<name>.parquet`` layout the readers use, so that folder can be
-read back as the next snapshot. Writes replace the named table as a whole, and an
-append writes one batch folder that a rerun of the same batch replaces: a job stopped
-part-way and started again leaves each row written exactly once.
+Jobs never change their inputs and never delete anything. Each run of a job that
+produces whole tables writes them into a fresh run folder, in the same
+``<name>.parquet`` layout the readers use, so that folder can be read back as the next
+snapshot. Appends are written once: a batch folder named after its input is written
+with Spark's committer, and a rerun of the same batch (after a stop, complete or not)
+finds the committed folder and leaves it as it is, so each row lands exactly once. A
+run stopped before its commit leaves only the committer's hidden temporary files,
+which readers skip.
 
 Unless a folder is given, jobs write under the session's ``spark.checkpoint.dir``, the
 shared folder a cluster names for such output. A local session without one gets a
@@ -13,9 +16,11 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +43,60 @@ def shared_root(spark: SparkSession) -> str:
     return path
 
 
+def _source_key(source: str | None) -> str:
+    return f"/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else ""
+
+
 def job_root(spark: SparkSession, job: str, out: str | None = None, source: str | None = None) -> str:
-    """Output folder of a job: ``out`` if given, else a stable folder per job and source.
+    """Stable folder of a job over one source: where its progress and batches live.
 
     The folder is the same every time the job runs over the same source folder, which
-    is what lets a restarted job find its own progress and replace its own batches.
+    is what lets a restarted job find its own progress and committed batches.
     """
     if out:
         return out.rstrip("/")
-    suffix = f"/{hashlib.sha1(source.encode()).hexdigest()[:12]}" if source else ""
-    return f"{shared_root(spark)}/lotlens/{job}{suffix}"
+    return f"{shared_root(spark)}/lotlens/{job}{_source_key(source)}"
+
+
+def run_root(spark: SparkSession, job: str, out: str | None = None, source: str | None = None) -> str:
+    """A fresh folder for the tables one run produces (``out`` itself when given)."""
+    if out:
+        return out.rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{job_root(spark, job, None, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its success marker exists)."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``, sorted (none if it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace table ``name`` under ``root`` and return it read back."""
+    """Write table ``name`` under ``root`` (which must not hold it yet); return it read back."""
     path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed write is already there; return the data."""
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -63,7 +106,5 @@ def batch_key(text: str) -> str:
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch: str) -> DataFrame:
-    """Write one batch of rows appended to ``name``; rerunning the batch replaces it."""
-    path = f"{table_path(root, name)}/batch={batch_key(batch)}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Append one batch of rows to table ``name``, exactly once per batch name."""
+    return write_once(df, f"{table_path(root, name)}/batch={batch_key(batch)}")

@@ -28,6 +28,7 @@ from lotlens.functions.measures import completeness_score, percent
 from lotlens.operators.completeness import FLAGS
 from lotlens.sources import schemas
 from lotlens.sources.tables import Tables
+from lotlens.sources.store import committed, subfolders, write_once
 from lotlens.streaming import upserts
 from lotlens.streaming.sources import landing_stream, use_rocksdb_state
 
@@ -284,29 +285,36 @@ def run_log_ingest(
 
     A pasted copy, a lot's earliest run or a repeated bill of lading may arrive in a
     later file than the rows it affects, so decisions cannot be final per file. Each
-    micro-batch therefore stages its raw rows (one folder per batch id, replaced if
-    the batch is replayed after a restart) and then re-plans the load over everything
-    staged so far, replacing the published load. After every file has been processed
-    the published rows are exactly those of a single batch load with the same
-    ``as_of``; a stop at any point loses nothing and appends nothing twice.
+    micro-batch therefore stages its raw rows (one folder per batch id, written once)
+    and then re-plans the load over everything staged so far, publishing the result as
+    that batch's version of the load. The latest committed version is the answer:
+    after every file has been processed it holds exactly the rows of a single batch
+    load with the same ``as_of``; a stop at any point loses nothing, and a replayed
+    batch finds its folders committed and appends nothing twice.
     """
     from lotlens.plans import loading
 
     schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
     records = "production_records" if kind == "production" else "shipping_records"
     staged = f"{out}/_staged_{kind}_log"
+    published = f"{out}/published"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id:012d}")
+        write_once(batch, f"{staged}/batch={batch_id:012d}")
         everything = spark.read.schema(schema).parquet(staged)
-        staging = f"{out}/_staging"
+        version = f"{published}/v={batch_id:012d}"
+        staging = f"{out}/_staging/v={batch_id:012d}"
         plan = (
             loading.plan_production_load(everything, t, as_of, staging)
             if kind == "production"
             else loading.plan_shipping_load(everything, t, as_of, staging)
         )
-        loading.write_load(plan, out, records, "stream")
+        loading.write_load(plan, version, records, "all", version)
+        write_once(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{version}/_done")
 
     rows = landing_stream(spark, source, schema, file_glob, file_format)
     _run(rows.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/{records}.parquet/batch=stream")
+    versions = [v for v in subfolders(spark, published) if committed(spark, f"{published}/{v}/_done")]
+    if not versions:
+        return spark.createDataFrame([], loading.appended_schema(kind))
+    return spark.read.parquet(f"{published}/{versions[-1]}/{records}.parquet/batch=all")

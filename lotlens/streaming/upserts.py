@@ -1,8 +1,8 @@
 """A keyed result table maintained from micro-batches, without an update-in-place format.
 
 Each micro-batch writes the rows whose key changed to its own folder
-``<table>/batch=<id>``; replaying a batch after a restart overwrites the same folder,
-so every batch lands exactly once. The current table is the newest row per key
+``<table>/batch=<id>``, once: a batch replayed after a restart finds its committed
+folder and adds nothing, so every batch lands exactly once. The current table is the newest row per key
 across batches. :func:`compact` folds the batches into one base folder when the log
 grows long.
 """
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from lotlens.sources.store import write_once
+
 
 def write_changes(changed: DataFrame, folder: str, batch_id: int) -> None:
-    changed.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
+    """Write one micro-batch's changed rows; a replayed batch finds them committed."""
+    write_once(changed, f"{folder}/batch={batch_id:012d}")
 
 
 def current(spark: SparkSession, folder: str, keys: list[str], schema=None) -> DataFrame:
@@ -37,5 +40,5 @@ def current(spark: SparkSession, folder: str, keys: list[str], schema=None) -> D
 def compact(spark: SparkSession, folder: str, keys: list[str], into: str) -> DataFrame:
     """Write the current table to ``into`` as a single base version."""
     table = current(spark, folder, keys)
-    table.write.mode("overwrite").parquet(into)
+    table.write.mode("errorifexists").parquet(into)
     return spark.read.parquet(into)

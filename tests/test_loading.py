@@ -47,7 +47,7 @@ def test_production_load_follows_the_rules(spark, tmp_path):
     t, accepted, owners, code_id = expected_production(spark, root)
     log = logs.read_log(spark, table_path(root, "production_log"), "production")
     plan = loading.plan_production_load(log, t, AS_OF)
-    appended = _rows(loading.write_load(plan, str(tmp_path), "production_records", "b1"))
+    appended = _rows(loading.write_load(plan, str(tmp_path), "production_records", "b1", str(tmp_path / "run")))
     assert {(r["source_file"], r["source_row"]) for r in appended} == set(accepted)
     new_lots = {r["lot_code"]: r for r in _rows(spark.read.parquet(f"{tmp_path}/lots.parquet/batch=b1"))}
     max_lot = max(code_id.values())
@@ -63,7 +63,7 @@ def test_production_load_follows_the_rules(spark, tmp_path):
         assert lot["start_date"] == min(dates) and lot["end_date"] is None
     ids = [r["production_id"] for r in appended]
     assert len(set(ids)) == len(ids) and min(ids) > t.production.agg({"production_id": "max"}).first()[0]
-    done = spark.read.parquet(f"{tmp_path}/data_completeness.parquet")
+    done = spark.read.parquet(f"{tmp_path}/run/data_completeness.parquet")
     assert done.select("lot_id").distinct().count() == done.count()
     assert done.join(spark.createDataFrame([(v["lot_id"],) for v in new_lots.values()], "lot_id long"), "lot_id", "left_semi").where(
         "has_production_data"

@@ -8,8 +8,11 @@ not be read (``problems``), instead of silently turning them into NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lotlens.functions import labels as L
 from lotlens.functions import parsing as P
@@ -20,12 +23,82 @@ SHIPPING_LOG_COLUMNS = [f.name for f in schemas.SHIPPING_LOG.fields]
 LOCATION = ["source_file", "source_row"]
 
 
+# Spreadsheet headers that do not reduce to the column name by lower-casing and joining
+# words with underscores.
+HEADER_NAMES = {
+    "Lot ID": "lot_id",
+    "Lot": "lot_id",
+    "Lot Code": "lot_id",
+    "Production Date": "date",
+    "Line": "production_line",
+    "Part": "part_number",
+    "Part #": "part_number",
+    "Planned": "units_planned",
+    "Units Planned": "units_planned",
+    "Units Actual": "units_actual",
+    "Downtime (min)": "downtime_min",
+    "Line Issue?": "line_issue",
+    "Issue": "primary_issue",
+    "Primary Issue": "primary_issue",
+    "Notes": "supervisor_notes",
+    "BOL #": "bol_number",
+    "BOL": "bol_number",
+    "PRO #": "tracking_pro",
+    "Tracking PRO": "tracking_pro",
+    "Qty": "qty_shipped",
+    "Qty Shipped": "qty_shipped",
+    "Status": "shipment_status",
+    "SO #": "sales_order",
+    "Sales Order": "sales_order",
+    "Hold Reason": "hold_reason",
+}
+
+
+def column_name(header: str, names: dict[str, str] | None = None) -> str:
+    """Column a spreadsheet header feeds: from ``names`` (default ``HEADER_NAMES``),
+    else the header lower-cased with each run of other characters turned into '_'."""
+    mapping = HEADER_NAMES if names is None else names
+    if header.strip() in mapping:
+        return mapping[header.strip()]
+    return re.sub(r"[^a-z0-9]+", "_", header.strip().lower()).strip("_")
+
+
+def read_csv_export(spark: SparkSession, path: str, kind: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV exports as text, map their headers to columns, and locate every row.
+
+    The header line is read first to build an explicit all-text schema in the file's
+    column order, so no value is ever inferred. ``source_file`` is the file name and
+    ``source_row`` the row's line in the spreadsheet (the header is line 1), numbered
+    within each file: multi-line CSV files are read whole by one task each, so the
+    numbering never crosses tasks. Columns the export lacks are NULL.
+    """
+    schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
+    headers = spark.read.options(header=True, multiLine=True, escape='"').csv(path).columns
+    text = StructType([StructField(h, StringType()) for h in headers])
+    raw = spark.read.schema(text).options(header=True, multiLine=True, escape='"').csv(path)
+    renamed = raw.select(*[F.col(f"`{h}`").alias(column_name(h, names)) for h in headers])
+    located = renamed.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)).withColumn(
+        "_order", F.monotonically_increasing_id()
+    )
+    located = located.withColumn(
+        "source_row", (F.row_number().over(Window.partitionBy("source_file").orderBy("_order")) + 1).cast("int")
+    )
+    return located.select(
+        *[
+            (F.col(f.name) if f.name in located.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def read_log(
     spark: SparkSession, path: str, kind: str, file_format: str | None = None, spread: bool = True
 ) -> DataFrame:
-    """Read an export with its explicit all-text schema (Parquet, or CSV with a header).
+    """Read an export with its explicit all-text schema.
 
-    ``file_format`` is "parquet" or "csv"; by default a path ending in ``.csv`` is CSV.
+    ``file_format`` is "parquet" (a staged export table with its locations) or "csv"
+    (spreadsheet exports, see :func:`read_csv_export`); by default a path ending in
+    ``.csv`` is CSV.
 
     Conforming an export is CPU-bound text parsing. An export of a few files reads as
     fewer partitions than the cluster has cores, so with ``spread`` it is spread over
@@ -35,7 +108,7 @@ def read_log(
     if file_format is None:
         file_format = "csv" if path.rstrip("/").endswith(".csv") else "parquet"
     if file_format == "csv":
-        df = spark.read.schema(schema).options(header=True, multiLine=True, escape="\"").csv(path)
+        df = read_csv_export(spark, path, kind)
     else:
         df = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism

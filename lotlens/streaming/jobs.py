@@ -290,7 +290,8 @@ def run_log_ingest(
     that batch's version of the load. The latest committed version is the answer:
     after every file has been processed it holds exactly the rows of a single batch
     load with the same ``as_of``; a stop at any point loses nothing, and a replayed
-    batch finds its folders committed and appends nothing twice.
+    batch finds its folders committed and appends nothing twice. Landing files carry
+    the export columns including ``source_file`` and ``source_row``.
     """
     from lotlens.plans import loading
 

@@ -1,5 +1,7 @@
 """Lot-code normalization and export reading."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
@@ -35,13 +37,38 @@ def test_dates_and_numbers(spark):
     assert got == [("2025-01-17", 1250), ("2025-01-17", 70), ("2025-01-17", None), (None, None), (None, None), (None, None)]
 
 
-def test_csv_export_reads_like_parquet(spark, tmp_path):
+SPREADSHEET_HEADERS = {
+    "lot_id": "Lot ID", "ship_date": "Ship Date", "sales_order": "SO #", "customer": "Customer",
+    "destination": "Destination", "carrier": "Carrier", "bol_number": "BOL #", "tracking_pro": "PRO #",
+    "qty_shipped": "Qty Shipped", "shipment_status": "Status", "hold_reason": "Hold Reason",
+    "shipping_notes": "Shipping Notes",
+}
+
+
+def test_csv_exports_read_like_the_staged_table(spark, tmp_path):
+    import csv
+
+    import pyarrow.parquet as pq
+
     src = table_path(data_dir("sf0.001"), "shipping_log")
-    parquet = logs.read_log(spark, src, "shipping")
-    csv_dir = str(tmp_path / "csv")
-    parquet.write.option("header", True).option("escape", '"').csv(csv_dir)
-    from_csv = logs.read_log(spark, csv_dir, "shipping", file_format="csv").where(F.col("source_row").isNotNull())
-    # CSV has no NULL: empty text and NULL both read back as NULL, which conforms the same way.
-    a = logs.conform_shipping_log(parquet).drop("shipping_notes", "hold_reason")
-    b = logs.conform_shipping_log(from_csv).drop("shipping_notes", "hold_reason")
-    assert sorted(rows_of_spark(a)) == sorted(rows_of_spark(b))
+    rows = pq.read_table(src).to_pylist()
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r["source_file"], r["source_row"])):
+        by_file.setdefault(r["source_file"], []).append(r)
+    for name, members in by_file.items():
+        with open(folder / name, "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(SPREADSHEET_HEADERS.values())
+            for r in members:
+                w.writerow(["" if r[c] is None else r[c] for c in SPREADSHEET_HEADERS])
+    from_csv = logs.read_log(spark, str(folder), "shipping", file_format="csv")
+    located = sorted((r.source_file, r.source_row) for r in from_csv.select("source_file", "source_row").collect())
+    expected = sorted((name, k + 2) for name, members in by_file.items() for k in range(len(members)))
+    assert located == expected
+    # CSV has no NULL: empty text reads back as NULL, which conforms the same way.
+    keep = [c for c in logs.conform_shipping_log(from_csv).columns if c not in ("source_file", "source_row", "shipping_notes")]
+    a = logs.conform_shipping_log(logs.read_log(spark, src, "shipping")).select(*keep)
+    b = logs.conform_shipping_log(from_csv).select(*keep)
+    assert Counter(rows_of_spark(a)) == Counter(rows_of_spark(b))

@@ -1,4 +1,7 @@
-"""Small hand-built table sets for semantic tests."""
+"""Small hand-built table sets for semantic tests.
+
+Every lot, record and timestamp built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Appending typed batches: defaults only for omitted columns, whole-batch rejection."""
+"""Appending typed batches: defaults only for omitted columns, whole-batch rejection.
+
+The batches are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Record changes against a one-change-at-a-time reference fold, plus hand-worked cases."""
+"""Record changes against a one-change-at-a-time fold, plus hand-worked cases.
+
+The hand-built change batches are made up for the tests.
+"""
 
 import datetime as dt
 

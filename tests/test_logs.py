@@ -1,4 +1,4 @@
-"""Lot-code normalization and export reading."""
+"""Lot-code normalization and export reading; the typed codes are made up for the tests."""
 
 from collections import Counter
 

@@ -1,5 +1,5 @@
 """Property tests: random change batches against the one-at-a-time fold, and the
-completeness laws, on small generated tables."""
+completeness laws, on small generated tables made up for the tests."""
 
 import datetime as dt
 

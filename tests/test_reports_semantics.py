@@ -1,4 +1,4 @@
-"""Hand-worked cases for the report semantics."""
+"""Hand-worked cases for the report semantics; all rows are made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal

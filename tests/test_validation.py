@@ -1,4 +1,7 @@
-"""Each audit finds its planted fault, and nothing in valid data."""
+"""Each audit finds its planted fault, and nothing in valid data.
+
+The faulty rows are made up for the tests.
+"""
 
 import datetime as dt
 

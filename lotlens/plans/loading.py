@@ -100,12 +100,16 @@ def _stamp(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("created_at", ts).withColumn("updated_at", ts)
 
 
-def plan_production_load(log: DataFrame, t: Tables, as_of: datetime, staging: str | None = None) -> LoadResult:
+def plan_production_load(
+    log: DataFrame | None, t: Tables, as_of: datetime, staging: str | None = None, conformed: DataFrame | None = None
+) -> LoadResult:
     """What loading a production export appends, registers and rejects.
 
     ``staging`` (optional) is a folder for intermediate tables read by several outputs.
+    ``conformed`` may be given instead of ``log`` when the rows are already conformed.
     """
-    conformed = _staged(logs.conform_production_log(log), staging, "conformed")
+    if conformed is None:
+        conformed = _staged(logs.conform_production_log(log), staging, "conformed")
     unreadable = _reject(
         conformed.where(~F.col("readable")),
         F.concat(F.lit("unreadable: "), F.array_join("problems", ", ")),
@@ -162,9 +166,15 @@ def plan_production_load(log: DataFrame, t: Tables, as_of: datetime, staging: st
     return LoadResult(appended, new_lots, quarantine, t, as_of)
 
 
-def plan_shipping_load(log: DataFrame, t: Tables, as_of: datetime, staging: str | None = None) -> LoadResult:
-    """What loading a shipping export appends and rejects; it never registers lots."""
-    conformed = _staged(logs.conform_shipping_log(log), staging, "conformed")
+def plan_shipping_load(
+    log: DataFrame | None, t: Tables, as_of: datetime, staging: str | None = None, conformed: DataFrame | None = None
+) -> LoadResult:
+    """What loading a shipping export appends and rejects; it never registers lots.
+
+    ``conformed`` may be given instead of ``log`` when the rows are already conformed.
+    """
+    if conformed is None:
+        conformed = _staged(logs.conform_shipping_log(log), staging, "conformed")
     unreadable = _reject(
         conformed.where(~F.col("readable")),
         F.concat(F.lit("unreadable: "), F.array_join("problems", ", ")),

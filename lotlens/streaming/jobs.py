@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from lotlens.functions.labels import BLOCKED_STATUSES, CAUSE_COLUMNS
 from lotlens.functions.measures import completeness_score, percent
 from lotlens.operators.completeness import FLAGS
-from lotlens.sources import schemas
+from lotlens.sources import logs, schemas
 from lotlens.sources.tables import Tables
 from lotlens.sources.store import committed, subfolders, write_once
 from lotlens.streaming import upserts
@@ -285,8 +285,9 @@ def run_log_ingest(
 
     A pasted copy, a lot's earliest run or a repeated bill of lading may arrive in a
     later file than the rows it affects, so decisions cannot be final per file. Each
-    micro-batch therefore stages its raw rows (one folder per batch id, written once)
-    and then re-plans the load over everything staged so far, publishing the result as
+    micro-batch therefore conforms its rows and stages them (one folder per batch id,
+    written once), then re-plans the load over everything staged so far (parsing no
+    row twice), publishing the result as
     that batch's version of the load. The latest committed version is the answer:
     after every file has been processed it holds exactly the rows of a single batch
     load with the same ``as_of``; a stop at any point loses nothing, and a replayed
@@ -297,19 +298,19 @@ def run_log_ingest(
 
     schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
     records = "production_records" if kind == "production" else "shipping_records"
-    staged = f"{out}/_staged_{kind}_log"
+    staged = f"{out}/_conformed_{kind}_log"
     published = f"{out}/published"
 
+    conform = logs.conform_production_log if kind == "production" else logs.conform_shipping_log
+    plan_load = loading.plan_production_load if kind == "production" else loading.plan_shipping_load
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{staged}/batch={batch_id:012d}")
-        everything = spark.read.schema(schema).parquet(staged)
+        # Each row is parsed once, when it lands; re-planning reads the conformed rows.
+        mine = write_once(conform(batch), f"{staged}/batch={batch_id:012d}")
+        everything = spark.read.schema(mine.schema).parquet(staged)
         version = f"{published}/v={batch_id:012d}"
         staging = f"{out}/_staging/v={batch_id:012d}"
-        plan = (
-            loading.plan_production_load(everything, t, as_of, staging)
-            if kind == "production"
-            else loading.plan_shipping_load(everything, t, as_of, staging)
-        )
+        plan = plan_load(None, t, as_of, staging, conformed=everything)
         loading.write_load(plan, version, records, "all", version)
         write_once(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{version}/_done")
 

@@ -287,8 +287,8 @@ def run_log_ingest(
     later file than the rows it affects, so decisions cannot be final per file. Each
     micro-batch therefore conforms its rows and stages them (one folder per batch id,
     written once), then re-plans the load over everything staged so far (parsing no
-    row twice), publishing the result as
-    that batch's version of the load. The latest committed version is the answer:
+    row twice), publishing the result as that batch's version of the load. The
+    latest committed version is the answer:
     after every file has been processed it holds exactly the rows of a single batch
     load with the same ``as_of``; a stop at any point loses nothing, and a replayed
     batch finds its folders committed and appends nothing twice. Landing files carry

@@ -35,6 +35,8 @@ def test_no_python_and_no_pair_joins(spark, name):
     text = plan_text(JOBS[name](read_tables(spark, data_dir("sf0.001"))))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text, node
+    # No window or sort gathers a whole table into one task.
+    assert "SinglePartition" not in text
 
 
 def test_date_filter_reaches_the_scan(spark):

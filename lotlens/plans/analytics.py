@@ -274,8 +274,10 @@ def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, history_weeks: in
     """Forecast weekly units produced per line for the next ``horizon_weeks`` weeks.
 
     A least-squares trend line is fitted per line to its weekly totals over the last
-    ``history_weeks`` complete weeks (weeks without runs count as 0) and extended
-    forward. A line's latest week is treated as incomplete and left out of the fit.
+    ``history_weeks`` complete weeks (weeks without runs count as 0); the forecast is
+    the average of that line extended forward and the trailing mean, a combination
+    that holds up better than either alone when output is mostly flat with drifts.
+    A line's latest week is treated as incomplete and left out of the fit.
     Fitting uses the built-in ``regr_slope`` and ``regr_intercept`` aggregates, so
     each line's history is reduced in one pass; the week grid is generated per line
     with ``sequence``, not by joining lines to weeks.
@@ -306,7 +308,8 @@ def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, history_weeks: in
         F.date_add("open_week", F.col("step") * 7).alias("week_start"),
         (F.col("step") + 1).alias("weeks_ahead"),
         F.greatest(
-            F.coalesce(F.col("intercept") + F.col("slope") * k, F.col("trailing_mean")), F.lit(0.0)
+            (F.coalesce(F.col("intercept") + F.col("slope") * k, F.col("trailing_mean")) + F.col("trailing_mean")) / 2,
+            F.lit(0.0),
         ).alias("forecast_units"),
         "trailing_mean",
         "slope",

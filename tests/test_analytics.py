@@ -92,5 +92,8 @@ def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark):
     main = [r for r in forecast.collect() if r.production_line in ("Line 1", "Line 2", "Line 3", "Line 4")]
     assert len(main) == 16
     err = sum(abs(r.forecast_units - actual.get((r.production_line, r.week_start), 0)) for r in main)
-    flat = sum(abs(0 - actual.get((r.production_line, r.week_start), 0)) for r in main)
-    assert err < 0.5 * flat
+    total = sum(actual.get((r.production_line, r.week_start), 0) for r in main)
+    last_week = {r.production_line: actual.get((r.production_line, cutoff - dt.timedelta(weeks=1)), 0) for r in main}
+    repeat = sum(abs(last_week[r.production_line] - actual.get((r.production_line, r.week_start), 0)) for r in main)
+    assert err < 0.2 * total
+    assert err <= repeat

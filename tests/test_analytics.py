@@ -97,3 +97,25 @@ def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark):
     repeat = sum(abs(last_week[r.production_line] - actual.get((r.production_line, r.week_start), 0)) for r in main)
     assert err < 0.2 * total
     assert err <= repeat
+
+
+def test_planted_downtime_outliers_are_flagged(spark):
+    t = read_tables(spark, data_dir("sf0.01"))
+    runs = t.production.dropDuplicates(["production_id"])
+    groups = (
+        runs.groupBy("production_line", "shift", "part_number").count().where("count >= 30")
+        .orderBy(F.desc("count")).limit(5).collect()
+    )
+    # Planted runs, made up for the test: one per busy group, with ten times the
+    # largest downtime the table holds and an ordinary output.
+    top = runs.agg(F.max("downtime_min")).first()[0]
+    base = runs.first().asDict()
+    planted = [
+        {**base, "production_id": 10**15 + k, "production_line": g.production_line, "shift": g.shift,
+         "part_number": g.part_number, "downtime_min": min(32767, 10 * top)}
+        for k, g in enumerate(groups)
+    ]
+    extra = spark.createDataFrame([tuple(p[c] for c in runs.columns) for p in planted], runs.schema)
+    flagged = analytics.downtime_anomaly_detection(t.with_(production=t.production.unionByName(extra)))
+    ids = {r.production_id for r in flagged.where("unusual_downtime").collect()}
+    assert {p["production_id"] for p in planted} <= ids

@@ -86,10 +86,22 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+# Record tables are stored sorted by lot within each file, so Parquet row-group
+# statistics on lot_id let lookups of a few lots skip most of every file.
+CLUSTER_BY = {
+    "production_records": ["lot_id", "production_date"],
+    "inspection_records": ["lot_id", "inspection_date"],
+    "shipping_records": ["lot_id", "ship_date"],
+    "data_completeness": ["lot_id"],
+    "lots": ["lot_id"],
+}
+
+
 def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write table ``name`` under ``root`` (which must not hold it yet); return it read back."""
     path = table_path(root, name)
-    df.write.mode("errorifexists").parquet(path)
+    keys = [c for c in CLUSTER_BY.get(name, []) if c in df.columns]
+    (df.sortWithinPartitions(*keys) if keys else df).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

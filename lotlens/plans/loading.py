@@ -7,9 +7,9 @@ completeness of every touched lot.
 
 Restarts: a load is a function of the export, the current tables and ``as_of``, and
 its fresh ids are assigned reproducibly, so it always computes the same rows. The
-appended rows, new lots and quarantine are written as one batch folder named after
-the export; running the same export again (after a stop, complete or not) replaces
-that batch, leaving each accepted row appended exactly once.
+appended rows, new lots and quarantine are written once per batch name (the runners
+name a batch after the export files); running the same export again, after a stop or
+not, finds the committed batch and appends nothing twice.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import write_batch, write_once, write_table
+from lotlens.sources.store import write_batch, write_once
 from lotlens.sources.tables import Tables, table_path
 
 LOCATION = logs.LOCATION

@@ -16,7 +16,7 @@ from lotlens.operators import changes, completeness, validation
 from lotlens.plans import analytics, daily, loading, maintenance, reports, views
 from lotlens.plans import defaults as D
 from lotlens.sources import logs
-from lotlens.sources.store import job_root, run_root, write_table
+from lotlens.sources.store import input_key, job_root, run_root, write_table
 from lotlens.sources.tables import read_table, read_tables, table_path
 from lotlens.streaming import jobs as streams
 
@@ -356,23 +356,27 @@ def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | N
 
 
 def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the production export; return the appended runs."""
+    """Load the production export; return the appended runs.
+
+    The batch is named after the export files (paths, sizes, times), so running the
+    same export again appends nothing new, while a changed export is a new batch.
+    """
     target = job_root(spark, "load_production_log", out, root)
     run = run_root(spark, "load_production_log", None, root)
-    plan = loading.plan_production_load(
-        _log(spark, root, "production"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
-    )
-    return loading.write_load(plan, target, "production_records", "production_log", run)
+    log = _log(spark, root, "production")
+    batch = f"production_log-{input_key(log)}"
+    plan = loading.plan_production_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
+    return loading.write_load(plan, target, "production_records", batch, run)
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
     target = job_root(spark, "load_shipping_log", out, root)
     run = run_root(spark, "load_shipping_log", None, root)
-    plan = loading.plan_shipping_load(
-        _log(spark, root, "shipping"), read_tables(spark, root), D.AS_OF, f"{target}/_staging"
-    )
-    return loading.write_load(plan, target, "shipping_records", "shipping_log", run)
+    log = _log(spark, root, "shipping")
+    batch = f"shipping_log-{input_key(log)}"
+    plan = loading.plan_shipping_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
+    return loading.write_load(plan, target, "shipping_records", batch, run)
 
 
 # Streaming: each runner streams the files of the folder and returns the result.

@@ -27,6 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lotlens.sources.tables import table_path
 
 
+# Version of the folder layout under the shared folder. Progress and batches written
+# by a different layout are never read back, so a change of layout starts afresh.
+LAYOUT = "layout-3"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set for local sessions if missing."""
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,7 +60,7 @@ def job_root(spark: SparkSession, job: str, out: str | None = None, source: str
     """
     if out:
         return out.rstrip("/")
-    return f"{shared_root(spark)}/lotlens/{job}{_source_key(source)}"
+    return f"{shared_root(spark)}/lotlens/{LAYOUT}/{job}{_source_key(source)}"
 
 
 def run_root(spark: SparkSession, job: str, out: str | None = None, source: str | None = None) -> str:
@@ -112,6 +117,21 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def input_key(df: DataFrame) -> str:
+    """Identity of the files a DataFrame reads: their paths, sizes and modification times.
+
+    A rerun over the same export files gets the same key (and so finds its committed
+    batch); a re-exported file with new content gets a new one.
+    """
+    spark = df.sparkSession
+    parts = []
+    for path in sorted(df.inputFiles()):
+        fs, p = _fs(spark, path)
+        status = fs.getFileStatus(p)
+        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def batch_key(text: str) -> str:
     """A folder-safe batch name."""
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", text)[:120]

@@ -29,7 +29,7 @@ from lotlens.sources.tables import table_path
 
 # Version of the folder layout under the shared folder. Progress and batches written
 # by a different layout are never read back, so a change of layout starts afresh.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -65,17 +65,27 @@ def issues_by_line_stream(runs: DataFrame) -> DataFrame:
 
 
 def run_issues_by_line(spark: SparkSession, source: str, out: str, file_glob: str | None = None) -> DataFrame:
-    """Keep the per-line issue report current as production records land in ``source``."""
+    """Keep the per-line issue report current as production records land in ``source``.
+
+    The report has one row per line, so after each micro-batch the whole current
+    report is written as that batch's version (written once); the latest committed
+    version is the answer.
+    """
     use_rocksdb_state(spark)
     runs = landing_stream(spark, source, schemas.PRODUCTION, file_glob)
-    table = f"{out}/issues_by_line"
+    versions = f"{out}/issues_by_line"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upserts.write_changes(batch, table, batch_id)
+        write_once(batch, f"{versions}/v={batch_id:012d}")
 
     agg = issues_by_line_stream(runs)
-    _run(agg.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
-    counts = upserts.current(spark, table, ["production_line"], ISSUE_STATE)
+    _run(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
+    done = [v for v in subfolders(spark, versions) if committed(spark, f"{versions}/{v}")]
+    counts = (
+        spark.read.schema(ISSUE_STATE).parquet(f"{versions}/{done[-1]}")
+        if done
+        else spark.createDataFrame([], ISSUE_STATE)
+    )
     return counts.select(
         "production_line", "total_runs", "issue_runs",
         percent("issue_runs", "total_runs").alias("issue_rate_pct"),

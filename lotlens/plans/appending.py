@@ -126,7 +126,7 @@ def append_records(t: Tables, name: str, batch: DataFrame, as_of: datetime, out:
     """Append a batch to table ``name`` under ``out``, or reject it whole.
 
     Returns the prepared rows and the violations; the rows are written (as batch
-    ``batch_name``, replaced if rerun) only when there are no violations.
+    ``batch_name``, once: a rerun finds it committed) only when there are no violations.
     """
     prepared = prepare_append(t, name, batch, as_of)
     if prepared.violations.limit(1).count() == 0:

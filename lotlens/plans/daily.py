@@ -10,8 +10,9 @@ Steps, each reading what the previous one wrote:
 5. write the new snapshot of the five tables and publish the meeting reports.
 
 The snapshot is written as a full set of tables under ``<out>/snapshot``, so the next
-day's run reads it as its input folder. Rerunning the day over the same inputs
-rewrites the same snapshot and reports.
+day's run reads it as its input folder. Each run writes into its own fresh folder;
+the loads inside it are appended once per export, so a rerun of the day over the same
+inputs computes the same snapshot and reports again.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 Each job reads one snapshot, computes every table it changes, and only then writes
 them under its output folder, so a refused request (an id collision, a lot that still
-has records) writes nothing. Rerunning a job over the same snapshot rewrites the same
-tables.
+has records) writes nothing. Each run writes a new version into a fresh folder;
+rerunning over the same snapshot computes the same tables again.
 """
 
 from __future__ import annotations

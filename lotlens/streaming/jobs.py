@@ -140,6 +140,7 @@ def run_completeness(
 
     flags = presence_stream(*_record_streams(spark, sources, globs))
     _run(flags.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
+    upserts.compact(spark, table, ["lot_id"], PRESENCE_STATE)
     present = upserts.current(spark, table, ["lot_id"], PRESENCE_STATE)
     j = lots.select("lot_id").join(present, "lot_id", "left").select(
         "lot_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in FLAGS]
@@ -184,6 +185,7 @@ def run_lot_shipping_status(spark: SparkSession, source: str, out: str, file_glo
 
     status = shipping_status_stream(landing_stream(spark, source, schemas.SHIPPING, file_glob))
     _run(status.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
+    upserts.compact(spark, table, ["lot_id"], SHIPPING_STATE)
     return upserts.current(spark, table, ["lot_id"], SHIPPING_STATE)
 
 
@@ -259,6 +261,7 @@ def run_lot_summary(
 
     totals = lot_summary_stream(*_record_streams(spark, sources, globs))
     _run(totals.writeStream.outputMode("update").foreachBatch(publish), f"{out}/_checkpoint")
+    upserts.compact(spark, table, ["lot_id"], SUMMARY_STATE)
     cur = upserts.current(spark, table, ["lot_id"], SUMMARY_STATE)
     j = lots.select("lot_id").join(cur, "lot_id", "left")
 

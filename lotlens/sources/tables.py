@@ -75,7 +75,8 @@ def distinct_records(df: DataFrame, id_col: str, columns=()) -> DataFrame:
     """
     if not columns:
         return df.distinct()
-    return df.select(id_col, *[c for c in columns if c != id_col]).distinct()
+    keep = list(dict.fromkeys(c for c in columns if c != id_col))
+    return df.select(id_col, *keep).distinct()
 
 
 def runs(t: Tables, *columns: str) -> DataFrame:

@@ -24,7 +24,7 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import write_batch, write_once
+from lotlens.sources.store import batch_key, committed, write_batch, write_once
 from lotlens.sources.tables import Tables, table_path
 
 LOCATION = logs.LOCATION
@@ -234,13 +234,28 @@ def _rescored(t: Tables, new_lots: DataFrame, appended: DataFrame, as_of: dateti
     return refresh_completeness(after, added, as_of).select(*COMPLETENESS_COLUMNS)
 
 
+def loaded_batch(spark, out: str, records: str, batch: str) -> DataFrame | None:
+    """The appended rows of a batch that finished loading earlier, or None.
+
+    A batch is finished once its completeness version is committed, the last thing a
+    load writes; a rerun of a finished export returns its rows without re-planning.
+    """
+    version = table_path(f"{out}/completeness/batch={batch_key(batch)}", "data_completeness")
+    appended = f"{table_path(out, records)}/batch={batch_key(batch)}"
+    if committed(spark, version) and committed(spark, appended):
+        kind = "production" if records == "production_records" else "shipping"
+        return spark.read.schema(appended_schema(kind)).parquet(appended)
+    return None
+
+
 def write_load(result: LoadResult, out: str, records: str, batch: str, run: str | None = None) -> DataFrame:
     """Write one load as batch ``batch`` under ``out``; a rerun of the batch adds nothing.
 
     New lots (production exports only) are written first, then the appended records
     and the quarantine, each once per batch name. The rescored completeness table is a
-    new version written to ``run`` (a fresh folder; ``out/batch`` by default), computed
-    from what was written.
+    new version written to ``run`` (by default next to the batch, under
+    ``out/completeness/batch=<batch>``), computed from what was written; it is written
+    last, so its commit marks the whole batch as loaded.
     """
     new_lots = result.new_lots
     if records == "production_records":
@@ -248,6 +263,6 @@ def write_load(result: LoadResult, out: str, records: str, batch: str, run: str
     appended = write_batch(result.appended, out, records, batch)
     write_batch(result.quarantine, out, f"{records}_quarantine", batch)
     written = LoadResult(appended, new_lots, result.quarantine, result.tables, result.as_of)
-    version = run or f"{out}/completeness/batch={batch}"
+    version = run or f"{out}/completeness/batch={batch_key(batch)}"
     write_once(written.completeness(), table_path(version, "data_completeness"))
     return appended

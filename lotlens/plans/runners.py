@@ -362,21 +362,25 @@ def load_production_log(spark: SparkSession, root: str, out: str | None = None)
     same export again appends nothing new, while a changed export is a new batch.
     """
     target = job_root(spark, "load_production_log", out, root)
-    run = run_root(spark, "load_production_log", None, root)
     log = _log(spark, root, "production")
     batch = f"production_log-{input_key(log)}"
+    done = loading.loaded_batch(spark, target, "production_records", batch)
+    if done is not None:
+        return done
     plan = loading.plan_production_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
-    return loading.write_load(plan, target, "production_records", batch, run)
+    return loading.write_load(plan, target, "production_records", batch)
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
     target = job_root(spark, "load_shipping_log", out, root)
-    run = run_root(spark, "load_shipping_log", None, root)
     log = _log(spark, root, "shipping")
     batch = f"shipping_log-{input_key(log)}"
+    done = loading.loaded_batch(spark, target, "shipping_records", batch)
+    if done is not None:
+        return done
     plan = loading.plan_shipping_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
-    return loading.write_load(plan, target, "shipping_records", batch, run)
+    return loading.write_load(plan, target, "shipping_records", batch)
 
 
 # Streaming: each runner streams the files of the folder and returns the result.

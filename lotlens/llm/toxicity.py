@@ -54,7 +54,7 @@ class Lexicon:
         for term, weight in self.weights.items():
             entries.setdefault(term.rstrip("*"), [0.0, 0.0])[term.endswith("*")] = weight
         for phrase in self.exceptions:
-            entries.setdefault(fold(phrase), None)
+            entries[fold(phrase)] = None
         for text, weight in entries.items():
             found.add_word(text, (len(text), weight))
         found.make_automaton()

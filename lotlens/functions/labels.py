@@ -36,14 +36,13 @@ OUT_STATUSES = ["Shipped", "Partial"]
 # Freight carriers.
 CARRIERS = ["UPS Freight", "FedEx Freight", "XPO", "Old Dominion", "Local Truck"]
 
-# Customers.
+# Outside customers. The in-house account is read from the shipments (see customer_labels).
 CUSTOMERS = [
     "Acme Rail",
     "Midwest Conveyors",
     "NorthStar Ag",
     "Prairie Pumps",
     "Rivertown HVAC",
-    "SteelWorks Internal",
 ]
 
 # Destination states.

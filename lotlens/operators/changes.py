@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.completeness import refresh_completeness
 from lotlens.sources import schemas
+from lotlens.sources.store import run_root
 from lotlens.sources.tables import Tables, distinct_records
 
 RUN_COLUMNS = [f.name for f in schemas.PRODUCTION.fields]
@@ -134,7 +135,7 @@ def apply_record_changes(t: Tables, name: str, changes: DataFrame, as_of: dateti
     rewritten = F.col("w.seq").isNotNull() & (F.col("last_delete").isNull() | (F.col("w.seq") > F.col("last_delete")))
     changed = (
         outcome.where(final_live)
-        .join(stored.select(id_col, *values, "created_at", "updated_at"), id_col, "left")
+        .join(distinct_records(table.join(changed_ids, id_col, "left_semi"), id_col).select(id_col, *values, "created_at", "updated_at"), id_col, "left")
         .select(
             id_col,
             *[F.when(rewritten, F.col(f"w.{v}")).otherwise(F.col(v)).alias(v) for v in values],
@@ -195,16 +196,19 @@ class LotTables:
     completeness: DataFrame
 
 
-def delete_lots(t: Tables, lot_ids: DataFrame, max_named: int = 100) -> LotTables:
+def delete_lots(t: Tables, lot_ids: DataFrame, report: str | None = None) -> LotTables:
     """Remove the listed lots and their completeness rows, or refuse the whole request.
 
     Refuses (raising :class:`RefusedChange`) when any listed lot still has records,
-    naming up to ``max_named`` of them; nothing is changed then.
+    naming the folder that lists them all (``report``, by default a fresh one) and the
+    first thousand; nothing is changed then.
     """
     blocked = blocked_lot_deletes(t, lot_ids)
-    named = [r.lot_id for r in blocked.select("lot_id").orderBy("lot_id").limit(max_named).collect()]
+    named = [r.lot_id for r in blocked.select("lot_id").orderBy("lot_id").limit(1000).collect()]
     if named:
-        raise RefusedChange(f"lots still have records and cannot be deleted: {named}")
+        report = report or f"{run_root(lot_ids.sparkSession, 'delete_lots')}/blocked_lots"
+        blocked.write.parquet(report)
+        raise RefusedChange(f"lots still have records and cannot be deleted; all are listed in {report}: {named}")
     ids = lot_ids.select("lot_id").where(F.col("lot_id").isNotNull()).distinct()
     return LotTables(
         lots=t.lots.join(ids, "lot_id", "left_anti"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 64
+BUCKETS = 1024
 
 
 def next_id(df: DataFrame, id_col: str) -> int:
@@ -21,16 +21,13 @@ def next_id(df: DataFrame, id_col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start: int, buckets: int | None = None) -> DataFrame:
+def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start: int, buckets: int = BUCKETS) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... without gaps.
 
     ``order_cols`` must identify each row; rows are numbered in hash-bucket order and,
-    within a bucket, in the order of ``order_cols``. By default there are as many
-    buckets as shuffle partitions (at least 64), so each bucket is one task's share.
+    within a bucket, in the order of ``order_cols``. The number of
+    buckets is fixed, so a rerun gives the same ids whatever the session's settings.
     """
-    if buckets is None:
-        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        buckets = max(MIN_BUCKETS, int(setting) if setting.isdigit() else MIN_BUCKETS)
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)).cast("int"))
     numbered = b.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))

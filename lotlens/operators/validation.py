@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions import labels as L
-from lotlens.sources.tables import Tables
+from lotlens.sources.tables import Tables, customer_labels
 
 OUTPUT = ["table_name", "rule", "row_key", "value"]
 
@@ -69,7 +69,6 @@ DOMAINS = [
     ("inspection_records", "inspection_result", L.RESULTS),
     ("shipping_records", "shipment_status", L.STATUSES),
     ("shipping_records", "carrier", L.CARRIERS),
-    ("shipping_records", "customer", L.CUSTOMERS),
     ("shipping_records", "destination", L.STATES),
 ]
 
@@ -100,10 +99,11 @@ def required_rules() -> list[RowRule]:
     ]
 
 
-def domain_rules() -> list[RowRule]:
+def domain_rules(t: Tables) -> list[RowRule]:
+    """Rules for labelled columns; the known customers follow from the stored shipments."""
     return [
         RowRule(table, f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(labels), F.col(c))
-        for table, c, labels in DOMAINS
+        for table, c, labels in [*DOMAINS, ("shipping_records", "customer", customer_labels(t.shipping))]
     ]
 
 
@@ -170,7 +170,7 @@ def check_required(t: Tables) -> DataFrame:
 
 
 def check_domains(t: Tables) -> DataFrame:
-    return apply_row_rules(t, domain_rules())
+    return apply_row_rules(t, domain_rules(t))
 
 
 def check_widths(t: Tables) -> DataFrame:
@@ -291,7 +291,7 @@ def audit(t: Tables) -> DataFrame:
     """Every rule over the five tables; row rules share one scan per table."""
     rows = apply_row_rules(
         t,
-        required_rules() + domain_rules() + width_rules() + range_rules()
+        required_rules() + domain_rules(t) + width_rules() + range_rules()
         + lot_date_rules() + issue_consistency_rules() + hold_reason_rules(),
     )
     return (

@@ -188,11 +188,8 @@ def approx_distinct_lots_by_customer(t: Tables, rsd: float = 0.01) -> DataFrame:
     relative standard deviation. Shipments are counted exactly as distinct ids.
     """
     return (
-        t.shipping.groupBy("customer", _month("ship_date"))
-        .agg(
-            F.approx_count_distinct("lot_id", rsd).alias("est_lots"),
-            F.count_distinct("shipping_id").alias("shipments"),
-        )
+        shipments(t, "customer", "ship_date", "lot_id").groupBy("customer", _month("ship_date"))
+        .agg(F.approx_count_distinct("lot_id", rsd).alias("est_lots"), F.count(F.lit(1)).alias("shipments"))
     )
 
 
@@ -220,42 +217,37 @@ def downtime_quantiles_by_line(t: Tables, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def downtime_anomaly_detection(t: Tables, threshold: float = 3.5, min_runs: int = 8) -> DataFrame:
+def downtime_anomaly_detection(t: Tables, threshold: float = 3.5, prior_runs: int = 8) -> DataFrame:
     """Runs whose downtime or output is unusual for their line, shift and part number.
 
-    For each (line, shift, part) group with at least ``min_runs`` runs, the median and
-    the median absolute deviation (MAD) of downtime and of units produced are estimated
-    with mergeable quantile summaries. A run is flagged when its robust z-score
-    0.6745 x |x - median| / MAD exceeds ``threshold`` for either measure; a MAD of 0
-    flags any value that differs from the median. Medians resist the outliers they are
-    meant to find, unlike a mean and standard deviation. One row per flagged run.
+    A run is compared with a centre that blends the median of its (line, shift, part)
+    group with that of its line and shift; the latter counts as much as ``prior_runs``
+    runs, so parts made only once or twice are judged too. The spread is the median
+    distance from the centre within the line and shift. A run is flagged when
+    0.6745 x |x - centre| / spread exceeds ``threshold`` for downtime or for units
+    produced; with a spread of 0, any value that differs is. Medians resist the outliers
+    they are meant to find. One row per flagged run.
     """
-    key = ["production_line", "shift", "part_number"]
-    r = runs(t, "lot_id", "production_date", *key, "downtime_min", "quantity_produced")
-    med = r.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("group_runs"),
-        F.percentile_approx("downtime_min", 0.5, 10000).alias("downtime_median"),
-        F.percentile_approx("quantity_produced", 0.5, 10000).alias("output_median"),
-    ).where(F.col("group_runs") >= min_runs)
-    dev = r.join(med, key, "inner")
-    mad = dev.groupBy(*key).agg(
-        F.percentile_approx(F.abs(F.col("downtime_min") - F.col("downtime_median")), 0.5, 10000).alias("downtime_mad"),
-        F.percentile_approx(F.abs(F.col("quantity_produced") - F.col("output_median")), 0.5, 10000).alias("output_mad"),
-    )
-    scored = dev.join(mad, key, "inner")
-
-    def score(x: str, m: str, d: str) -> Column:
-        diff = F.abs(F.col(x) - F.col(m)).cast(DoubleType())
-        return F.when(F.col(d) > 0, F.lit(0.6745) * diff / F.col(d)).when(diff > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
-
-    scored = scored.withColumn("downtime_score", score("downtime_min", "downtime_median", "downtime_mad")).withColumn(
-        "output_score", score("quantity_produced", "output_median", "output_mad")
-    )
+    shift, key = ["production_line", "shift"], ["production_line", "shift", "part_number"]
+    measures = {"downtime": "downtime_min", "output": "quantity_produced"}
+    middle = lambda c: F.percentile_approx(c, 0.5, 10000)
+    r = runs(t, "lot_id", "production_date", *key, *measures.values())
+    by_part = r.groupBy(*key).agg(F.count(F.lit(1)).alias("group_runs"), *[middle(c).alias(f"_part_{m}") for m, c in measures.items()])
+    by_shift = r.groupBy(*shift).agg(*[middle(c).alias(f"_shift_{m}") for m, c in measures.items()])
+    near = by_part.join(by_shift, shift).select(*key, "group_runs", *[
+        ((F.col("group_runs") * F.coalesce(f"_part_{m}", f"_shift_{m}") + prior_runs * F.col(f"_shift_{m}")) / (F.col("group_runs") + prior_runs)).alias(f"{m}_centre")
+        for m in measures])
+    dev = r.join(near, key)
+    spread = dev.groupBy(*shift).agg(*[middle(F.abs(F.col(c) - F.col(f"{m}_centre"))).alias(f"{m}_spread") for m, c in measures.items()])
+    scored = dev.join(spread, shift)
+    for m, c in measures.items():
+        diff, wide = F.abs(F.col(c) - F.col(f"{m}_centre")), F.col(f"{m}_spread")
+        scored = scored.withColumn(f"{m}_score", F.when(wide > 0, 0.6745 * diff / wide).when(diff > 0, float("inf")).otherwise(0.0))
     flagged = scored.where((F.col("downtime_score") > threshold) | (F.col("output_score") > threshold))
     return flagged.select(
         "production_id", "lot_id", "production_date", *key, "group_runs",
-        "downtime_min", "downtime_median", "downtime_mad", F.round("downtime_score", 2).alias("downtime_score"),
-        "quantity_produced", "output_median", "output_mad", F.round("output_score", 2).alias("output_score"),
+        "downtime_min", "downtime_centre", "downtime_spread", F.round("downtime_score", 2).alias("downtime_score"),
+        "quantity_produced", "output_centre", "output_spread", F.round("output_score", 2).alias("output_score"),
         (F.col("downtime_score") > threshold).alias("unusual_downtime"),
         (F.col("output_score") > threshold).alias("unusual_output"),
     )
@@ -270,51 +262,33 @@ def weekly_output_by_line(t: Tables) -> DataFrame:
     )
 
 
-def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, history_weeks: int = 26) -> DataFrame:
+def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, half_life: float = 13.0) -> DataFrame:
     """Forecast weekly units produced per line for the next ``horizon_weeks`` weeks.
 
-    A least-squares trend line is fitted per line to its weekly totals over the last
-    ``history_weeks`` complete weeks (weeks without runs count as 0); the forecast is
-    the average of that line extended forward and the trailing mean, a combination
-    that holds up better than either alone when output is mostly flat with drifts.
-    A line's latest week is treated as incomplete and left out of the fit.
-    Fitting uses the built-in ``regr_slope`` and ``regr_intercept`` aggregates, so
-    each line's history is reduced in one pass; the week grid is generated per line
-    with ``sequence``, not by joining lines to weeks.
+    A trend line is fitted to all of a line's weeks since its first run (weeks without
+    runs count as 0), a week weighing half as much for each ``half_life`` weeks of age.
+    The forecast is the average of that trend and the weighted mean, which holds up
+    better than either alone when output is mostly flat with drifts. The latest week of
+    the whole table is taken as incomplete: it is the first one forecast, for every line.
     """
-    weekly = weekly_output_by_line(t)
-    spans = weekly.groupBy("production_line").agg(F.max("week_start").alias("open_week")).withColumn(
-        "first_week", F.date_sub("open_week", 7 * history_weeks)
-    )
-    grid = spans.select(
-        "production_line", "first_week", "open_week",
-        F.explode(F.sequence("first_week", F.date_sub("open_week", 7), F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
-    )
+    weekly = weekly_output_by_line(t).where("week_start IS NOT NULL")
+    now = weekly.agg(F.max("week_start")).first()[0]
+    open_week = F.lit(now).cast("date")
+    grid = weekly.groupBy("production_line").agg(F.min("week_start").alias("first_week")).where(F.col("first_week") < open_week)
+    grid = grid.select("production_line", F.explode(F.sequence("first_week", F.date_sub(open_week, 7), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    x = (F.datediff("week_start", open_week) / 7).alias("x")
     series = grid.join(weekly, ["production_line", "week_start"], "left").select(
-        "production_line", "open_week",
-        ((F.datediff("week_start", "first_week") / 7).cast("int")).alias("k"),
-        F.coalesce("units_produced", F.lit(0)).cast(DoubleType()).alias("units_produced"),
-    )
-    fit = series.groupBy("production_line", "open_week").agg(
-        F.regr_slope("units_produced", "k").alias("slope"),
-        F.regr_intercept("units_produced", "k").alias("intercept"),
-        F.avg("units_produced").alias("trailing_mean"),
-        F.count(F.lit(1)).alias("weeks_fitted"),
-    )
+        "production_line", x, F.coalesce("units_produced", F.lit(0)).cast(DoubleType()).alias("y"), F.pow(F.lit(0.5), -x / half_life).alias("w"))
+    sums = {"w": F.col("w"), "wx": F.expr("w * x"), "wy": F.expr("w * y"), "wxx": F.expr("w * x * x"), "wxy": F.expr("w * x * y")}
+    fit = series.groupBy("production_line").agg(F.count(F.lit(1)).alias("weeks_fitted"), *[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
+    fit = fit.select(
+        "production_line", "weeks_fitted", (F.col("_wy") / F.col("_w")).alias("weighted_mean"), (F.col("_wx") / F.col("_w")).alias("_middle"),
+        F.when(F.col("weeks_fitted") > 2, F.expr("(_w * _wxy - _wx * _wy) / (_w * _wxx - _wx * _wx)")).otherwise(0.0).alias("slope"))
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon_weeks - 1))))
-    k = F.lit(history_weeks) + F.col("step")
+    trend = F.col("weighted_mean") + F.col("slope") * (F.col("step") - F.col("_middle"))
     return ahead.select(
-        "production_line",
-        F.date_add("open_week", F.col("step") * 7).alias("week_start"),
-        (F.col("step") + 1).alias("weeks_ahead"),
-        F.greatest(
-            (F.coalesce(F.col("intercept") + F.col("slope") * k, F.col("trailing_mean")) + F.col("trailing_mean")) / 2,
-            F.lit(0.0),
-        ).alias("forecast_units"),
-        "trailing_mean",
-        "slope",
-        "weeks_fitted",
-    )
+        "production_line", F.date_add(open_week, F.col("step") * 7).alias("week_start"), (F.col("step") + 1).alias("weeks_ahead"),
+        F.greatest((trend + F.col("weighted_mean")) / 2, F.lit(0.0)).alias("forecast_units"), "weighted_mean", "slope", "weeks_fitted")
 
 
 def lot_cycle_times(t: Tables) -> DataFrame:

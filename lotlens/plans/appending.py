@@ -94,7 +94,7 @@ def batch_violations(t: Tables, name: str, rows: DataFrame) -> DataFrame:
     empty = {f: getattr(t, f).limit(0) for f in FIELDS.values()}
     alone = Tables(**{**empty, field: rows})
     row_rules = (
-        validation.required_rules() + validation.domain_rules() + validation.width_rules()
+        validation.required_rules() + validation.domain_rules(t) + validation.width_rules()
         + validation.range_rules() + validation.lot_date_rules() + validation.issue_consistency_rules()
         + validation.hold_reason_rules()
     )

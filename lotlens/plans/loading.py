@@ -24,8 +24,8 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import batch_key, committed, write_batch, write_once
-from lotlens.sources.tables import Tables, table_path
+from lotlens.sources.store import batch_key, committed, subfolders, write_batch, write_once
+from lotlens.sources.tables import Tables, customer_labels, table_path
 
 LOCATION = logs.LOCATION
 RUN_FIELDS = [
@@ -174,7 +174,7 @@ def plan_shipping_load(
     ``conformed`` may be given instead of ``log`` when the rows are already conformed.
     """
     if conformed is None:
-        conformed = _staged(logs.conform_shipping_log(log), staging, "conformed")
+        conformed = _staged(logs.conform_shipping_log(log, customer_labels(t.shipping)), staging, "conformed")
     unreadable = _reject(
         conformed.where(~F.col("readable")),
         F.concat(F.lit("unreadable: "), F.array_join("problems", ", ")),
@@ -234,6 +234,24 @@ def _rescored(t: Tables, new_lots: DataFrame, appended: DataFrame, as_of: dateti
     return refresh_completeness(after, added, as_of).select(*COMPLETENESS_COLUMNS)
 
 
+def with_loaded(t: Tables, out: str, root: str, batch: str) -> Tables:
+    """``t`` with the batches that earlier loads committed under ``out``.
+
+    Batch ``batch`` itself is left out, so a stopped load is planned as it was at first.
+    Batches in the tables' own folder ``root`` are read with the tables.
+    """
+    if out.rstrip("/") == root.rstrip("/"):
+        return t
+    spark = t.lots.sparkSession
+
+    def more(df: DataFrame, name: str) -> DataFrame:
+        path = table_path(out, name)
+        found = [f"{path}/{b}" for b in subfolders(spark, path) if b.startswith("batch=") and b != f"batch={batch_key(batch)}"]
+        return df.unionByName(spark.read.schema(schemas.SCHEMAS[name]).parquet(*found)) if found else df
+
+    return t.with_(lots=more(t.lots, "lots"), production=more(t.production, "production_records"), shipping=more(t.shipping, "shipping_records"))
+
+
 def loaded_batch(spark, out: str, records: str, batch: str) -> DataFrame | None:
     """The appended rows of a batch that finished loading earlier, or None.
 

@@ -172,16 +172,12 @@ def incomplete_lots(t: Tables) -> DataFrame:
     The note follows the stored flags, not the stored score.
     """
     c = t.completeness
-    hp, hi, hs = (F.col(f) for f in ("has_production_data", "has_inspection_data", "has_shipping_data"))
+    functions = ("production", "inspection", "shipping")
+    missing = F.array_compact(F.array(*[F.when(~F.col(f"has_{f}_data"), F.lit(f)) for f in functions]))
+    listed = F.concat(F.lit("Missing "), F.array_join(missing, " and "))
     note = (
-        F.when(~hp & ~hi & ~hs, "No data in any function")
-        .when(~hp & ~hi & hs, "Missing production and inspection")
-        .when(~hp & hi & ~hs, "Missing production and shipping")
-        .when(hp & ~hi & ~hs, "Missing inspection and shipping")
-        .when(~hp & hi & hs, "Missing production data")
-        .when(hp & ~hi & hs, "Missing inspection data")
-        .when(hp & hi & ~hs, "Missing shipping data")
-        .otherwise("Complete")
+        F.when(F.size(missing) == 0, "Complete").when(F.size(missing) == len(functions), "No data in any function")
+        .when(F.size(missing) == 1, F.concat(listed, F.lit(" data"))).otherwise(listed)
     )
     return (
         t.lots.select("lot_id", "lot_code", "start_date", "end_date")

@@ -17,7 +17,7 @@ from lotlens.plans import analytics, daily, loading, maintenance, reports, views
 from lotlens.plans import defaults as D
 from lotlens.sources import logs
 from lotlens.sources.store import input_key, job_root, run_root, write_table
-from lotlens.sources.tables import read_table, read_tables, table_path
+from lotlens.sources.tables import customer_labels, read_table, read_tables, table_path
 from lotlens.streaming import jobs as streams
 
 
@@ -306,7 +306,7 @@ def conform_production_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_shipping_log(spark: SparkSession, root: str) -> DataFrame:
-    return logs.conform_shipping_log(_log(spark, root, "shipping"))
+    return logs.conform_shipping_log(_log(spark, root, "shipping"), customer_labels(read_table(spark, root, "shipping_records")))
 
 
 def resolve_lot_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def load_production_log(spark: SparkSession, root: str, out: str | None = None)
     done = loading.loaded_batch(spark, target, "production_records", batch)
     if done is not None:
         return done
-    plan = loading.plan_production_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
+    plan = loading.plan_production_load(log, loading.with_loaded(read_tables(spark, root), target, root, batch), D.AS_OF, f"{target}/_staging/{batch}")
     return loading.write_load(plan, target, "production_records", batch)
 
 
@@ -379,7 +379,7 @@ def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) ->
     done = loading.loaded_batch(spark, target, "shipping_records", batch)
     if done is not None:
         return done
-    plan = loading.plan_shipping_load(log, read_tables(spark, root), D.AS_OF, f"{target}/_staging/{batch}")
+    plan = loading.plan_shipping_load(log, loading.with_loaded(read_tables(spark, root), target, root, batch), D.AS_OF, f"{target}/_staging/{batch}")
     return loading.write_load(plan, target, "shipping_records", batch)
 
 

@@ -8,6 +8,8 @@ not be read (``problems``), instead of silently turning them into NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lotlens.functions import labels as L
 from lotlens.functions import parsing as P
 from lotlens.sources import schemas
+from lotlens.sources.tables import customer_labels
 
 PRODUCTION_LOG_COLUMNS = [f.name for f in schemas.PRODUCTION_LOG.fields]
 SHIPPING_LOG_COLUMNS = [f.name for f in schemas.SHIPPING_LOG.fields]
@@ -206,8 +209,12 @@ def conform_production_log(log: DataFrame) -> DataFrame:
     return out.withColumn("readable", F.size("problems") == 0)
 
 
-def conform_shipping_log(log: DataFrame) -> DataFrame:
-    """Typed shipping columns per export row, with the unreadable source columns."""
+def conform_shipping_log(log: DataFrame, customers: list[str] | None = None) -> DataFrame:
+    """Typed shipping columns per export row, with the unreadable source columns.
+
+    ``customers`` are the known customers; by default those of the export itself.
+    """
+    customers = customers or customer_labels(log)
     log = _staged(log, [c for c in SHIPPING_LOG_COLUMNS if c not in (*LOCATION, "shipping_notes")])
     sales_order, so_fails = P.optional_text(F.col("sales_order"), 20)
     bol, bol_fails = P.optional_text(F.col("bol_number"), 20)
@@ -220,7 +227,7 @@ def conform_shipping_log(log: DataFrame) -> DataFrame:
         P.date_text(F.col("ship_date")).alias("ship_date"),
         sales_order.alias("sales_order"),
         so_fails.alias("_so_fails"),
-        P.label_text(F.col("customer"), L.CUSTOMERS, squeeze_space=True).alias("customer"),
+        P.label_text(F.col("customer"), customers, squeeze_space=True).alias("customer"),
         P.label_text(F.col("destination"), L.STATES, squeeze_space=True).alias("destination"),
         P.label_text(F.col("carrier"), L.CARRIERS, squeeze_space=True).alias("carrier"),
         (~P.blank_text(F.col("carrier"))).alias("_carrier_given"),
@@ -302,6 +309,10 @@ def repeated_log_rows(production_log: DataFrame, shipping_log: DataFrame) -> Dat
 
     def groups(log: DataFrame, kind: str) -> DataFrame:
         content = [c for c in log.columns if c not in LOCATION]
+        # Only rows that do repeat are gathered.
+        repeated = log.groupBy(*content).agg(F.count("*").alias("_n")).where("_n > 1").select(*[F.col(c).alias(f"_{c}") for c in content])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in content]
+        log = log.join(repeated, reduce(and_, same), "left_semi")
         loc = F.struct("source_file", "source_row")
         return (
             log.groupBy(*content)
@@ -310,7 +321,6 @@ def repeated_log_rows(production_log: DataFrame, shipping_log: DataFrame) -> Dat
                 F.min(loc).alias("first"),
                 F.sort_array(F.collect_list(loc)).alias("locs"),
             )
-            .where(F.col("copies") > 1)
             .select(
                 F.lit(kind).alias("log"),
                 F.col("first.source_file").alias("first_file"),

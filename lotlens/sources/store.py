@@ -29,7 +29,7 @@ from lotlens.sources.tables import table_path
 
 # Version of the folder layout under the shared folder. Progress and batches written
 # by a different layout are never read back, so a change of layout starts afresh.
-LAYOUT = "layout-4"
+LAYOUT = "layout-5"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -83,6 +83,11 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return "*" not in path and bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, sorted (none if it is missing)."""
     fs, p = _fs(spark, path)
@@ -111,9 +116,18 @@ def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless a committed write is already there; return the data."""
+    """Write ``df`` to ``path`` unless a committed write is already there; return the data.
+
+    Each attempt writes a hidden folder of its own, which gets its name when complete. A
+    stopped attempt leaves nothing that readers see.
+    """
     if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        parent = path.rstrip("/").rpartition("/")[0]
+        attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        fs, source = _fs(df.sparkSession, attempt)
+        if not fs.rename(source, _fs(df.sparkSession, path)[1]):
+            raise OSError(f"cannot move {attempt} to {path}")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -133,8 +147,9 @@ def input_key(df: DataFrame) -> str:
 
 
 def batch_key(text: str) -> str:
-    """A folder-safe batch name."""
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text)[:120]
+    """A folder-safe batch name; one that is long or has odd characters also gets its hash."""
+    safe = re.sub(r"[^A-Za-z0-9_.-]+", "_", text)
+    return text if safe == text and len(text) <= 100 else f"{safe[:60]}-{hashlib.sha1(text.encode()).hexdigest()}"
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch: str) -> DataFrame:

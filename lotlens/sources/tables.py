@@ -10,7 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotlens.functions.labels import CUSTOMERS
 from lotlens.sources import schemas
 
 TABLE_NAMES = (
@@ -27,8 +29,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; Parquet filters and pruning apply."""
-    return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(root, name))
+    """Scan one table with its declared schema; Parquet filters and pruning apply.
+
+    A table folder may hold part files and, in subfolders, the batches appended to it.
+    """
+    reader = spark.read.schema(schemas.SCHEMAS[name]).option("recursiveFileLookup", True)
+    return reader.parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,17 @@ def distinct_records(df: DataFrame, id_col: str, columns=()) -> DataFrame:
     return df.select(id_col, *keep).distinct()
 
 
+def customer_labels(shipping: DataFrame) -> list[str]:
+    """Known customers: the outside ones, and the in-house account.
+
+    The in-house account is the stored customer ending in " Internal" with the most
+    rows, the first in alphabetical order among equals; there may be none.
+    """
+    named = shipping.where(F.col("customer").endswith(" Internal")).groupBy("customer").agg(F.count("*").alias("n"))
+    first = named.orderBy(F.desc("n"), "customer").first()
+    return [*CUSTOMERS, *([first["customer"]] if first else [])]
+
+
 def runs(t: Tables, *columns: str) -> DataFrame:
     return distinct_records(t.production, "production_id", columns)
 

@@ -27,7 +27,7 @@ from lotlens.functions.labels import BLOCKED_STATUSES, CAUSE_COLUMNS
 from lotlens.functions.measures import completeness_score, percent
 from lotlens.operators.completeness import FLAGS
 from lotlens.sources import logs, schemas
-from lotlens.sources.tables import Tables
+from lotlens.sources.tables import customer_labels, Tables
 from lotlens.sources.store import committed, subfolders, write_once
 from lotlens.streaming import upserts
 from lotlens.streaming.sources import landing_stream, use_rocksdb_state
@@ -314,7 +314,8 @@ def run_log_ingest(
     staged = f"{out}/_conformed_{kind}_log"
     published = f"{out}/published"
 
-    conform = logs.conform_production_log if kind == "production" else logs.conform_shipping_log
+    known = customer_labels(t.shipping)
+    conform = logs.conform_production_log if kind == "production" else lambda batch: logs.conform_shipping_log(batch, known)
     plan_load = loading.plan_production_load if kind == "production" else loading.plan_shipping_load
 
     def publish(batch: DataFrame, batch_id: int) -> None:

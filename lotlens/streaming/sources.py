@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotlens.sources.store import is_folder
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,9 +31,15 @@ def landing_stream(
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New files in ``folder`` (optionally only names matching ``file_glob``)."""
+    """New files in ``folder``, or in the table of that name in it if ``file_glob`` names one.
+
+    A table kept as a folder is read with all files that land in it, whatever their names.
+    """
     reader = spark.readStream.schema(schema).format(file_format)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{folder}/{file_glob}"):
+        folder = f"{folder}/{file_glob}"
+        reader = reader.option("recursiveFileLookup", True)
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -48,34 +48,40 @@ def test_downtime_quantiles_rank_error(spark):
 def test_anomalies_match_exact_robust_scores(spark):
     t = read_tables(spark, data_dir("sf0.001"))
     runs = [r.asDict() for r in t.production.dropDuplicates(["production_id"]).collect()]
-    groups = defaultdict(list)
-    for r in runs:
-        groups[(r["production_line"], r["shift"], r["part_number"])].append(r)
 
     def lower_median(xs):
         xs = sorted(x for x in xs if x is not None)
         return xs[math.ceil(0.5 * len(xs)) - 1] if xs else None
 
-    def score(x, m, d):
-        if x is None or m is None or d is None:
-            return None
-        diff = abs(x - m)
-        return 0.6745 * diff / d if d > 0 else (math.inf if diff > 0 else 0.0)
-
-    expected = set()
-    for members in groups.values():
-        if len(members) < 8:
-            continue
-        dm = lower_median([m["downtime_min"] for m in members])
-        om = lower_median([m["quantity_produced"] for m in members])
-        dmad = lower_median([abs(m["downtime_min"] - dm) for m in members if m["downtime_min"] is not None])
-        omad = lower_median([abs(m["quantity_produced"] - om) for m in members])
-        for m in members:
-            s1, s2 = score(m["downtime_min"], dm, dmad), score(m["quantity_produced"], om, omad)
-            if (s1 is not None and s1 > 3.5) or (s2 is not None and s2 > 3.5):
-                expected.add(m["production_id"])
-    got = {r.production_id for r in analytics.downtime_anomaly_detection(t).collect()}
-    assert got == expected
+    flagged = set()
+    for measure in ("downtime_min", "quantity_produced"):
+        parts, shifts, away = defaultdict(list), defaultdict(list), defaultdict(list)
+        for r in runs:
+            r["shift_key"], r["part_key"] = (r["production_line"], r["shift"]), (r["production_line"], r["shift"], r["part_number"])
+            parts[r["part_key"]].append(r[measure])
+            shifts[r["shift_key"]].append(r[measure])
+        for r in runs:
+            n, wide = len(parts[r["part_key"]]), lower_median(shifts[r["shift_key"]])
+            own = lower_median(parts[r["part_key"]])
+            r["away"] = None
+            if r[measure] is not None:
+                r["away"] = abs(r[measure] - (n * (wide if own is None else own) + 8 * wide) / (n + 8))
+                away[r["shift_key"]].append(r["away"])
+        for r in runs:
+            if r["away"]:
+                spread = lower_median(away[r["shift_key"]])
+                if spread == 0 or 0.6745 * r["away"] / spread > 3.5:
+                    flagged.add(r["production_id"])
+    assert {r.production_id for r in analytics.downtime_anomaly_detection(t).collect()} == flagged
+
+
+def test_an_outlier_of_a_part_made_once_is_flagged(spark):
+    t = read_tables(spark, data_dir("sf0.001"))
+    # Made up for the test: one run of a new part with ten hours of downtime.
+    planted = t.production.where("production_line = 'Line 1' AND shift = 'Day'").limit(1).withColumns(
+        {"production_id": F.lit(-1).cast("long"), "part_number": F.lit("ONCE"), "downtime_min": F.lit(600).cast("smallint")})
+    found = analytics.downtime_anomaly_detection(t.with_(production=t.production.unionByName(planted)))
+    assert found.where("production_id = -1 AND unusual_downtime").count() == 1
 
 
 def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark):

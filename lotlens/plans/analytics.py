@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -291,6 +291,36 @@ def output_forecast_by_line(t: Tables, horizon_weeks: int = 4, half_life: float
         F.greatest((trend + F.col("weighted_mean")) / 2, F.lit(0.0)).alias("forecast_units"), "weighted_mean", "slope", "weeks_fitted")
 
 
+def shipment_inspection_status(t: Tables) -> DataFrame:
+    """Every shipment with the last inspection of its lot on or before the ship date.
+
+    Shows goods that left uninspected, with an open issue, or before an issue was found
+    (``flagged_later``). Among inspections of one date the highest id counts; undated
+    ones never do. Inspections and ship dates are first reduced to one row per lot and
+    date, so a lot with very many shipments is a short list of dates to search.
+    """
+    columns = ["inspection_id", "inspection_date", "inspection_result", "issue_flag"]
+    checked = inspections(t, "lot_id", *columns).where("lot_id IS NOT NULL AND inspection_date IS NOT NULL")
+    by_date = checked.groupBy("lot_id", F.col("inspection_date").alias("ship_date")).agg(
+        F.max_by(F.struct(*columns), "inspection_id").alias("last"),
+        F.max(F.when(F.col("issue_flag"), F.col("inspection_date"))).alias("flagged"),
+    )
+    sent = shipments(t, "lot_id", "ship_date", "shipment_status", "customer", "qty_shipped")
+    dates = sent.select("lot_id", "ship_date").where("lot_id IS NOT NULL AND ship_date IS NOT NULL").distinct()
+    per_lot = Window.partitionBy("lot_id")
+    so_far = per_lot.orderBy("ship_date").rowsBetween(Window.unboundedPreceding, 0)
+    found = dates.join(by_date, ["lot_id", "ship_date"], "full").select(
+        "lot_id", "ship_date",
+        F.last("last", ignorenulls=True).over(so_far).alias("last"),
+        (F.max("flagged").over(per_lot) > F.col("ship_date")).alias("later"),
+    )
+    return sent.join(found, ["lot_id", "ship_date"], "left").select(
+        "shipping_id", "lot_id", "ship_date", "shipment_status", "customer", "qty_shipped",
+        *[F.col(f"last.{c}").alias(c) for c in columns],
+        F.coalesce("later", F.lit(False)).alias("flagged_later"),
+    )
+
+
 def lot_cycle_times(t: Tables) -> DataFrame:
     """Days from each lot's opening to its first run, first inspection and first shipment.
 

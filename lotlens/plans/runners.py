@@ -282,6 +282,10 @@ def output_forecast_by_line(spark: SparkSession, root: str) -> DataFrame:
     return analytics.output_forecast_by_line(read_tables(spark, root))
 
 
+def shipment_inspection_status(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shipment_inspection_status(read_tables(spark, root))
+
+
 def lot_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lot_cycle_times(read_tables(spark, root))
 

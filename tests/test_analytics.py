@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from builders import tables
 from compare import data_dir
 from lotlens.plans import analytics
 from lotlens.sources.tables import read_tables
@@ -125,3 +126,29 @@ def test_planted_downtime_outliers_are_flagged(spark):
     flagged = analytics.downtime_anomaly_detection(t.with_(production=t.production.unionByName(extra)))
     ids = {r.production_id for r in flagged.where("unusual_downtime").collect()}
     assert {p["production_id"] for p in planted} <= ids
+
+
+def test_shipments_show_the_last_inspection_before_they_left(spark):
+    day = lambda n: dt.date(2025, 3, n)
+    t = tables(
+        spark,
+        inspection=[
+            {"inspection_id": 1, "lot_id": 1, "inspection_date": day(5)},
+            {"inspection_id": 2, "lot_id": 1, "inspection_date": day(5), "inspection_result": "Fail"},
+            {"inspection_id": 3, "lot_id": 1, "inspection_date": day(9), "issue_flag": True},
+            {"inspection_id": 3, "lot_id": 1, "inspection_date": day(9), "issue_flag": True},
+            {"inspection_id": 4, "lot_id": 1, "inspection_date": None, "issue_flag": True},
+        ],
+        shipping=[
+            {"shipping_id": 1, "lot_id": 1, "ship_date": day(4)},
+            {"shipping_id": 2, "lot_id": 1, "ship_date": day(5)},
+            {"shipping_id": 2, "lot_id": 1, "ship_date": day(5)},
+            {"shipping_id": 3, "lot_id": 1, "ship_date": day(9)},
+            {"shipping_id": 4, "lot_id": 2, "ship_date": day(9)},
+            {"shipping_id": 5, "lot_id": None, "ship_date": day(9)},
+            {"shipping_id": 6, "lot_id": 1, "ship_date": None},
+        ],
+    )
+    rows = analytics.shipment_inspection_status(t).collect()
+    assert sorted((r.shipping_id, r.inspection_id, r.flagged_later) for r in rows) == [
+        (1, None, True), (2, 2, True), (3, 3, False), (4, None, False), (5, None, False), (6, None, False)]

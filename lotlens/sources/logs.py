@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,19 +67,37 @@ def column_name(header: str, names: dict[str, str] | None = None) -> str:
     return re.sub(r"[^a-z0-9]+", "_", header.strip().lower()).strip("_")
 
 
+def _header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, grouped by their header line."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    headers = lines.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files").collect()
+    return [[unquote(f) for f in r.files] for r in found]
+
+
 def read_csv_export(spark: SparkSession, path: str, kind: str, names: dict[str, str] | None = None) -> DataFrame:
     """Read CSV exports as text, map their headers to columns, and locate every row.
 
-    The header line is read first to build an explicit all-text schema in the file's
-    column order, so no value is ever inferred. ``source_file`` is the file name and
-    ``source_row`` the row's line in the spreadsheet (the header is line 1), numbered
-    within each file: multi-line CSV files are read whole by one task each, so the
-    numbering never crosses tasks. Columns the export lacks are NULL.
+    Files may differ in their columns and column order: those with the same header line
+    are read together, with an explicit all-text schema in their column order, so no
+    value is ever inferred. ``source_file`` is the file name and ``source_row`` the
+    row's line in the spreadsheet (the header is line 1), numbered within each file:
+    multi-line CSV files are read whole by one task each, so the numbering never
+    crosses tasks. Columns the export lacks are NULL; files without any line give no rows.
     """
     schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
-    headers = spark.read.options(header=True, multiLine=True, escape='"').csv(path).columns
+    exports = spark.createDataFrame([], schema)
+    for files in _header_layouts(spark, path):
+        exports = exports.unionByName(_read_layout(spark, files, schema, names))
+    return exports
+
+
+def _read_layout(spark: SparkSession, files: list[str], schema: StructType, names: dict[str, str] | None) -> DataFrame:
+    """Rows of CSV files that share one header line."""
+    headers = spark.read.options(header=True, multiLine=True, escape='"').csv(files[0]).columns
     text = StructType([StructField(h, StringType()) for h in headers])
-    raw = spark.read.schema(text).options(header=True, multiLine=True, escape='"').csv(path)
+    raw = spark.read.schema(text).options(header=True, multiLine=True, escape='"').csv(files)
     renamed = raw.select(*[F.col(f"`{h}`").alias(column_name(h, names)) for h in headers])
     located = renamed.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)).withColumn(
         "_order", F.monotonically_increasing_id()

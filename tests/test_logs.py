@@ -72,3 +72,13 @@ def test_csv_exports_read_like_the_staged_table(spark, tmp_path):
     a = logs.conform_shipping_log(logs.read_log(spark, src, "shipping")).select(*keep)
     b = logs.conform_shipping_log(from_csv).select(*keep)
     assert Counter(rows_of_spark(a)) == Counter(rows_of_spark(b))
+
+
+def test_csv_exports_may_differ_in_column_order(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("Lot ID,Production Date,Line\nLOT-20250106-001,2025-01-06,Line 1\n")
+    (tmp_path / "second export.csv").write_text("Production Date,Lot ID,Notes\n2025-01-07,LOT-20250107-001,slow start\n")
+    (tmp_path / "empty.csv").write_text("")
+    read = logs.read_csv_export(spark, str(tmp_path), "production")
+    columns = ["source_row", "lot_id", "date", "production_line", "supervisor_notes"]
+    assert sorted(map(tuple, read.select(columns).collect())) == [
+        (2, "LOT-20250106-001", "2025-01-06", "Line 1", None), (2, "LOT-20250107-001", "2025-01-07", None, "slow start")]

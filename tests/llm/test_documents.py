@@ -61,6 +61,16 @@ def test_repeated_and_nearly_repeated_lines_go(spark, odd, none):
     assert line_dedup.dedupe_lines(odd).count() == len(ODD) and line_dedup.dedupe_lines(none).count() == 0
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    words = [f"v{i}" for i in range(60)]
+    edited = ["new", *words[:20], "x", *words[21:40], *words[41:55], "y", *words[56:]]
+    other = [w if i % 10 else f"z{i}" for i, w in enumerate(words)]
+    short = words[:24]
+    texts = [words, edited, other, short, short[:5] + short[6:15] + short[16:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in line_dedup.dedupe_lines(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1}
+
+
 def test_personal_data_places(spark, odd, none):
     # Made up for the test; none of these exist.
     text = "é mail a.b@c.example, ip 10.0.0.256 or 10.0.0.25, card 4111-1111 1111 1111, tel +49 (30) 1234567."

@@ -4,8 +4,9 @@ The lexicon is learned from labelled documents: whole words, and beginnings of w
 shared by many inflected forms, that are far more frequent in toxic than in clean texts.
 Texts are folded first (case, look-alike letters of other alphabets, digits written for
 letters), so disguised spellings match too. One Aho-Corasick pass finds all entries;
-those inside an exception phrase don't count. The summed weights are normalised by the
-text's length and turned into a probability by a logistic curve fitted on the sample.
+those inside an exception phrase don't count. The summed weights are taken per character,
+as any long text has some entries by chance, and turned into a probability by a logistic
+curve fitted on the sample.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "sore loser r
 
 WORD = regex.compile(r"\w+")
 PREFIXES = (4, 5, 6)
+# Added to each text's length, so that one entry in a few words doesn't outweigh all else.
+SHORT = 400
 
 
 def fold(text: str) -> str:
@@ -62,7 +65,7 @@ class Lexicon:
 
 
 def abuse(text: str | None, automaton: ahocorasick.Automaton) -> float:
-    """Summed weights of the lexicon's entries in ``text``, normalised by its length.
+    """Summed weights of the lexicon's entries in ``text`` for each 100 characters.
 
     Each word counts once, with its heaviest entry. 0 for NULL, for an empty text and
     for one without entries.
@@ -80,7 +83,7 @@ def abuse(text: str | None, automaton: ahocorasick.Automaton) -> float:
         else:
             words[start] = max(words.get(start, 0.0), weight[1], weight[0] if whole else 0.0)
     total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in spared))
-    return total / math.log(16 + len(folded))
+    return 100 * total / (SHORT + len(folded))
 
 
 def _terms(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

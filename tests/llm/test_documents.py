@@ -89,6 +89,16 @@ def test_toxic_words_are_learned_and_unmasked(spark):
     assert toxicity.abuse("grumblefoot", toxicity.Lexicon(lexicon.weights, ("grumblefoot",)).automaton()) == 0
 
 
+def test_long_clean_texts_pass(spark):
+    rows = [(i, f"some plain words number{i} " + ("grumblefoot" if i % 4 == 0 or i == 1 else ""), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(table, table)
+    clean = " ".join(text for _, text, toxic in rows if not toxic) * 100
+    assert len(clean) > 300_000
+    texts = spark.createDataFrame([(0, clean), (1, rows[0][1]), (2, " ".join(text for _, text, toxic in rows if toxic) * 100)], "id long, text string")
+    assert [r[1] >= 0.3 for r in texts.select("id", toxicity.toxicity(F.col("text"), lexicon)).orderBy("id").collect()] == [False, True, True]
+
+
 def test_likeness_follows_generalised_jaccard(spark, odd):
     a, b = " ".join(f"a{i}" for i in range(900)), " ".join(f"a{i}" for i in range(300, 1200))
     df = spark.createDataFrame([(a, b), (a, a), (None, ""), ("x", "y")], "a string, b string")

@@ -61,6 +61,11 @@ def test_repeated_and_nearly_repeated_lines_go(spark, odd, none):
     assert line_dedup.dedupe_lines(odd).count() == len(ODD) and line_dedup.dedupe_lines(none).count() == 0
 
 
+def test_lines_of_one_word_go_if_they_repeat(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\n这一行没有空格"), (2, "这一行没有空格\n\nMenu\nSite Menu")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedupe_lines(docs).collect()} == {1: "Menu\n\n这一行没有空格", 2: "\nSite Menu"}
+
+
 def test_long_lines_may_differ_in_more_words(spark):
     words = [f"v{i}" for i in range(60)]
     edited = ["new", *words[:20], "x", *words[21:40], *words[41:55], "y", *words[56:]]

@@ -101,6 +101,8 @@ def group_near_duplicates(
     ``component_id`` is the smallest id reachable over links, the document's own
     included (NULL only if no linked document has an id). Texts without words, NULL or
     empty, share fingerprint 0, which links like any other. Repeated rows each get a row.
+    ``keep_identity`` adds doc, which tells documents with equal ids apart, and root, which
+    does so for groups.
     """
     names = ["id", "print"] + ["doc"] * keep_identity
     prints = materialise(docs.select(
@@ -109,9 +111,9 @@ def group_near_duplicates(
     by_print = prints.groupBy("print").agg(F.min("id").alias("first")).join(roots, F.col("print") == F.col("node"), "left")
     by_print = by_print.select("print", "first", F.coalesce("root", "print").alias("root"))
     by_root = by_print.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = by_print.join(by_root, "root").select("print", "component_id")
+    named = by_print.join(by_root, "root").select("print", "component_id", "root")
     return prints.join(named, "print").select(
-        F.col("id").alias(id_col), "print", "component_id", *(["doc"] if keep_identity else []))
+        F.col("id").alias(id_col), "print", "component_id", *(["doc", "root"] if keep_identity else []))
 
 
 def group_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -127,7 +129,7 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     text hash stays, once.
     """
     found = group_near_duplicates(docs, keep_identity=True)
-    first = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("alone")).agg(
+    first = found.groupBy("root").agg(
         F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("doc"))).alias("keep")).select("keep")
     kept = docs.join(first, identity("doc_id", "text") == first["keep"], "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])

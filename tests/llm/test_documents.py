@@ -44,6 +44,12 @@ def test_near_duplicates_share_a_component(spark, odd, none):
     assert simhash.group_near_duplicates(none).count() == 0
 
 
+def test_groups_with_the_same_first_id_each_keep_a_text(spark):
+    a, b = " ".join(WORDS[:40]), " ".join(f"other{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a), (3, b)], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.keep_first_copies(docs).collect()) == sorted([a, b])
+
+
 def test_shards_hold_every_row_once(spark, odd, none, tmp_path):
     docs = spark.range(1003).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
     rows = sharding.write_shards(docs, f"{tmp_path}/a", shards=4, bucket_bytes=9000).collect()

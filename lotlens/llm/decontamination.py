@@ -117,9 +117,10 @@ def find_contamination(
     runs = materialise(runs.select("_item_no", F.col("_at").alias("_item_at"), "_print"), "runs")
     n_runs = runs.count()
 
-    # Which documents share a fingerprint. Lower case of every alphabet finds a superset.
+    # Which documents share a fingerprint. Lower case of every alphabet finds a superset. It
+    # is taken word by word, as the form of a Greek sigma depends on what stands around it.
     shared = (
-        _winnowed(docs.select("_doc", words(F.lower("_text")).alias("_words")), short)
+        _winnowed(docs.select("_doc", F.transform(words(F.col("_text")), lambda w: F.lower(w)).alias("_words")), short)
         .select("_doc", _each("_prints"))
         .join(_bounded(_lowered(items, short).distinct(), n_runs), "_print", "left_semi")
         .select("_doc").distinct()

@@ -35,6 +35,12 @@ def test_shared_passages_are_found_to_the_word(spark, odd, none):
     assert decontamination.find_contamination(none, bench).count() == 0
 
 
+def test_dotted_greek_passages_are_found(spark):
+    text = " ".join(f"ΟΣ.Α{i}" for i in range(10))
+    items, docs = spark.createDataFrame([("q", text)], "item_id string, text string"), spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert decontamination.find_contamination(docs, items).first().n_hit == 20
+
+
 def test_near_duplicates_share_a_component(spark, odd, none):
     prints = spark.createDataFrame([(0,), (0b111,), (0b111111,), (1 << 62,), (-1,)], "print long")
     assert {tuple(r) for r in simhash.links(prints).collect()} == {(0, 7), (7, 63), (0, 1 << 62)}

@@ -3,7 +3,7 @@
 A text is cut by the vocabulary's split pattern. A piece that is a token itself is
 resolved by a minimal perfect hash over the vocabulary. Any other piece starts as linked
 bytes, and a heap gives the neighbours whose joined bytes have the lowest rank, until no
-neighbours join. Each worker keeps the pieces it has seen up to a bound.
+neighbours join. Each worker keeps the pieces it has seen up to a bound in bytes.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from lotlens.llm.common import read
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces a worker keeps; beyond it, it starts anew.
-KEPT = 400_000
+#: Bytes of pieces and ids a worker keeps; beyond them, it starts anew.
+KEPT_BYTES = 48 << 20
+#: Bytes that Python needs for an entry besides its text and ids.
+ENTRY_BYTES = 180
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -118,14 +120,18 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.vocabulary, self.lookup = ranks, PerfectHash(ranks)
+        self.token = {rank: raw for raw, rank in ranks.items()}.__getitem__
         self.pattern = regex.compile(PATTERN)
+        self.room = KEPT_BYTES
 
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode()
         rank = self.lookup.get(raw)
         packed = np.array(merge(raw, self.vocabulary) if rank is None else [rank], "<u4").tobytes()
-        if len(self) >= KEPT:
+        self.room -= ENTRY_BYTES + len(raw) + len(packed)
+        if self.room < 0:
             self.clear()
+            self.room = KEPT_BYTES
         self[piece] = packed
         return packed
 
@@ -133,6 +139,10 @@ class Encoder(dict):
         """Ids of a text as little-endian unsigned 32-bit integers; none for NULL."""
         return b"".join(map(self.__getitem__, self.pattern.findall(text or "")))
 
+    def decode(self, packed: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.token, np.frombuffer(packed, "<u4").tolist()))
+
 
 _ENCODERS: dict[int, Encoder] = {}
 
@@ -146,37 +156,26 @@ def _encoder(ranks: dict[bytes, int]) -> Encoder:
     return _ENCODERS[key]
 
 
-def encode(text: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of a text column, packed as little-endian unsigned 32-bit integers."""
+def encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """``ids`` of a text column (packed, little-endian unsigned 32-bit) and the bytes they ``decoded`` to."""
 
-    @F.pandas_udf("binary")
-    def batches(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks)
         for batch in texts:
-            yield pd.Series([encoder.encode(t) for t in batch], dtype="object")
+            ids = [encoder.encode(t) for t in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]}, dtype="object")
 
     return batches(text)
 
 
-def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that packed token ids stand for."""
-
-    @F.pandas_udf("binary")
-    def batches(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: raw for raw, rank in ranks.items()}.__getitem__
-        for batch in packed:
-            yield pd.Series([b"".join(map(token, np.frombuffer(p, "<u4").tolist())) for p in batch], dtype="object")
-
-    return batches(ids)
-
-
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_tokens, ids (packed) and decoded (bytes).
 
-    NULL and empty texts have no ids; repeated rows each get a row.
+    NULL and empty texts have no ids; repeated rows each get a row; an empty table has none.
     """
-    ids = docs.select(F.col(id_col), encode(F.col(text_col), ranks).alias("ids"))
-    return ids.select(id_col, (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    done = docs.select(F.col(id_col), encode_and_decode(F.col(text_col), ranks).alias("_done"))
+    return done.select(id_col, (F.length("_done.ids") / 4).cast("long").alias("n_tokens"), "_done.ids", "_done.decoded")
 
 
 def tokenize_documents(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:

@@ -143,11 +143,11 @@ def test_ranking_prefers_the_better_texts(spark):
     assert all((r.s >= 0.3) == bool(r.quality) for r in scored)
 
 
-def test_token_ids_equal_the_public_library(spark, odd):
+def test_token_ids_equal_the_public_library(spark, odd, none):
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     public = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = ["", "Hello  world\n\n  x", "naïve übergrößenträger 12345", "a" * 5000, "🙂🙃 <|endoftext|>", " \t"]
     rows = bpe.tokenize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks).collect()
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == public.encode_ordinary(texts[r.doc_id]) and bytes(r.decoded).decode() == texts[r.doc_id]
-    assert bpe.tokenize(odd, ranks).count() == len(ODD)
+    assert len(bpe.tokenize(odd, ranks).collect()) == len(ODD) and not bpe.tokenize(none, ranks).collect()

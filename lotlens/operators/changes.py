@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.operators import validation
 from lotlens.operators.completeness import refresh_completeness
 from lotlens.sources import schemas
 from lotlens.sources.store import run_root
@@ -190,6 +191,47 @@ def blocked_lot_deletes(t: Tables, lot_ids: DataFrame) -> DataFrame:
     return j.where((F.col("production_count") + F.col("inspection_count") + F.col("shipping_count")) > 0)
 
 
+LOT_VALUES = ["lot_code", "start_date", "end_date"]
+
+
+@dataclass(frozen=True)
+class LotUpdate:
+    """The new lots table, updates of no lot, and why lots can't be updated (``lot_id``, ``reason``)."""
+
+    lots: DataFrame
+    skipped: DataFrame
+    faults: DataFrame
+
+
+def update_lots(t: Tables, updates: DataFrame, as_of: datetime) -> LotUpdate:
+    """Give lots the values of ``updates`` and the time of the update.
+
+    ``updates`` has ``lot_id`` and any of lot_code, start_date and end_date; a NULL end_date
+    reopens a lot. Other columns and other lots keep what they have. Equal updates count
+    once. A lot is at fault if its updates differ, if it would break a rule for lots, or if
+    its new code is held by another lot afterwards.
+    """
+    given = [c for c in LOT_VALUES if c in updates.columns]
+    updates = updates.select("lot_id", *given).distinct()
+    known = updates.join(t.lots.select("lot_id"), "lot_id", "left_semi")
+    skipped = updates.join(t.lots.select("lot_id"), "lot_id", "left_anti")
+
+    new = known.select("lot_id", F.struct(F.lit(True).alias("_updated"), *given).alias("_new"))
+    joined = t.lots.join(new, "lot_id", "left")
+    updated = F.col("_new").isNotNull()
+    value = {c: F.when(updated, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in given}
+    value["updated_at"] = F.when(updated, _as_of(as_of)).otherwise(F.col("updated_at"))
+    after = joined.select(*[value.get(c, F.col(c)).alias(c) for c in t.lots.columns], updated.alias("_updated"), F.col("lot_code").alias("_old_code"))
+
+    differing = known.groupBy("lot_id").count().where("count > 1").select("lot_id", F.lit("its updates differ").alias("reason"))
+    rules = validation.required_rules() + validation.width_rules() + validation.lot_date_rules()
+    broken = after.where("_updated").select("lot_id", F.explode(validation.broken_rules("lots", rules)).alias("reason"))
+    moved = after.where(F.col("_updated") & ~F.col("lot_code").eqNullSafe(F.col("_old_code"))).select("lot_id", "lot_code")
+    holders = after.join(moved.select("lot_code").distinct(), "lot_code", "left_semi")
+    taken = moved.join(validation.shared_keys("lots", holders), "lot_code").select("lot_id", F.lit("another lot holds its new code").alias("reason"))
+    return LotUpdate(after.select(*t.lots.columns), skipped, differing.unionByName(broken).unionByName(taken).distinct())
+
+
 @dataclass(frozen=True)
 class LotTables:
     lots: DataFrame

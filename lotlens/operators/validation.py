@@ -134,6 +134,20 @@ def hold_reason_rules() -> list[RowRule]:
     return [RowRule("shipping_records", "hold_reason", fails, F.lit(None).cast("string"))]
 
 
+def row_rules(t: Tables) -> list[RowRule]:
+    """Every rule that a row can break on its own."""
+    return (
+        required_rules() + domain_rules(t) + width_rules() + range_rules()
+        + lot_date_rules() + issue_consistency_rules() + hold_reason_rules()
+    )
+
+
+def broken_rules(table: str, rules: list[RowRule]) -> Column:
+    """Names of the ``rules`` that a row of ``table`` breaks, as an array."""
+    names = [F.when(r.fails, F.lit(r.rule)) for r in rules if r.table == table]
+    return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+
 def apply_row_rules(t: Tables, rules: list[RowRule]) -> DataFrame:
     """Evaluate row rules with one scan per table; one row per (table, rule, record)."""
     tables = t.by_name()
@@ -207,6 +221,21 @@ UNIQUE_KEYS = [
 ]
 
 
+# Keys that two records may not share; records without a value in one of the columns may.
+SHARED_KEYS = {
+    "lots": ("unique:lot_code", ["lot_code"]),
+    "production_records": ("unique_run", ["lot_id", "production_date", "shift", "production_line"]),
+    "shipping_records": ("unique_bol", ["bol_number"]),
+}
+
+
+def shared_keys(table: str, records: DataFrame) -> DataFrame:
+    """Values of the table's shared key that two or more distinct records hold."""
+    _, key = SHARED_KEYS[table]
+    held = records.select(*key, ROW_KEYS[table]).dropna(subset=key).distinct()
+    return held.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+
+
 def check_unique_keys(t: Tables) -> DataFrame:
     """Key values held by more than one row, exact copies included.
 
@@ -289,13 +318,8 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 def audit(t: Tables) -> DataFrame:
     """Every rule over the five tables; row rules share one scan per table."""
-    rows = apply_row_rules(
-        t,
-        required_rules() + domain_rules(t) + width_rules() + range_rules()
-        + lot_date_rules() + issue_consistency_rules() + hold_reason_rules(),
-    )
     return (
-        rows.unionByName(check_unique_keys(t))
+        apply_row_rules(t, row_rules(t)).unionByName(check_unique_keys(t))
         .unionByName(check_unique_runs(t))
         .unionByName(check_unique_bol(t))
         .unionByName(check_foreign_keys(t))

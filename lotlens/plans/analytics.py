@@ -9,12 +9,14 @@ the shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lotlens.functions.labels import BLOCKED_STATUSES, OUT_STATUSES
-from lotlens.functions.measures import percent
+from lotlens.functions.measures import completeness_score, percent
 from lotlens.sources.tables import Tables, distinct_records, inspections, runs, shipments
 
 
@@ -383,3 +385,65 @@ def late_record_arrivals(t: Tables, late_days: int = 20) -> DataFrame:
         )
         .withColumn("late_pct", percent("late_records", "records"))
     )
+
+
+def changes_since_last_meeting(t: Tables, since: datetime, until: datetime) -> DataFrame:
+    """What arrived per lot from ``since`` to just before ``until``, and how completeness moved.
+
+    A lot or record arrived when it was created. Backdated records carry a business date
+    before the day of ``since`` (UTC). The three record tables are brought to one shape, so
+    counts and the presence of data at both times come from one aggregation per lot.
+    """
+    start, end = (F.lit(at).cast("timestamp") for at in (since, until))
+    new = (F.col("created_at") >= start) & (F.col("created_at") < end)
+
+    def shape(records: DataFrame, kind: str, day: str, units: Column, flagged: Column) -> DataFrame:
+        return records.where(F.col("lot_id").isNotNull() & (F.col("created_at") < end)).select(
+            "lot_id", "created_at", F.lit(kind).alias("kind"), F.col(day).alias("day"), units.cast("long").alias("units"), flagged.alias("flagged"))
+
+    no, none = F.lit(False), F.lit(None)
+    records = (
+        shape(runs(t, "lot_id", "created_at", "production_date", "quantity_produced"), "p", "production_date", F.col("quantity_produced"), no)
+        .unionByName(shape(inspections(t, "lot_id", "created_at", "inspection_date", "issue_flag"), "i", "inspection_date", none, F.col("issue_flag")))
+        .unionByName(shape(shipments(t, "lot_id", "created_at", "ship_date", "qty_shipped"), "s", "ship_date", F.col("qty_shipped"), no))
+    )
+    count = lambda kind, name: F.count_if(new & (F.col("kind") == kind)).alias(name)
+    units = lambda kind, name: F.coalesce(F.sum(F.when(new & (F.col("kind") == kind), F.col("units"))), F.lit(0)).alias(name)
+    had = lambda kind: F.bool_or((F.col("kind") == kind) & (F.col("created_at") < start)).alias(f"had_{kind}")
+    has = lambda kind: F.bool_or(F.col("kind") == kind).alias(f"has_{kind}")
+    by_lot = records.groupBy("lot_id").agg(
+        count("p", "new_runs"), units("p", "new_units"), count("i", "new_inspections"), F.count_if(new & F.col("flagged")).alias("new_flagged_inspections"),
+        count("s", "new_shipments"), units("s", "new_qty_shipped"), F.count_if(new & (F.col("day") < F.lit(since.astimezone(timezone.utc).date()))).alias("backdated_records"),
+        F.count_if(new).alias("_new"), *[had(k) for k in "pis"], *[has(k) for k in "pis"])
+    flag = lambda c: F.coalesce(c, F.lit(False)).alias(c)
+    counts = ["new_runs", "new_units", "new_inspections", "new_flagged_inspections", "new_shipments", "new_qty_shipped", "backdated_records"]
+    rows = t.lots.select("lot_id", "lot_code", new.alias("new_lot")).join(by_lot, "lot_id", "left").where(F.col("new_lot") | (F.col("_new") > 0))
+    rows = rows.select("lot_id", "lot_code", "new_lot", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], *[flag(f"{w}_{k}") for w in ("had", "has") for k in "pis"])
+    return rows.select(
+        "lot_id", "lot_code", "new_lot", *counts,
+        completeness_score("had_p", "had_i", "had_s").alias("score_before"), completeness_score("has_p", "has_i", "has_s").alias("score_after"))
+
+
+def cross_check_lots(t: Tables) -> DataFrame:
+    """Conflicts between a lot's production, inspection and shipping records and its own dates.
+
+    ``excess`` says by how many days or units. A conflict needs both of its sides: missing
+    dates and functions without records are gaps in the data and no contradictions.
+    """
+    made = runs(t, "lot_id", "production_date", "quantity_produced").groupBy("lot_id").agg(
+        F.min("production_date").alias("first_made"), F.max("production_date").alias("last_made"), F.sum("quantity_produced").alias("made"))
+    checked = t.inspection.groupBy("lot_id").agg(F.min("inspection_date").alias("first_checked"))
+    out = shipments(t, "lot_id", "shipment_status", "ship_date", "qty_shipped").where(F.col("shipment_status").isin(OUT_STATUSES))
+    out = out.groupBy("lot_id").agg(F.min("ship_date").alias("first_out"), F.sum("qty_shipped").alias("out"))
+    lots = t.lots.select("lot_id", "lot_code", "start_date", "end_date")
+    for side in (made, checked, out):
+        lots = lots.join(side, "lot_id", "left")
+    excess = {
+        "produced before opening": F.date_diff("start_date", "first_made"),
+        "produced after closing": F.date_diff("last_made", "end_date"),
+        "inspected before production": F.date_diff("first_made", "first_checked"),
+        "shipped before production": F.date_diff("first_made", "first_out"),
+        "shipped more than produced": F.col("out") - F.col("made"),
+    }
+    conflicts = F.array(*[F.struct(F.lit(name).alias("conflict"), by.cast("long").alias("excess")) for name, by in excess.items()])
+    return lots.select("lot_id", "lot_code", F.explode(F.filter(conflicts, lambda c: c["excess"] > 0)).alias("c")).select("lot_id", "lot_code", "c.*")

@@ -11,3 +11,5 @@ LOT_CODE = "LOT-20240102-001"
 PERIOD_START = date(2025, 1, 1)
 PERIOD_END = date(2025, 1, 31)
 QUARTER_END = date(2025, 3, 31)
+LAST_MEETING = datetime(2025, 12, 8, tzinfo=timezone.utc)
+THIS_MEETING = datetime(2025, 12, 15, tzinfo=timezone.utc)

@@ -5,11 +5,10 @@ the tables' rules into a quarantine with a reason, registers lots first seen in
 production export, appends the accepted records with fresh ids and rescores the
 completeness of every touched lot.
 
-Restarts: a load is a function of the export, the current tables and ``as_of``, and
-its fresh ids are assigned reproducibly, so it always computes the same rows. The
-appended rows, new lots and quarantine are written once per batch name (the runners
-name a batch after the export files); running the same export again, after a stop or
-not, finds the committed batch and appends nothing twice.
+Restarts: a load is applied as one batch, named after the export files by the runners.
+Its lots, records, quarantine and completeness become visible together. A stopped load
+leaves nothing visible and starts anew on the tables as they then are, and running a
+finished one again finds its batch and appends nothing twice.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from lotlens.operators.completeness import COLUMNS as COMPLETENESS_COLUMNS
 from lotlens.operators.completeness import init_completeness, refresh_completeness
 from lotlens.operators.ids import assign_ids, next_id
 from lotlens.sources import logs, schemas
-from lotlens.sources.store import batch_key, committed, subfolders, write_batch, write_once
+from lotlens.sources.store import Attempt, apply_batch, batch_key, write_batch, write_once
 from lotlens.sources.tables import Tables, customer_labels, table_path
 
 LOCATION = logs.LOCATION
@@ -154,6 +153,7 @@ def plan_production_load(
         ),
         as_of,
     )
+    new_lots = _staged(new_lots, staging, "new_lots")
     resolved = accepted.join(
         new_lots.select(F.col("lot_code"), F.col("lot_id").alias("_new_lot_id")), "lot_code", "left"
     ).withColumn("lot_id", F.coalesce("lot_id", "_new_lot_id"))
@@ -234,36 +234,23 @@ def _rescored(t: Tables, new_lots: DataFrame, appended: DataFrame, as_of: dateti
     return refresh_completeness(after, added, as_of).select(*COMPLETENESS_COLUMNS)
 
 
-def with_loaded(t: Tables, out: str, root: str, batch: str) -> Tables:
-    """``t`` with the batches that earlier loads committed under ``out``.
+def load_export(root: str, source: str, log: DataFrame, kind: str, as_of: datetime, batch: str) -> DataFrame:
+    """Load an export (``kind`` production or shipping) into the tables under ``root``.
 
-    Batch ``batch`` itself is left out, so a stopped load is planned as it was at first.
-    Batches in the tables' own folder ``root`` are read with the tables.
+    Returns the appended records with the place they have in the export. ``source`` holds
+    the tables to start from where ``root`` has none yet.
     """
-    if out.rstrip("/") == root.rstrip("/"):
-        return t
-    spark = t.lots.sparkSession
+    records = f"{kind}_records"
+    plan = plan_production_load if kind == "production" else plan_shipping_load
 
-    def more(df: DataFrame, name: str) -> DataFrame:
-        path = table_path(out, name)
-        found = [f"{path}/{b}" for b in subfolders(spark, path) if b.startswith("batch=") and b != f"batch={batch_key(batch)}"]
-        return df.unionByName(spark.read.schema(schemas.SCHEMAS[name]).parquet(*found)) if found else df
+    def load(work: Attempt) -> None:
+        planned = plan(log, work.tables, as_of, work.staging)
+        new_lots = work.add("lots", planned.new_lots) if kind == "production" else planned.new_lots
+        appended = work.add(records, planned.appended)
+        work.add(f"{records}_quarantine", planned.quarantine)
+        work.replace("data_completeness", _rescored(work.tables, new_lots, appended, as_of))
 
-    return t.with_(lots=more(t.lots, "lots"), production=more(t.production, "production_records"), shipping=more(t.shipping, "shipping_records"))
-
-
-def loaded_batch(spark, out: str, records: str, batch: str) -> DataFrame | None:
-    """The appended rows of a batch that finished loading earlier, or None.
-
-    A batch is finished once its completeness version is committed, the last thing a
-    load writes; a rerun of a finished export returns its rows without re-planning.
-    """
-    version = table_path(f"{out}/completeness/batch={batch_key(batch)}", "data_completeness")
-    appended = f"{table_path(out, records)}/batch={batch_key(batch)}"
-    if committed(spark, version) and committed(spark, appended):
-        kind = "production" if records == "production_records" else "shipping"
-        return spark.read.schema(appended_schema(kind)).parquet(appended)
-    return None
+    return apply_batch(log.sparkSession, root, source, batch, load, records)
 
 
 def write_load(result: LoadResult, out: str, records: str, batch: str, run: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lotlens.operators import changes
-from lotlens.sources.store import write_table
+from lotlens.sources.store import Attempt, apply_batch, write_table
 from lotlens.sources.tables import Tables
 
 
@@ -41,3 +41,23 @@ def rekey_lots(t: Tables, mapping: DataFrame, as_of: datetime, out: str) -> Data
         if name != "lots":
             write_table(df, out, name)
     return write_table(moved.lots, out, "lots")
+
+
+def update_lots(root: str, source: str, updates: DataFrame, as_of: datetime, batch: str) -> DataFrame:
+    """Update lots under ``root``; return the new lots table. Updates of no lot are listed beside it.
+
+    ``source`` holds the tables to start from where ``root`` has none yet. Raises
+    :class:`~lotlens.operators.changes.RefusedChange` and changes nothing if a lot is at fault.
+    """
+
+    def update(work: Attempt) -> None:
+        result = changes.update_lots(work.tables, updates, as_of)
+        faults = result.faults.orderBy("lot_id", "reason").limit(1000).collect()
+        if faults:
+            result.faults.write.parquet(f"{work.folder}/refused")
+            named = "; ".join(f"{r.lot_id}: {r.reason}" for r in faults)
+            raise changes.RefusedChange(f"no lot was updated; all lots at fault are listed in {work.folder}/refused: {named}")
+        work.add("skipped_lot_updates", result.skipped)
+        work.replace("lots", result.lots)
+
+    return apply_batch(updates.sparkSession, root, source, batch, update, "lots")

@@ -8,12 +8,12 @@ Parameters default to :mod:`lotlens.plans.defaults`.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import changes, completeness, validation
-from lotlens.plans import analytics, daily, loading, maintenance, reports, views
+from lotlens.plans import analytics, appending, daily, loading, maintenance, promotion, reports, views
 from lotlens.plans import defaults as D
 from lotlens.sources import logs
 from lotlens.sources.store import input_key, job_root, run_root, write_table
@@ -286,6 +286,16 @@ def shipment_inspection_status(spark: SparkSession, root: str) -> DataFrame:
     return analytics.shipment_inspection_status(read_tables(spark, root))
 
 
+def changes_since_last_meeting(
+    spark: SparkSession, root: str, since: datetime = D.LAST_MEETING, until: datetime = D.THIS_MEETING
+) -> DataFrame:
+    return analytics.changes_since_last_meeting(read_tables(spark, root), since, until)
+
+
+def cross_check_lots(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cross_check_lots(read_tables(spark, root))
+
+
 def lot_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lot_cycle_times(read_tables(spark, root))
 
@@ -356,35 +366,42 @@ def delete_lots(spark: SparkSession, root: str, lot_ids: DataFrame, out: str | N
     return maintenance.delete_lots(read_tables(spark, root), lot_ids, target)
 
 
+def update_lots(spark: SparkSession, root: str, updates: DataFrame, out: str | None = None, batch: str = "update_lots") -> DataFrame:
+    """Close, reopen, redate or recode lots; return the new lots table."""
+    return maintenance.update_lots(run_root(spark, "update_lots", out, root), root, updates, D.AS_OF, batch)
+
+
+def append_records(spark: SparkSession, root: str, batches: dict[str, DataFrame], out: str | None = None, batch: str = "append_records") -> DataFrame:
+    """Append typed lots and records, all or nothing; return the lots concerned."""
+    return appending.append_records(spark, run_root(spark, "append_records", out, root), root, batches, D.AS_OF, batch)
+
+
+def promote_staged_tables(spark: SparkSession, root: str, out: str | None = None, batch: str = "promote_staged_tables") -> DataFrame:
+    """Keep the records that break no rule, quarantine the others; return the verdicts."""
+    return promotion.promote_staged_tables(spark, run_root(spark, "promote_staged_tables", out, root), root, D.AS_OF, batch)
+
+
 # Loading exports.
 
 
-def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the production export; return the appended runs.
+def _load(spark: SparkSession, root: str, kind: str, out: str | None) -> DataFrame:
+    """Load an export as a batch named after its files (paths, sizes, times).
 
-    The batch is named after the export files (paths, sizes, times), so running the
-    same export again appends nothing new, while a changed export is a new batch.
+    So running the same export again appends nothing new, while a changed export is a new
+    batch.
     """
-    target = job_root(spark, "load_production_log", out, root)
-    log = _log(spark, root, "production")
-    batch = f"production_log-{input_key(log)}"
-    done = loading.loaded_batch(spark, target, "production_records", batch)
-    if done is not None:
-        return done
-    plan = loading.plan_production_load(log, loading.with_loaded(read_tables(spark, root), target, root, batch), D.AS_OF, f"{target}/_staging/{batch}")
-    return loading.write_load(plan, target, "production_records", batch)
+    log = _log(spark, root, kind)
+    return loading.load_export(job_root(spark, f"load_{kind}_log", out, root), root, log, kind, D.AS_OF, f"{kind}_log-{input_key(log)}")
+
+
+def load_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the production export; return the appended runs."""
+    return _load(spark, root, "production", out)
 
 
 def load_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the shipping export; return the appended shipments."""
-    target = job_root(spark, "load_shipping_log", out, root)
-    log = _log(spark, root, "shipping")
-    batch = f"shipping_log-{input_key(log)}"
-    done = loading.loaded_batch(spark, target, "shipping_records", batch)
-    if done is not None:
-        return done
-    plan = loading.plan_shipping_load(log, loading.with_loaded(read_tables(spark, root), target, root, batch), D.AS_OF, f"{target}/_staging/{batch}")
-    return loading.write_load(plan, target, "shipping_records", batch)
+    return _load(spark, root, "shipping", out)
 
 
 # Streaming: each runner streams the files of the folder and returns the result.

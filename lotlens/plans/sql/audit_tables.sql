@@ -89,7 +89,7 @@ SELECT DISTINCT 'shipping_records' AS table_name, 'domain:shipment_status' AS ru
 UNION
 SELECT DISTINCT 'shipping_records' AS table_name, 'domain:carrier' AS rule, CAST(shipping_id AS VARCHAR) AS row_key, carrier AS value FROM shipping_records WHERE carrier IS NOT NULL AND carrier NOT IN ('UPS Freight', 'FedEx Freight', 'XPO', 'Old Dominion', 'Local Truck')
 UNION
-SELECT DISTINCT 'shipping_records' AS table_name, 'domain:customer' AS rule, CAST(shipping_id AS VARCHAR) AS row_key, customer AS value FROM shipping_records WHERE customer IS NOT NULL AND customer NOT IN ('Acme Rail', 'Midwest Conveyors', 'NorthStar Ag', 'Prairie Pumps', 'Rivertown HVAC', coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(*) DESC, customer LIMIT 1), ''))
+SELECT DISTINCT 'shipping_records' AS table_name, 'domain:customer' AS rule, CAST(shipping_id AS VARCHAR) AS row_key, customer AS value FROM shipping_records WHERE customer IS NOT NULL AND customer NOT IN ('Acme Rail', 'Midwest Conveyors', 'NorthStar Ag', 'Prairie Pumps', 'Rivertown HVAC', coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(DISTINCT shipping_id) DESC, customer LIMIT 1), ''))
 UNION
 SELECT DISTINCT 'shipping_records' AS table_name, 'domain:destination' AS rule, CAST(shipping_id AS VARCHAR) AS row_key, destination AS value FROM shipping_records WHERE destination IS NOT NULL AND destination NOT IN ('IA', 'IL', 'IN', 'MI', 'OH', 'WI'))
 UNION ALL

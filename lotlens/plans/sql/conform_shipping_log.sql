@@ -11,7 +11,7 @@ END AS lot_code,
           WHEN regexp_full_match(regexp_replace(ship_date, '^\s+|\s+$', '', 'g'), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(regexp_replace(ship_date, '^\s+|\s+$', '', 'g'), '%m/%d/%Y')
           WHEN regexp_full_match(regexp_replace(ship_date, '^\s+|\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?') THEN try_strptime(substr(regexp_replace(ship_date, '^\s+|\s+$', '', 'g'), 1, 10), '%Y-%m-%d') END AS DATE) AS ship_date_p,
          CASE WHEN coalesce(regexp_replace(sales_order, '^\s+|\s+$', '', 'g'), '') <> '' THEN regexp_replace(sales_order, '^\s+|\s+$', '', 'g') END AS so,
-         CASE lower(regexp_replace(regexp_replace(customer, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) WHEN 'acme rail' THEN 'Acme Rail' WHEN 'midwest conveyors' THEN 'Midwest Conveyors' WHEN 'northstar ag' THEN 'NorthStar Ag' WHEN 'prairie pumps' THEN 'Prairie Pumps' WHEN 'rivertown hvac' THEN 'Rivertown HVAC' WHEN lower(coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(*) DESC, customer LIMIT 1), '')) THEN coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(*) DESC, customer LIMIT 1), '') END AS customer_c,
+         CASE lower(regexp_replace(regexp_replace(customer, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) WHEN 'acme rail' THEN 'Acme Rail' WHEN 'midwest conveyors' THEN 'Midwest Conveyors' WHEN 'northstar ag' THEN 'NorthStar Ag' WHEN 'prairie pumps' THEN 'Prairie Pumps' WHEN 'rivertown hvac' THEN 'Rivertown HVAC' WHEN lower(coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(DISTINCT shipping_id) DESC, customer LIMIT 1), '')) THEN coalesce((SELECT customer FROM shipping_records WHERE customer LIKE '% Internal' GROUP BY customer ORDER BY count(DISTINCT shipping_id) DESC, customer LIMIT 1), '') END AS customer_c,
          CASE lower(regexp_replace(regexp_replace(destination, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) WHEN 'ia' THEN 'IA' WHEN 'il' THEN 'IL' WHEN 'in' THEN 'IN' WHEN 'mi' THEN 'MI' WHEN 'oh' THEN 'OH' WHEN 'wi' THEN 'WI' END AS destination_c,
          coalesce(regexp_replace(carrier, '^\s+|\s+$', '', 'g'), '') <> '' AS carrier_given,
          CASE lower(regexp_replace(regexp_replace(carrier, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) WHEN 'ups freight' THEN 'UPS Freight' WHEN 'fedex freight' THEN 'FedEx Freight' WHEN 'xpo' THEN 'XPO' WHEN 'old dominion' THEN 'Old Dominion' WHEN 'local truck' THEN 'Local Truck' END AS carrier_c,

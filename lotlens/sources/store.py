@@ -9,6 +9,9 @@ finds the committed folder and leaves it as it is, so each row lands exactly onc
 run stopped before its commit leaves only the committer's hidden temporary files,
 which readers skip.
 
+Jobs that change stored tables commit a new version of the folder (:func:`apply_batch`):
+all tables a batch writes become visible at once.
+
 Unless a folder is given, jobs write under the session's ``spark.checkpoint.dir``, the
 shared folder a cluster names for such output. A local session without one gets a
 fresh temporary folder.
@@ -21,15 +24,19 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.sources.tables import table_path
+from lotlens.sources.tables import TABLE_NAMES, Tables, read_tables, table_path
+from lotlens.sources.versions import Conflict, Version, add_version, latest
+from lotlens.sources.versions import file_system as _fs
 
 
 # Version of the folder layout under the shared folder. Progress and batches written
 # by a different layout are never read back, so a change of layout starts afresh.
-LAYOUT = "layout-5"
+LAYOUT = "layout-6"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,12 +78,6 @@ def run_root(spark: SparkSession, job: str, out: str | None = None, source: str
     return f"{job_root(spark, job, None, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its success marker exists)."""
     fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -155,3 +156,64 @@ def batch_key(text: str) -> str:
 def write_batch(df: DataFrame, root: str, name: str, batch: str) -> DataFrame:
     """Append one batch of rows to table ``name``, exactly once per batch name."""
     return write_once(df, f"{table_path(root, name)}/batch={batch_key(batch)}")
+
+
+@dataclass
+class Attempt:
+    """One try at a batch: the tables it starts from, and what it writes to its own ``folder``."""
+
+    tables: Tables
+    folder: str
+    added: dict[str, str] = field(default_factory=dict)
+    replaced: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def staging(self) -> str:
+        """Where intermediate results go."""
+        return f"{self.folder}/_staging"
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """Write rows to be added to table ``name``; return them read back."""
+        self.added[name] = table_path(self.folder, name)
+        return write_table(df, self.folder, name)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write what table ``name`` will hold from now on; return it read back."""
+        self.replaced[name] = table_path(self.folder, name)
+        return write_table(df, self.folder, name)
+
+
+def first_version(spark: SparkSession, source: str) -> Version:
+    """The tables of ``source`` as the version that changes start from."""
+    found = latest(spark, source)
+    if found:
+        return found
+    qualified = lambda name: (lambda fs, p: fs.makeQualified(p).toString())(*_fs(spark, table_path(source, name)))
+    return Version(tables={name: [qualified(name)] for name in TABLE_NAMES})
+
+
+def apply_batch(spark: SparkSession, root: str, source: str, batch: str, job: Callable[[Attempt], object], result: str) -> DataFrame:
+    """Apply a batch to the tables under ``root`` once; return what it wrote to table ``result``.
+
+    ``job`` writes through the attempt it is given. What it wrote becomes visible together
+    when it returns. A stopped or refused batch leaves nothing visible and can be run again;
+    one that finished is found and not repeated. If another batch gets in between, the job
+    runs anew on what that one left, so no id is given twice. Where ``root`` has no version
+    yet, the tables of ``source`` are the first. Tables with names of their own, such as
+    quarantines and reports, are kept with the others.
+    """
+    root, key = root.rstrip("/"), batch_key(batch)
+    while True:
+        version = latest(spark, root) or first_version(spark, source)
+        if key in version.batches:
+            return spark.read.parquet(version.batches[key][result])
+        work = Attempt(read_tables(spark, root, version), f"{root}/batches/{key}/{version.number:012d}-{uuid.uuid4().hex}")
+        job(work)
+        tables = {**version.tables, **{name: [path] for name, path in work.replaced.items()}}
+        tables |= {name: [*version.tables.get(name, []), path] for name, path in work.added.items()}
+        written = {**work.added, **work.replaced}
+        try:
+            add_version(spark, root, Version(version.number + 1, tables, {**version.batches, key: written}))
+        except Conflict:
+            continue
+        return spark.read.parquet(written[result])

@@ -1,7 +1,7 @@
 """Typed access to the five stored tables.
 
 A table named ``name`` lives at ``<root>/<name>.parquet`` (a file or a folder of part
-files). Record tables are staged extracts in which one record may appear several times
+files), or where the folder's current version says (see :mod:`lotlens.sources.versions`). Record tables are staged extracts in which one record may appear several times
 as exact copies; :func:`distinct_records` keeps one row per record id.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.labels import CUSTOMERS
 from lotlens.sources import schemas
+from lotlens.sources.versions import Version, latest
 
 TABLE_NAMES = (
     "lots",
@@ -28,13 +29,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table_paths(spark: SparkSession, root: str, name: str, version: Version | None = None) -> list[str]:
+    """Files or folders that make up a table, in ``version`` or else the current one."""
+    version = version or latest(spark, root)
+    return version.tables[name] if version and name in version.tables else [table_path(root, name)]
+
+
+def read_table(spark: SparkSession, root: str, name: str, version: Version | None = None) -> DataFrame:
     """Scan one table with its declared schema; Parquet filters and pruning apply.
 
     A table folder may hold part files and, in subfolders, the batches appended to it.
     """
     reader = spark.read.schema(schemas.SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(*table_paths(spark, root, name, version))
 
 
 @dataclass(frozen=True)
@@ -60,13 +67,15 @@ class Tables:
         }
 
 
-def read_tables(spark: SparkSession, root: str) -> Tables:
+def read_tables(spark: SparkSession, root: str, version: Version | None = None) -> Tables:
+    """The five tables of one version, by default the current one."""
+    version = version or latest(spark, root)
     return Tables(
-        lots=read_table(spark, root, "lots"),
-        production=read_table(spark, root, "production_records"),
-        inspection=read_table(spark, root, "inspection_records"),
-        shipping=read_table(spark, root, "shipping_records"),
-        completeness=read_table(spark, root, "data_completeness"),
+        lots=read_table(spark, root, "lots", version),
+        production=read_table(spark, root, "production_records", version),
+        inspection=read_table(spark, root, "inspection_records", version),
+        shipping=read_table(spark, root, "shipping_records", version),
+        completeness=read_table(spark, root, "data_completeness", version),
     )
 
 
@@ -89,9 +98,9 @@ def customer_labels(shipping: DataFrame) -> list[str]:
     """Known customers: the outside ones, and the in-house account.
 
     The in-house account is the stored customer ending in " Internal" with the most
-    rows, the first in alphabetical order among equals; there may be none.
+    shipments, the first in alphabetical order among equals; there may be none.
     """
-    named = shipping.where(F.col("customer").endswith(" Internal")).groupBy("customer").agg(F.count("*").alias("n"))
+    named = shipping.where(F.col("customer").endswith(" Internal")).groupBy("customer").agg(F.count_distinct("shipping_id").alias("n"))
     first = named.orderBy(F.desc("n"), "customer").first()
     return [*CUSTOMERS, *([first["customer"]] if first else [])]
 

@@ -75,22 +75,22 @@ def run_issues_by_line(spark: SparkSession, source: str, out: str, file_glob: st
     runs = landing_stream(spark, source, schemas.PRODUCTION, file_glob)
     versions = f"{out}/issues_by_line"
 
+    def report(counts: DataFrame) -> DataFrame:
+        return counts.select(
+            "production_line", "total_runs", "issue_runs",
+            percent("issue_runs", "total_runs").alias("issue_rate_pct"),
+            *[name for _, name in CAUSE_COLUMNS],
+        )
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{versions}/v={batch_id:012d}")
+        write_once(report(batch), f"{versions}/v={batch_id:012d}")
 
     agg = issues_by_line_stream(runs)
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
     done = [v for v in subfolders(spark, versions) if committed(spark, f"{versions}/{v}")]
-    counts = (
-        spark.read.schema(ISSUE_STATE).parquet(f"{versions}/{done[-1]}")
-        if done
-        else spark.createDataFrame([], ISSUE_STATE)
-    )
-    return counts.select(
-        "production_line", "total_runs", "issue_runs",
-        percent("issue_runs", "total_runs").alias("issue_rate_pct"),
-        *[name for _, name in CAUSE_COLUMNS],
-    ).orderBy(F.desc("issue_runs"), F.asc("production_line"))
+    empty = report(spark.createDataFrame([], ISSUE_STATE))
+    current = spark.read.schema(empty.schema).parquet(f"{versions}/{done[-1]}") if done else empty
+    return current.orderBy(F.desc("issue_runs"), F.asc("production_line"))
 
 
 # Completeness ----------------------------------------------------------------------

@@ -152,3 +152,29 @@ def test_shipments_show_the_last_inspection_before_they_left(spark):
     rows = analytics.shipment_inspection_status(t).collect()
     assert sorted((r.shipping_id, r.inspection_id, r.flagged_later) for r in rows) == [
         (1, None, True), (2, 2, True), (3, 3, False), (4, None, False), (5, None, False), (6, None, False)]
+
+
+def test_changes_since_the_last_meeting(spark):
+    at = lambda day, hour=0: dt.datetime(2025, 12, day, hour, tzinfo=dt.timezone.utc)
+    t = tables(
+        spark, lots=[{"lot_id": i, "created_at": at(day)} for i, day in ((1, 1), (2, 8), (3, 1), (4, 15))],
+        production=[{"production_id": i, "lot_id": lot, "created_at": made, "production_date": day, "quantity_produced": 7} for i, lot, made, day in (
+            (1, 1, at(7, 23), dt.date(2025, 12, 7)), (2, 1, at(8), dt.date(2025, 12, 7)), (2, 1, at(8), dt.date(2025, 12, 7)), (3, 3, at(15), dt.date(2025, 12, 9)))],
+        inspection=[{"inspection_id": 1, "lot_id": 1, "created_at": at(14, 23), "inspection_date": None, "issue_flag": True}],
+        shipping=[{"shipping_id": 1, "lot_id": 9, "created_at": at(9)}])
+    rows = {r.lot_id: tuple(r)[2:] for r in analytics.changes_since_last_meeting(t, at(8), at(15)).collect()}
+    assert rows == {1: (False, 1, 7, 1, 1, 0, 0, 1, 33, 67), 2: (True, 0, 0, 0, 0, 0, 0, 0, 0, 0)}
+
+
+def test_lots_that_contradict_themselves(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    t = tables(
+        spark, lots=[{"lot_id": 1, "start_date": day(10), "end_date": day(12)}, {"lot_id": 2, "start_date": day(10)}, {"lot_id": 3, "start_date": day(10), "end_date": day(9)}],
+        production=[{"production_id": i, "lot_id": 1, "production_date": day(d), "quantity_produced": 5} for i, d in ((1, 8), (2, 15), (2, 15))]
+        + [{"production_id": 3, "lot_id": 2, "production_date": day(20), "quantity_produced": 5}],
+        inspection=[{"inspection_id": 1, "lot_id": 2, "inspection_date": day(19)}, {"inspection_id": 2, "lot_id": 3, "inspection_date": day(1)}],
+        shipping=[{"shipping_id": i, "lot_id": lot, "ship_date": day(d), "shipment_status": status, "qty_shipped": 6} for i, lot, d, status in (
+            (1, 1, 16, "Shipped"), (2, 1, 16, "Partial"), (2, 1, 16, "Partial"), (3, 2, 1, "On Hold"), (4, 2, 17, "Shipped"), (5, 3, 1, "Shipped"))])
+    assert {(r.lot_id, r.conflict, r.excess) for r in analytics.cross_check_lots(t).collect()} == {
+        (1, "produced before opening", 2), (1, "produced after closing", 3), (1, "shipped more than produced", 2),
+        (2, "inspected before production", 1), (2, "shipped before production", 3), (2, "shipped more than produced", 1)}

@@ -83,5 +83,17 @@ def test_export_stream_equals_one_batch_load(spark, tmp_path):
     streamed = jobs.run_log_ingest(spark, "production", landing, t, AS_OF, out)
     log = logs.read_log(spark, src, "production")
     batch = loading.write_load(loading.plan_production_load(log, t, AS_OF), str(tmp_path / "batch"), "production_records", "b")
-    keep = [c for c in streamed.columns if c not in ("production_id", "lot_id")]
-    assert sorted(rows_of_spark(streamed.select(*keep))) == sorted(rows_of_spark(batch.select(*keep)))
+    assert sorted(map(str, rows_of_spark(streamed))) == sorted(map(str, rows_of_spark(batch.select(*streamed.columns))))
+
+
+def test_shipping_export_stream_equals_one_batch_load(spark, tmp_path):
+    root = data_dir("sf0.001")
+    t = read_tables(spark, root)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    src = table_path(root, "shipping_log")
+    drop_files(src, landing, "log", 2, 1, 2)
+    jobs.run_log_ingest(spark, "shipping", landing, t, AS_OF, out)
+    drop_files(src, landing, "log", 2, 0, 1)
+    streamed = jobs.run_log_ingest(spark, "shipping", landing, t, AS_OF, out)
+    batch = loading.plan_shipping_load(logs.read_log(spark, src, "shipping"), t, AS_OF).appended
+    assert sorted(map(str, rows_of_spark(streamed))) == sorted(map(str, rows_of_spark(batch.select(*streamed.columns))))

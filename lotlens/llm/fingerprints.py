@@ -1,10 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's words, weighted by how often they occur, are dealt into 64 bins by hash. In each
-bin every word draws a sample from two gamma-distributed numbers that depend only on the
-word; the smallest wins, and its word and weight step are kept. The chance that two texts
-keep the same sample is the generalised Jaccard similarity of their word counts. All
-steps are built-in Spark functions over one row, so nothing is shuffled.
+A text's words are weighted by how often they occur. For each of a fingerprint's samples,
+every word draws numbers from two gamma distributions and a uniform one, which depend on
+the word and the sample only. They round the word's weight down to a random step and give
+it a size; the smallest size among all words wins, and its word and step are kept. Two
+texts keep the same with a chance that equals the generalised Jaccard similarity of their
+word counts (the sum of the smaller counts over that of the larger ones). So the share of
+equal samples estimates the similarity, with a standard error of 0.1 at most.
 """
 
 from __future__ import annotations
@@ -14,53 +16,50 @@ from pyspark.sql import functions as F
 
 from lotlens.llm.decontamination import words
 
-BINS = 64
+#: Samples of a fingerprint; the standard error is at most one half over the root of this.
+SAMPLES = 25
+KEPT = (1 << 24) - 1
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    """32 of the bits as a number between 0 and 1, ends excluded."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / float(1 << 32)
+def _uniform(bits: Column, part: int) -> Column:
+    """One of three parts of the bits as a number between 0 and 1, ends excluded."""
+    return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / float(1 << 21)
 
 
-def _sample(word: Column, weight: Column) -> Column:
-    """Bin, size of the sample and what it stands for, packed so that they sort in this order."""
-    one, two, three = (F.xxhash64(word, F.lit(k)) for k in (1, 2, 3))
-    r = -F.log(_uniform(one, 0) * _uniform(one, 32))
-    c = F.log(-F.log(_uniform(two, 0) * _uniform(two, 32)))
-    return F.struct(word.alias("word"), weight.alias("weight"), r.alias("r"), c.alias("c"), _uniform(three, 0).alias("b"))
+def _sample(k: int) -> Column:
+    """A word's size in sample ``k``, followed by 24 bits for the word and its step."""
+    one, two = F.xxhash64("word", F.lit(2 * k)), F.xxhash64("word", F.lit(2 * k + 1))
+    r = -F.log(_uniform(one, 0) * _uniform(one, 1))
+    c = -F.log(_uniform(two, 0) * _uniform(two, 1))
+    shift = _uniform(one, 2)
+    step = F.floor(F.col("weight") / r + shift)
+    size = F.log(c) - r * (step - shift + 1)
+    return F.shiftleft(((size + 64) * float(1 << 32)).cast("long"), 24).bitwiseOR(F.xxhash64("word", step).bitwiseAND(F.lit(KEPT)))
 
 
-def _packed(s: Column) -> Column:
-    step = F.floor(F.log(s["weight"]) / s["r"] + s["b"])
-    size = ((s["c"] - s["r"] * (step - s["b"] + 1) + 128) * (1 << 22)).cast("long")
-    size = F.greatest(F.lit(0), F.least(size, F.lit((1 << 30) - 1)))
-    kept = F.xxhash64(s["word"], step).bitwiseAND(F.lit(0xFFFF))
-    return F.shiftleft(s["word"].bitwiseAND(F.lit(BINS - 1)), 46).bitwiseOR(F.shiftleft(size, 16)).bitwiseOR(kept)
+def fingerprints(texts: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
+    """``keys`` and the fingerprint of each text: an array of integers.
 
-
-def add_fingerprint(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add ``out``: an array of up to 64 integers, one for each bin that has words.
-
-    Equal texts have equal fingerprints; NULL, empty and wordless texts an empty one.
+    Equal texts have equal fingerprints; NULL, empty and wordless texts an empty one. Rows
+    with equal keys count as one text, so keys tell texts apart.
     """
-    df = df.withColumn(out, F.sort_array(F.transform(words(F.lower(text_col)), lambda w: F.xxhash64(w))))
-    size = F.size(out)
-    df = df.withColumn("_first", F.filter(F.transform(out, lambda h, i: F.when((i == 0) | (h != F.get(out, i - 1)), i)), lambda i: i.isNotNull()))
-    df = df.withColumn(out, F.transform("_first", lambda at, i: _sample(F.get(out, at), F.coalesce(F.get("_first", i + 1), size) - at)))
-    df = df.withColumn(out, F.sort_array(F.transform(out, _packed)))
-    bin_of = lambda x: F.shiftright(x, 46)
-    df = df.withColumn(out, F.filter(out, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(out, i - 1)))))
-    keep = lambda x: F.shiftleft(bin_of(x), 16).bitwiseOR(x.bitwiseAND(F.lit(0xFFFF))).cast("int")
-    return df.withColumn(out, F.transform(out, keep)).drop("_first")
+    hashes = texts.select(*keys, F.sort_array(F.transform(words(F.lower(text_col)), lambda w: F.xxhash64(w))).alias("_all"))
+    starts = F.filter(F.transform("_all", lambda h, i: F.when((i == 0) | (h != F.get("_all", i - 1)), i)), lambda i: i.isNotNull())
+    counted = hashes.withColumn("_first", starts)
+    count = lambda at, i: F.coalesce(F.get("_first", i + 1), F.size("_all")) - at
+    counted = counted.select(*keys, F.explode_outer(F.transform("_first", lambda at, i: F.struct(F.get("_all", at).alias("word"), count(at, i).alias("n")))).alias("_w"))
+    counted = counted.select(*keys, F.col("_w.word").alias("word"), F.log(F.col("_w.n")).alias("weight"))
+    best = counted.groupBy(*keys).agg(*[F.min(_sample(k)).alias(f"_{k}") for k in range(SAMPLES)])
+    kept = F.array(*[F.col(f"_{k}").bitwiseAND(F.lit(KEPT)).cast("int") for k in range(SAMPLES)])
+    return best.select(*keys, F.when(F.col("_0").isNotNull(), kept).otherwise(F.array().cast("array<int>")).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of the bins with words in which two fingerprints agree; 1 if both are empty."""
-    bins = lambda c: F.transform(c, lambda x: F.shiftright(x, 16))
-    used = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / used)
+    """Share of the samples in which two fingerprints agree; 1 if both are empty."""
+    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(equal / SAMPLES)
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as hexadecimal digits, six for each bin."""
+    """A fingerprint as hexadecimal digits, six for each sample."""
     return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x), 6, "0"))), "")

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -116,12 +117,21 @@ def test_long_clean_texts_pass(spark):
     assert [r[1] >= 0.3 for r in texts.select("id", toxicity.toxicity(F.col("text"), lexicon)).orderBy("id").collect()] == [False, True, True]
 
 
-def test_likeness_follows_generalised_jaccard(spark, odd):
-    a, b = " ".join(f"a{i}" for i in range(900)), " ".join(f"a{i}" for i in range(300, 1200))
-    df = spark.createDataFrame([(a, b), (a, a), (None, ""), ("x", "y")], "a string, b string")
-    df = fingerprints.add_fingerprint(fingerprints.add_fingerprint(df, "a", "p"), "b", "q")
-    near = [r[0] for r in df.select(fingerprints.likeness("p", "q")).collect()]
-    assert abs(near[0] - 0.5) < 0.25 and near[1:] == [1.0, 1.0, 0.0]
+def test_likeness_follows_generalised_jaccard(spark, odd, none):
+    """Also where one word outweighs all others, and where only its count differs."""
+    some = lambda a, b: [f"a{i}" for i in range(a, b)]
+    pairs = [(some(0, 900), some(300, 1200)), (["x"] * 1000 + some(0, 100), ["x"] * 1000 + some(100, 200)), (["x"] * 30, ["x"] * 90), (some(0, 50), some(50, 100))]
+    # Each pair is made anew with other words many times, so that the mean shows the chance of equal samples.
+    rows = [(p, k, *(" ".join(f"{w}r{k}" for w in text) for text in pair)) for p, pair in enumerate(pairs) for k in range(60)]
+    df = spark.createDataFrame(rows, "pair int, k int, a string, b string")
+    prints = [fingerprints.fingerprints(df, side, ["pair", "k"]).withColumnRenamed("fingerprint", side) for side in "ab"]
+    near = prints[0].join(prints[1], ["pair", "k"]).groupBy("pair").agg(F.avg(fingerprints.likeness("a", "b")).alias("near")).collect()
+    for r in near:
+        a, b = map(Counter, pairs[r.pair])
+        assert abs(r.near - (a & b).total() / (a | b).total()) < 0.05
+    found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(odd, "text", ["doc_id", "text"]).collect()}
+    assert found[7] == [] and len(found[8]) == fingerprints.SAMPLES
+    assert fingerprints.fingerprints(none, "text", ["doc_id"]).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path):

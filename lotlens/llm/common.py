@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.sources.store import shared_root
+from lotlens.sources.versions import file_system
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -22,14 +25,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lotlens-llm/{name}-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for tables that only the block needs; it is deleted when the block ends."""
+    folder = fresh_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        fs, path = file_system(spark, folder)
+        fs.delete(path, True)
+
+
+def materialise(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, or to ``folder``, and read it back.
 
     This cuts the lineage: a lost executor costs its running tasks, not earlier steps,
-    and a result with choices in it (such as file names) is made once.
+    and a result with choices in it (such as file names) is made once. Executors keep a
+    query's shuffle files until the driver collects the garbage that refers to them; it does
+    so here, so that the steps of a long job don't add up on their disks.
     """
-    path = fresh_folder(df.sparkSession, name)
+    path = f"{folder}/{name}" if folder else fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -32,10 +32,10 @@ def write_shards(
     starts = counts.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("start"), F.sum("n").over(Window.partitionBy(F.lit(0))).alias("total"))
     shuffled = dealt.repartition(buckets, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("record")).alias("records"))
     placed = shuffled.join(F.broadcast(starts), "bucket").select("start", "total", F.posexplode(F.shuffle("records", seed)).alias("at", "record"))
-    place = F.col("start") + F.col("at")
-    placed = placed.select("record.row.*", place.alias("place"), "total", F.expr(f"int(({shards} * (start + at)) div total)").alias("shard"))
+    placed = placed.withColumn("shard", F.expr(f"int(({shards} * (start + at)) div total)"))
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    placed.withColumn("slot", F.col("place") - first).drop("place", "total").write.partitionBy("shard").parquet(folder)
+    # The rows' own columns come last, as they may have any name.
+    placed.select("record.row.*", (F.col("start") + F.col("at") - first).alias("slot"), "shard").write.partitionBy("shard").parquet(folder)
     schema = docs.schema.add("slot", "long").add("shard", "integer")
     return docs.sparkSession.read.schema(schema).parquet(folder)
 

@@ -26,6 +26,8 @@ from lotlens.llm.common import fresh_folder, materialise, read
 
 BLOCK = 1 << 20
 GZIP = 31  # zlib's window bits for a gzip wrapper
+#: The standard's name for revisits of a payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -42,7 +44,7 @@ def record(page_id, url: str | None, payload: bytes, refers_to=None, date: str =
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}",
         f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if refers_to is not None:
-        lines.insert(3, f"WARC-Refers-To: <urn:page:{refers_to}>")
+        lines[3:3] = [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 

@@ -64,6 +64,9 @@ def test_shards_hold_every_row_once(spark, odd, none, tmp_path):
     slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(4)]
     assert all(s == list(range(len(s))) for s in slots) and {len(s) for s in slots} == {250, 251}
     assert sharding.write_shards(odd, f"{tmp_path}/b").count() == len(ODD)
+    named = odd.selectExpr("doc_id", "text", "1 AS place", "2 AS total", "3 AS start", "4 AS slot", "5 AS row")
+    assert {tuple(r)[2:6] for r in sharding.write_shards(named, f"{tmp_path}/c", shards=1).collect()} == {(1, 2, 3, 5)}
+    assert sharding.write_shards(none, f"{tmp_path}/d").count() == 0
 
 
 def test_repeated_and_nearly_repeated_lines_go(spark, odd, none):
@@ -139,6 +142,7 @@ def test_archives_round_trip(spark, tmp_path):
     archives = warc.normalise_archives(warc.write_archives(pages, f"file://{tmp_path}"))
     rows = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(archives).collect()}
     assert rows == {1: (9, "response", None), 3: (9, "revisit", 1), 2: (0, "response", None), 4: (3_000_000, "response", None)}
+    assert b"\r\nWARC-Profile: " in warc.record(3, "u", b"x", refers_to=1) and b"WARC-Profile" not in warc.record(1, "u", b"x")
     first = archives.first()
     at, size = map(int, open(first["index"].removeprefix("file://")).readline().split())
     assert gzip.decompress(open(first.archive.removeprefix("file://"), "rb").read()[at:at + size]).startswith(b"WARC/1.1")

@@ -18,6 +18,7 @@ from lotlens.plans import defaults as D
 from lotlens.sources import logs
 from lotlens.sources.store import input_key, job_root, run_root, write_table
 from lotlens.sources.tables import customer_labels, read_table, read_tables, table_path
+from lotlens.streaming import exports
 from lotlens.streaming import jobs as streams
 
 
@@ -436,14 +437,14 @@ def stream_lot_summary(spark: SparkSession, root: str, out: str | None = None) -
 
 def stream_production_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = job_root(spark, "stream_production_log", out, root)
-    return streams.run_log_ingest(
+    return exports.run_log_ingest(
         spark, "production", root, read_tables(spark, root), D.AS_OF, target, "production_log.parquet"
     )
 
 
 def stream_shipping_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = job_root(spark, "stream_shipping_log", out, root)
-    return streams.run_log_ingest(
+    return exports.run_log_ingest(
         spark, "shipping", root, read_tables(spark, root), D.AS_OF, target, "shipping_log.parquet"
     )
 

@@ -36,7 +36,7 @@ from lotlens.sources.versions import file_system as _fs
 
 # Version of the folder layout under the shared folder. Progress and batches written
 # by a different layout are never read back, so a change of layout starts afresh.
-LAYOUT = "layout-6"
+LAYOUT = "layout-7"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""Streaming jobs: the lot reports kept current while records and exports arrive.
+"""Streaming jobs: the lot reports kept current while records arrive.
 
 Record files land in a folder in any order, with repeated copies of a record and
 records that arrive months after their business date. Every job therefore
@@ -15,8 +15,6 @@ keep the query running with a processing-time trigger.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,8 +24,7 @@ from pyspark.sql.types import (
 from lotlens.functions.labels import BLOCKED_STATUSES, CAUSE_COLUMNS
 from lotlens.functions.measures import completeness_score, percent
 from lotlens.operators.completeness import FLAGS
-from lotlens.sources import logs, schemas
-from lotlens.sources.tables import customer_labels, Tables
+from lotlens.sources import schemas
 from lotlens.sources.store import committed, subfolders, write_once
 from lotlens.streaming import upserts
 from lotlens.streaming.sources import landing_stream, use_rocksdb_state
@@ -279,58 +276,3 @@ def run_lot_summary(
         F.when(F.size("shipment_statuses") > 0, F.sort_array("shipment_statuses")).alias("shipment_statuses"),
         "any_shipment_blocked",
     )
-
-
-# Export ingestion ------------------------------------------------------------------
-
-
-def run_log_ingest(
-    spark: SparkSession,
-    kind: str,
-    source: str,
-    t: Tables,
-    as_of: datetime,
-    out: str,
-    file_glob: str | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Ingest export files as they land, with the result of one batch load over all of them.
-
-    A pasted copy, a lot's earliest run or a repeated bill of lading may arrive in a
-    later file than the rows it affects, so decisions cannot be final per file. Each
-    micro-batch therefore conforms its rows and stages them (one folder per batch id,
-    written once), then re-plans the load over everything staged so far (parsing no
-    row twice), publishing the result as that batch's version of the load. The
-    latest committed version is the answer:
-    after every file has been processed it holds exactly the rows of a single batch
-    load with the same ``as_of``; a stop at any point loses nothing, and a replayed
-    batch finds its folders committed and appends nothing twice. Landing files carry
-    the export columns including ``source_file`` and ``source_row``.
-    """
-    from lotlens.plans import loading
-
-    schema = schemas.PRODUCTION_LOG if kind == "production" else schemas.SHIPPING_LOG
-    records = "production_records" if kind == "production" else "shipping_records"
-    staged = f"{out}/_conformed_{kind}_log"
-    published = f"{out}/published"
-
-    known = customer_labels(t.shipping)
-    conform = logs.conform_production_log if kind == "production" else lambda batch: logs.conform_shipping_log(batch, known)
-    plan_load = loading.plan_production_load if kind == "production" else loading.plan_shipping_load
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Each row is parsed once, when it lands; re-planning reads the conformed rows.
-        mine = write_once(conform(batch), f"{staged}/batch={batch_id:012d}")
-        everything = spark.read.schema(mine.schema).parquet(staged)
-        version = f"{published}/v={batch_id:012d}"
-        staging = f"{out}/_staging/v={batch_id:012d}"
-        plan = plan_load(None, t, as_of, staging, conformed=everything)
-        loading.write_load(plan, version, records, "all", version)
-        write_once(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{version}/_done")
-
-    rows = landing_stream(spark, source, schema, file_glob, file_format)
-    _run(rows.writeStream.foreachBatch(publish), f"{out}/_checkpoint")
-    versions = [v for v in subfolders(spark, published) if committed(spark, f"{published}/{v}/_done")]
-    if not versions:
-        return spark.createDataFrame([], loading.appended_schema(kind))
-    return spark.read.parquet(f"{published}/{versions[-1]}/{records}.parquet/batch=all")

@@ -10,6 +10,8 @@ then combines the latest base with only the batches after it. Nothing is deleted
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,21 +30,25 @@ def _number(name: str) -> int:
     return int(name.split("=", 1)[1])
 
 
-def _state(spark: SparkSession, folder: str) -> tuple[str | None, list[str]]:
-    """(latest committed base, committed batch folders after it)."""
-    bases = [b for b in subfolders(spark, f"{folder}/_base") if committed(spark, f"{folder}/_base/{b}")]
+def _state(spark: SparkSession, folder: str, before: float = math.inf) -> tuple[str | None, list[str]]:
+    """(latest committed base, committed batch folders after it), both of batches under ``before``."""
+    bases = [b for b in subfolders(spark, f"{folder}/_base") if _number(b) < before and committed(spark, f"{folder}/_base/{b}")]
     base = bases[-1] if bases else None
     upto = _number(base) if base else -1
     batches = [
         b for b in subfolders(spark, folder)
-        if b.startswith("batch=") and _number(b) > upto and committed(spark, f"{folder}/{b}")
+        if b.startswith("batch=") and upto < _number(b) < before and committed(spark, f"{folder}/{b}")
     ]
     return base, batches
 
 
-def current(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Newest row per key: the latest base plus the batches written after it."""
-    base, batches = _state(spark, folder)
+def current(spark: SparkSession, folder: str, keys: list[str], schema: StructType, before: float = math.inf) -> DataFrame:
+    """Newest row per key: the latest base plus the batches written after it.
+
+    With ``before``, the table as it stood when batch ``before`` began, also if that batch
+    has written its rows by now and is being replayed.
+    """
+    base, batches = _state(spark, folder, before)
     parts = []
     if base:
         parts.append(spark.read.schema(schema).parquet(f"{folder}/_base/{base}").withColumn("_batch", F.lit(_number(base))))

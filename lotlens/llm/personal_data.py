@@ -2,7 +2,8 @@
 
 Fixed patterns give the base spans, which always stay. Wider patterns propose further
 spans: e-mail addresses written with (at), and phone numbers without a country code.
-Three labelers vote on every span: its form, a gazetteer, and words just before it. No
+Three labelers vote on every span: how it is written, a gazetteer of hosts, issuers and
+calling codes, and the words just before it. None knows which pattern found the span. No
 span is labelled by hand; expectation-maximisation estimates from the votes alone how
 reliable each labeler is and how likely each span is real. A logistic classifier trained
 on those likelihoods decides on the further spans.
@@ -28,36 +29,62 @@ EMAIL = rf"(?:\G|(?<![A-Za-z0-9._%+{JOIN}-]))[A-Za-z0-9._%+{JOIN}-]++@[A-Za-z0-9
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = rf"[0-9][0-9{JOIN}]++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-WIDE_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z]{2,10}"
+# A host name has at most 127 labels.
+DOT = r" ?[(\[]dot[)\]] ?"
+WIDE_EMAIL = (rf"(?<![A-Za-z0-9._%+{JOIN}-])[A-Za-z0-9._%+{JOIN}-]{{1,64}}+ ?[(\[]at[)\]] ?"
+              rf"[A-Za-z0-9{JOIN}-]++(?:{DOT}[A-Za-z0-9{JOIN}-]++){{0,126}}")
 WIDE_PHONE = r"(?<![0-9+().-])\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9-])"
 VALID_IP = r"^(0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\.|$)){4}$"
-# Endings of common mail hosts, first digits of card issuers, and address blocks that name no person's machine.
-HOSTS = r"(?i)[.\x{E000}](com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu|ch|at|example)$"
-ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6)"
-RESERVED = r"^(0|10|127|255)\."
+# How people write each kind: a name and a host that ends in letters, numbers without leading
+# zeros, groups of four (or the 4-6-5 of some cards), groups of two digits or more.
+FORMS = (rf"^[A-Za-z][^@(\[]*[@(\[].*[A-Za-z]{{2}}$", r"^(0|[1-9][0-9]*)(\.(0|[1-9][0-9]*)){3}$",
+         rf"^([0-9]{{4}}{JOIN}?){{3}}[0-9]{{1,4}}$|^[0-9]{{4}}{JOIN}?[0-9]{{6}}{JOIN}?[0-9]{{5}}$", r"^[+(]{0,2}[0-9]{1,5}([ ().-]+[0-9]{2,})*([ /-]+[0-9]{2,})*$")
+# Endings of common mail hosts, address blocks in public use, first digits of card issuers,
+# and calling codes of countries or the 0 that stands for one's own.
+LISTED = (r"(?i)(\.|\x{E000}|dot[)\]] ?)(com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu|ch|at|example)$", r"^(?!(0|10|127|255)\.)",
+          r"^(4|5[1-5]|2[2-7]|3[47]|6)", r"^(\+(1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})|\(?0[1-9])")
 # Words that announce each kind, and words that announce some other number.
 CUES = (r"(?i)(mail|contact|write|kontakt|correo|courriel)", r"(?i)(\bip\b|host|address|server|login)", r"(?i)(card|visa|pay|karte|tarjeta|carte)",
         r"(?i)(phone|tel|call|mobile|fax|ruf|tél|llam)")
 DENIALS = r"(?i)(version|order|isbn|invoice|part|article)"
 BEFORE = 30
+BLOCK = 256
 VOTES = ("form", "list", "context")
 
 
-def _spans(kind: int, text: Column, searched: Column, pattern: str, valid, base: bool, listed) -> Column:
+def _let(value: Column, use) -> Column:
+    """``use`` of ``value``, which is worked out once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running_sums(values: Column) -> Column:
+    """Sum of the values up to and including each one.
+
+    Appending to an array copies it, so sums are built in blocks: the time then grows with
+    the number of values and not with its square.
+    """
+    sums = lambda part: F.slice(F.aggregate(part, F.array(F.lit(0)), lambda a, v: F.concat(a, F.array(F.element_at(a, -1) + v))), 2, F.size(part))
+    blocks = _let(values, lambda all: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all), F.lit(1)), F.lit(BLOCK)), lambda at: sums(F.slice(all, at, BLOCK))))
+    total = lambda block: F.coalesce(F.get(block, F.size(block) - 1), F.lit(0))
+    return _let(blocks, lambda all: F.flatten(F.zip_with(
+        all, sums(F.transform(all, total)), lambda block, upto: _let(upto - total(block), lambda before: F.transform(block, lambda v: v + before)))))
+
+
+def _spans(kind: int, searched: Column, pattern: str, valid, base: bool) -> Column:
     """Array of matches with place, votes and length class."""
     pieces, matches = F.split(searched, pattern, -1), F.regexp_extract_all(searched, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(pieces.alias("piece"), matches.alias("match"))
-    ends = F.aggregate(parts, F.array(F.lit(0)), lambda a, p: F.concat(a, F.array(
-        F.element_at(a, -1) + F.char_length(p["piece"]) + F.coalesce(F.char_length(p["match"]), F.lit(0)))))
-    placed = F.zip_with(parts, ends, lambda p, at: F.struct(p["match"].alias("match"), (at + F.char_length(p["piece"])).alias("start")))
+    length = lambda p: F.char_length(p["piece"]) + F.coalesce(F.char_length(p["match"]), F.lit(0))
+    placed = _let(parts, lambda all: F.zip_with(all, _running_sums(F.transform(all, length)), lambda p, end: F.struct(
+        p["match"].alias("match"), end.alias("end"), F.right(p["piece"], F.lit(BEFORE)).alias("ahead"))))
     placed = F.filter(placed, lambda s: s["match"].isNotNull() & valid(s["match"]))
 
     def span(s):
-        ahead = F.substring(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE)))
-        context = F.when(ahead.rlike(CUES[kind]), 1).when(ahead.rlike(DENIALS), 0).otherwise(-1)
+        context = F.when(s["ahead"].rlike(CUES[kind]), 1).when(s["ahead"].rlike(DENIALS), 0).otherwise(-1)
         return F.struct(
-            F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.char_length(s["match"])).alias("end"), F.lit(base).alias("base"),
-            F.lit(int(base)).alias("form"), listed(s["match"]).cast("int").alias("list"), context.alias("context"),
+            F.lit(kind).alias("kind"), (s["end"] - F.char_length(s["match"])).alias("start"), s["end"].alias("end"), F.lit(base).alias("base"),
+            s["match"].rlike(FORMS[kind]).cast("int").alias("form"), s["match"].rlike(LISTED[kind]).cast("int").alias("list"), context.alias("context"),
             F.least(F.floor(F.char_length(s["match"]) / 8), F.lit(4)).cast("int").alias("size"))
 
     return F.transform(placed, span)
@@ -82,12 +109,12 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     joined = F.regexp_replace(text, r"(?<=[0-9])[ -](?=[0-9])", JOIN)
     always = lambda m: F.lit(True)
     found = {
-        "email": (text.contains("@"), _spans(0, text, dotted, EMAIL, always, True, lambda m: m.rlike(HOSTS))),
-        "ip": (text.rlike(r"[0-9]\.[0-9]"), _spans(1, text, text, IP, lambda m: m.rlike(VALID_IP), True, lambda m: ~m.rlike(RESERVED))),
-        "card": (text.rlike(r"[0-9][ -]?[0-9]"), _spans(2, text, joined, CARD, _luhn, True, lambda m: m.rlike(ISSUERS))),
-        "phone": (text.rlike(r"\+[0-9]"), _spans(3, text, text, PHONE, lambda m: F.length(_digits(m)).between(9, 15), True, lambda m: m.rlike(r"^\+[1-9]"))),
-        "mail": (text.rlike(r"[(\[]at[)\]]"), _spans(0, text, text, WIDE_EMAIL, always, False, lambda m: m.rlike(HOSTS))),
-        "call": (text.rlike(r"0[0-9]{2,4}\)?[ /-][0-9]{3}"), _spans(3, text, text, WIDE_PHONE, always, False, lambda m: m.rlike(r"^\(?0[1-9]"))),
+        "email": (text.contains("@"), _spans(0, dotted, EMAIL, always, True)),
+        "ip": (text.rlike(r"[0-9]\.[0-9]"), _spans(1, text, IP, lambda m: m.rlike(VALID_IP), True)),
+        "card": (text.rlike(r"[0-9][ -]?[0-9]"), _spans(2, joined, CARD, _luhn, True)),
+        "phone": (text.rlike(r"\+[0-9]"), _spans(3, text, PHONE, lambda m: F.length(_digits(m)).between(9, 15), True)),
+        "mail": (text.rlike(r"[(\[]at[)\]]"), _spans(0, dotted, WIDE_EMAIL, lambda m: m.rlike(rf"{JOIN}[A-Za-z0-9]|dot[)\]]"), False)),
+        "call": (text.rlike(r"0[0-9]{2,4}\)?[ /-][0-9]{3}"), _spans(3, text, WIDE_PHONE, always, False)),
     }
     df = df.select(id_col, *[F.when(c, s).alias(f"_{k}") for k, (c, s) in found.items()])
     empty = F.array().cast(df.schema["_email"].dataType)
@@ -154,8 +181,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     chosen = [key for key in counts if sum(weights[m] for m in _marks(key[0], key[1:-1], key[-1])) > 0]
     likely = F.array(*[F.lit(",".join(map(str, key))) for key in sorted(chosen)]).cast("array<string>")
     base = F.filter("spans", lambda s: s["base"])
-    free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    more = F.filter("spans", lambda s: ~s["base"] & F.array_contains(likely, F.concat_ws(",", *[s[n].cast("string") for n in names])) & free(s))
+    more = F.filter("spans", lambda s: ~s["base"] & F.array_contains(likely, F.concat_ws(",", *[s[n].cast("string") for n in names])))
+    # Places that both kinds of span cover are few, if any, so each span is held against those.
+    places = lambda spans: F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1)))
+    both = F.when(F.size(more) > 0, F.array_intersect(places(more), places(base))).otherwise(F.array().cast("array<int>"))
+    more = _let(both, lambda taken: F.filter(more, lambda s: ~F.exists(taken, lambda at: (at >= s["start"]) & (at < s["end"]))))
     place = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
     return found.select(id_col, place(base).alias("base"), place(F.concat(base, more)).alias("spans"))
 

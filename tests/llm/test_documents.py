@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -100,6 +101,24 @@ def test_personal_data_places(spark, odd, none):
     assert personal_data.find_personal_data(odd).count() == len(ODD) and personal_data.find_personal_data(none).count() == 0
 
 
+def test_disguised_addresses_are_found_whole(spark):
+    # Made up for the test; none of these exist.
+    texts = ["write to john.doe (at) mail.some.example.com today", "mail jane[at]post (dot) example (dot) org.", "call 0301 234 56789 now", "meet (at) noon"] * 20
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {texts[r.doc_id]: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows}
+    assert list(found[t] for t in texts[:4]) == [["john.doe (at) mail.some.example.com"], ["jane[at]post (dot) example (dot) org"], ["0301 234 56789"], []]
+
+
+def test_base_spans_of_long_texts_equal_a_plain_search(spark):
+    """Thousands of made-up addresses and numbers in one text, against Python's own search."""
+    text = " ".join(f"ü{i} mail a{i}@b.c{i}.example or 10.0.{i % 300}.7," for i in range(20_000))
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    mails = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    hosts = [m.span() for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text) if max(map(int, m[0].split("."))) < 256]
+    for kind, expected in ((0, mails), (1, hosts)):
+        assert [(s.start, s.end) for s in row.base if s.kind == kind] == expected
+
+
 def test_toxic_words_are_learned_and_unmasked(spark):
     rows = [(i, f"some plain words number{i} " + ("grumblefoot" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.operators import changes, completeness, validation
-from lotlens.plans import analytics, appending, daily, loading, maintenance, promotion, reports, views
+from lotlens.plans import analytics, appending, daily, loading, maintenance, promotion, reports, tracing, views
 from lotlens.plans import defaults as D
 from lotlens.sources import logs
 from lotlens.sources.store import input_key, job_root, run_root, write_table
@@ -255,6 +255,21 @@ def customer_exposure_to_flagged_lots(spark: SparkSession, root: str) -> DataFra
     return analytics.customer_exposure_to_flagged_lots(read_tables(spark, root))
 
 
+def recall_trace(
+    spark: SparkSession, root: str, out: str | None = None, part_number: str = "KP-1040-A",
+    start: date | None = None, end: date | None = None, line: str | None = None,
+) -> DataFrame:
+    """Trace a part to lots and customers; table ``untraceable_runs`` lists its runs without a lot."""
+    t = read_tables(spark, root)
+    runs = tracing.suspect_runs(t, part_number, start, end, line)
+    write_table(runs.where("lot_id IS NULL"), run_root(spark, "recall_trace", out, root), "untraceable_runs")
+    return tracing.recall_trace(t, runs)
+
+
+def completeness_trend(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.completeness_trend(read_tables(spark, root))
+
+
 def blocked_shipments(spark: SparkSession, root: str) -> DataFrame:
     return analytics.blocked_shipments(read_tables(spark, root))
 

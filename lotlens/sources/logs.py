@@ -233,7 +233,7 @@ def conform_shipping_log(log: DataFrame, customers: list[str] | None = None) ->
 
     ``customers`` are the known customers; by default those of the export itself.
     """
-    customers = customers or customer_labels(log)
+    customers = customers or customer_labels(log, LOCATION)
     log = _staged(log, [c for c in SHIPPING_LOG_COLUMNS if c not in (*LOCATION, "shipping_notes")])
     sales_order, so_fails = P.optional_text(F.col("sales_order"), 20)
     bol, bol_fails = P.optional_text(F.col("bol_number"), 20)

@@ -74,3 +74,22 @@ def test_one_bad_row_refuses_the_batch(spark, source, tmp_path):
     with pytest.raises(RefusedChange, match="unique_run"):
         append_records(spark, out, source, {"production_records": twice}, AS_OF, "b")
     assert append_records(spark, out, source, {"production_records": twice.limit(1)}, AS_OF, "b").count() == 1
+
+
+def test_records_for_lots_found_by_joins_land_when_joins_change_while_running(spark, source, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        t = read_tables(spark, source)
+        unique = t.lots.groupBy("lot_code").count().where("count = 1").select("lot_code")
+        bare = t.lots.join(t.inspection, "lot_id", "left_anti").join(unique, "lot_code", "left_semi")
+        batches = {"lots": spark.createDataFrame([("NEW-1", DAY)], "lot_code string, start_date date"),
+                   "inspection_records": bare.selectExpr("lot_code", "'Pass' AS inspection_result", "start_date AS inspection_date")}
+        found = append_records(spark, str(tmp_path / "out"), source, batches, AS_OF, "b1")
+        assert {(r.lot_id, r.overall_completeness) for r in found.collect()} == {(1, 67), (2, 67), (5, 0)}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -32,6 +32,7 @@ def most_in_a_stage(df) -> int:
 @pytest.mark.parametrize("report", [
     reports.flagged_lot_shipments,
     reports.inspection_issue_shipping,
+    lambda t: reports.lots_by_production_date(t, *PERIOD),
 ])
 def test_reports_share_their_joins_out_over_stages(spark, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

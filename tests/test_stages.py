@@ -34,6 +34,7 @@ def most_in_a_stage(df) -> int:
     reports.inspection_issue_shipping,
     lambda t: reports.lots_by_production_date(t, *PERIOD),
     lambda t: reports.labelled_lot_detail(t, *PERIOD),
+    lambda t: reports.lots_by_start_date(t, *PERIOD),
 ])
 def test_reports_share_their_joins_out_over_stages(spark, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

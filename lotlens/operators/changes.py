@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,22 +174,12 @@ def blocked_lot_deletes(t: Tables, lot_ids: DataFrame) -> DataFrame:
         t.lots.select("lot_id"), "lot_id", "left_semi"
     )
 
-    def counts(df: DataFrame, id_col: str, name: str) -> DataFrame:
-        return (
-            df.select("lot_id", id_col).join(listed, "lot_id", "left_semi")
-            .groupBy("lot_id").agg(F.count_distinct(id_col).alias(name))
-        )
-
-    j = (
-        listed.join(counts(t.production, "production_id", "production_count"), "lot_id", "left")
-        .join(counts(t.inspection, "inspection_id", "inspection_count"), "lot_id", "left")
-        .join(counts(t.shipping, "shipping_id", "shipping_count"), "lot_id", "left")
-        .select(
-            "lot_id",
-            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("production_count", "inspection_count", "shipping_count")],
-        )
-    )
-    return j.where((F.col("production_count") + F.col("inspection_count") + F.col("shipping_count")) > 0)
+    # All records go through one join and one count: a join for each table would hold the
+    # memory of all of them in one task.
+    tables = {"production": (t.production, "production_id"), "inspection": (t.inspection, "inspection_id"), "shipping": (t.shipping, "shipping_id")}
+    parts = [df.where(F.col(key).isNotNull()).select("lot_id", F.lit(name).alias("_kind"), F.col(key).alias("_id")) for name, (df, key) in tables.items()]
+    records = reduce(DataFrame.unionByName, parts).join(listed, "lot_id", "left_semi").repartition("_id").distinct()
+    return records.groupBy("lot_id").agg(*[F.count_if(F.col("_kind") == name).alias(f"{name}_count") for name in tables])
 
 
 LOT_VALUES = ["lot_code", "start_date", "end_date"]

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from builders import tables
+from lotlens.operators.changes import blocked_lot_deletes
 from lotlens.plans import reports
 
 PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
@@ -35,6 +36,7 @@ def most_in_a_stage(df) -> int:
     lambda t: reports.lots_by_production_date(t, *PERIOD),
     lambda t: reports.labelled_lot_detail(t, *PERIOD),
     lambda t: reports.lots_by_start_date(t, *PERIOD),
+    lambda t: blocked_lot_deletes(t, t.lots.select("lot_id")),
 ])
 def test_reports_share_their_joins_out_over_stages(spark, report):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

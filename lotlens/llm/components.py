@@ -1,4 +1,8 @@
-"""Connected components of a large graph by alternating star contractions."""
+"""Connected components of a large graph by alternating star contractions.
+
+All joins merge sorted rows. Ids pack so well in files that a table which Spark would take
+for a small one, and broadcast, can fill the driver's memory.
+"""
 
 from __future__ import annotations
 
@@ -17,13 +21,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return _directed(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return _directed(both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _directed(moved.unionByName(least.select("a", F.col("m").alias("b"))))
 
 

@@ -89,7 +89,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     copies = halves.select("side", F.col("print").alias("b"), "half", F.explode(F.element_at(flips, F.col("syndrome") + 1)).alias("flip"))
     copies = copies.select("side", "b", at(F.col("flip")).alias("anchor"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return home.join(copies, ["side", "anchor"]).where((F.col("a") != F.col("b")) & near).select(
+    return home.join(copies.hint("merge"), ["side", "anchor"]).where((F.col("a") != F.col("b")) & near).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -108,11 +108,11 @@ def group_near_duplicates(
     prints = materialise(docs.select(
         F.col(id_col).alias("id"), identity(id_col, text_col).alias("doc"), fingerprints(F.col(text_col), shingle).alias("print")).select(*names), "prints")
     roots = components(links(prints, max_bits))
-    by_print = prints.groupBy("print").agg(F.min("id").alias("first")).join(roots, F.col("print") == F.col("node"), "left")
+    by_print = prints.groupBy("print").agg(F.min("id").alias("first")).join(roots.hint("merge"), F.col("print") == F.col("node"), "left")
     by_print = by_print.select("print", "first", F.coalesce("root", "print").alias("root"))
     by_root = by_print.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = by_print.join(by_root, "root").select("print", "component_id", "root")
-    return prints.join(named, "print").select(
+    named = by_print.join(by_root.hint("merge"), "root").select("print", "component_id", "root")
+    return prints.join(named.hint("merge"), "print").select(
         F.col("id").alias(id_col), "print", "component_id", *(["doc", "root"] if keep_identity else []))
 
 

@@ -131,5 +131,5 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     found = group_near_duplicates(docs, keep_identity=True)
     first = found.groupBy("root").agg(
         F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("doc"))).alias("keep")).select("keep")
-    kept = docs.join(first, identity("doc_id", "text") == first["keep"], "left_semi")
+    kept = docs.join(first.hint("merge"), identity("doc_id", "text") == first["keep"], "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])

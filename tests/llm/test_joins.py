@@ -2,10 +2,10 @@
 
 import pytest
 
-from lotlens.llm.simhash import group_near_duplicates, links
+from lotlens.llm.simhash import group_near_duplicates, keep_first_copies, links
 
 
-@pytest.mark.parametrize("step", [group_near_duplicates, lambda docs: links(docs.selectExpr("doc_id AS print"))])
+@pytest.mark.parametrize("step", [group_near_duplicates, keep_first_copies, lambda docs: links(docs.selectExpr("doc_id AS print"))])
 def test_no_table_is_broadcast(spark, step):
     docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five six")], "doc_id long, text string")
     found = step(docs)

@@ -184,3 +184,16 @@ def test_token_ids_equal_the_public_library(spark, odd, none):
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == public.encode_ordinary(texts[r.doc_id]) and bytes(r.decoded).decode() == texts[r.doc_id]
     assert len(bpe.tokenize(odd, ranks).collect()) == len(ODD) and not bpe.tokenize(none, ranks).collect()
+
+
+def test_quality_is_learned_from_every_label(spark, monkeypatch):
+    # Groups of 20 documents. Invented texts: the one bad document in each 50 shouts.
+    monkeypatch.setattr(quality, "GROUP", 20)
+    rows = [(i, "WIN!!! " * 9 if i % 50 == 0 else f"The valve {i} was checked, and it closes well.", int(i % 50 != 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    features = table.select("doc_id", (F.col("quality") == 1).alias("good"), quality._described(F.col("text")).alias("x"))
+    groups = quality._groups(features, 392, 8).collect()
+    assert len(groups) == 20 and sum(sum(g.good) for g in groups) == 392 and all(any(g.good) and not all(g.good) for g in groups)
+    ranking = quality.learn_ranking(table, table)
+    scored = table.select("quality", quality.quality(F.col("text"), ranking).alias("s")).collect()
+    assert all((r.s >= 0.3) == bool(r.quality) for r in scored)

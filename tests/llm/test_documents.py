@@ -83,6 +83,23 @@ def test_lines_of_one_word_go_if_they_repeat(spark):
     assert {r.doc_id: r.text for r in line_dedup.dedupe_lines(docs).collect()} == {1: "Menu\n\n这一行没有空格", 2: "\nSite Menu"}
 
 
+def test_few_marks_find_every_edited_line(spark):
+    """Marks are what the search for near copies moves; each edited line must share one."""
+    sizes = [24, 26, 27, 35, 36, 47, 48, 59, 60, 71, 72, 130] * 5
+    lines = []
+    for i, n in enumerate(sizes):
+        words = [f"l{i}w{k}" for k in range(n)]
+        edits = n // 12
+        gone = {(k + 1) * (n + 1) // (edits + 1) - 1 for k in range(edits)}
+        lines += [(i, words), (i, ["new" if k in gone else w for k, w in enumerate(words)]), (i, [w for k, w in enumerate(words) if k not in gone])]
+    marks = {}
+    for r in line_dedup._with_marks(spark.createDataFrame(lines, "i int, words array<string>")).collect():
+        marks.setdefault(r.i, []).append((len(r.words), set(r.marks)))
+    assert all(whole & changed and whole & shorter for (_, whole), (_, changed), (_, shorter) in (sorted(m, key=lambda x: -x[0]) for m in marks.values()))
+    middle = [m for r in marks.values() for n, m in r if 35 <= n < 60]
+    assert sum(map(len, middle)) < 0.37 * sum(n for r in marks.values() for n, _ in r if 35 <= n < 60)
+
+
 def test_long_lines_may_differ_in_more_words(spark):
     words = [f"v{i}" for i in range(60)]
     edited = ["new", *words[:20], "x", *words[21:40], *words[41:55], "y", *words[56:]]

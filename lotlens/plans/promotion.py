@@ -9,33 +9,52 @@ quarantine with the rules they break.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.operators import validation
 from lotlens.operators.completeness import score_completeness
 from lotlens.sources import schemas
 from lotlens.sources.store import Attempt, apply_batch, write_once
-from lotlens.sources.tables import distinct_records
 
 TABLES = {"lots": "lots", "production_records": "production", "inspection_records": "inspection", "shipping_records": "shipping"}
 
 
+def faults_among_records(name: str, records: DataFrame, accepted_lots: DataFrame | None = None) -> DataFrame:
+    """Per ``_place`` of ``records``, the shared keys and the unknown lots of the records there."""
+    parts = []
+    if name in validation.SHARED_KEYS:
+        _, key = validation.SHARED_KEYS[name]
+        record, holders = F.struct(validation.ROW_KEYS[name]), Window.partitionBy(*key)
+        held = records.select("_place", *key, record.alias("_record")).dropna(subset=key)
+        held = held.withColumns({"_low": F.min("_record").over(holders), "_high": F.max("_record").over(holders)})
+        parts.append(held.where("_low != _high").select("_place", F.struct(*key).alias("_shared")))
+    if accepted_lots is not None:
+        owned = records.select("_place", "lot_id").where("lot_id IS NOT NULL")
+        parts.append(owned.join(accepted_lots.select("lot_id"), "lot_id", "left_anti").select("_place", F.col("lot_id").alias("_unknown")))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return found.groupBy("_place").agg(*[F.collect_set(c).alias(c) for c in found.columns if c != "_place"])
+
+
 def judge(name: str, records: DataFrame, rules: list[validation.RowRule], accepted_lots: DataFrame | None = None) -> DataFrame:
-    """``records`` with the sorted names of the ``rules`` each breaks."""
+    """The distinct ``records`` with the sorted names of the ``rules`` each breaks.
+
+    Whole records are shuffled once, by their id. Shared keys and unknown lots are found from
+    the columns concerned and brought to the records by id; as they are compared by value
+    there, records without an id may share a place.
+    """
+    records = records.withColumn("_place", F.coalesce(validation.ROW_KEYS[name], F.lit(0)))
+    judged = records.repartition("_place").distinct().join(faults_among_records(name, records, accepted_lots), "_place", "left")
     broken = [validation.broken_rules(name, rules)]
     if name in validation.SHARED_KEYS:
         rule, key = validation.SHARED_KEYS[name]
-        records = records.join(validation.shared_keys(name, records).withColumn("_shared", F.lit(True)), key, "left")
-        broken.append(F.when(F.col("_shared"), F.array(F.lit(rule))))
+        broken.append(F.when(F.array_contains("_shared", F.struct(*key)), F.array(F.lit(rule))))
     if accepted_lots is not None:
-        # Unknown lots are found from the distinct lot ids, so a lot with many records isn't shuffled to one task.
-        unknown = records.select("lot_id").distinct().join(accepted_lots.select("lot_id"), "lot_id", "left_anti")
-        records = records.join(unknown.dropna().withColumn("_unknown", F.lit(True)), "lot_id", "left")
-        broken.append(F.when(F.col("_unknown"), F.array(F.lit("foreign_key:lot_id"))))
+        broken.append(F.when(F.array_contains("_unknown", F.col("lot_id")), F.array(F.lit("foreign_key:lot_id"))))
     names = F.concat(*[F.coalesce(b, F.array().cast("array<string>")) for b in broken])
-    return records.select(*[f.name for f in schemas.SCHEMAS[name].fields], F.array_sort(F.array_distinct(names)).alias("rules"))
+    return judged.select(*[f.name for f in schemas.SCHEMAS[name].fields], F.array_sort(F.array_distinct(names)).alias("rules"))
 
 
 def promote_staged_tables(spark: SparkSession, root: str, source: str, as_of: datetime, batch: str) -> DataFrame:
@@ -46,7 +65,7 @@ def promote_staged_tables(spark: SparkSession, root: str, source: str, as_of: da
         rules = validation.row_rules(t)
         for name, field in TABLES.items():
             key = validation.ROW_KEYS[name]
-            judged = judge(name, distinct_records(getattr(t, field), key), rules, None if name == "lots" else t.lots)
+            judged = judge(name, getattr(t, field), rules, None if name == "lots" else t.lots)
             judged = write_once(judged, f"{work.staging}/{name}")
             accepted = F.size("rules") == 0
             t = t.with_(**{field: work.replace(name, judged.where(accepted).drop("rules"))})

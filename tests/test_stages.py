@@ -6,8 +6,9 @@ import re
 import pytest
 
 from builders import tables
+from lotlens.operators import validation
 from lotlens.operators.changes import blocked_lot_deletes
-from lotlens.plans import reports
+from lotlens.plans import promotion, reports
 
 PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
 
@@ -47,3 +48,26 @@ def test_reports_share_their_joins_out_over_stages(spark, report):
         assert most_in_a_stage(report(t)) <= 12
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield tables(spark, lots=[{"lot_id": 1}], production=[{"production_id": 1, "lot_id": 1}],
+                 inspection=[{"inspection_id": 1, "lot_id": 1}], shipping=[{"shipping_id": 1, "lot_id": 1}], completeness=[{"lot_id": 1}])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffled_columns(df) -> list[list[str]]:
+    """The columns that each shuffle of the plan moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan)]
+
+
+
+def test_promotion_shuffles_whole_records_once(unbroadcast):
+    rules = validation.required_rules()
+    for name, records in (("production_records", unbroadcast.production), ("shipping_records", unbroadcast.shipping)):
+        moved = shuffled_columns(promotion.judge(name, records, rules, unbroadcast.lots))
+        assert len([columns for columns in moved if "created_at" in columns]) == 1

@@ -5,7 +5,7 @@ standing in for a function that has no records. Instead of chained outer joins,
 record table is first completed with one NULL row per selected lot that lacks records,
 after which all joins are inner equi-joins on ``lot_id``. Inner joins let adaptive
 execution split a lot that holds a large share of one table across several tasks; the
-stand-in rows come from an anti join against distinct lot ids. Copies are dropped by
+stand-in rows come from an anti join against the lot ids of the records. Copies are dropped by
 record id, which spreads a large lot over all tasks and ends the stage: each operator of a
 stage holds memory of its own, and only the final joins share one.
 """
@@ -31,9 +31,10 @@ def complete_member(
     ids = lot_ids.select("lot_id")
     narrowed = records.select(id_col, "lot_id", *columns).join(ids, "lot_id", "left_semi")
     real = distinct_records(narrowed.repartition(id_col), id_col, ["lot_id", *columns]).drop(id_col)
-    have = narrowed.select("lot_id").distinct()
     types = dict(records.dtypes)
-    missing = ids.join(have, "lot_id", "left_anti").select(
+    # The semi join leaves the records in order of their lots, as this join needs them; without
+    # their copies they would have to be grouped and sorted again in the same stage.
+    missing = ids.join(narrowed.select("lot_id"), "lot_id", "left_anti").select(
         "lot_id", *[F.lit(None).cast(types[c]).alias(c) for c in columns]
     )
     if marker:

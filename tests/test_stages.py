@@ -65,6 +65,9 @@ def shuffled_columns(df) -> list[list[str]]:
     return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan)]
 
 
+def test_lots_of_flagged_inspections_need_few_sorts_in_a_stage(unbroadcast):
+    assert most_in_a_stage(reports.inspection_issue_shipping(unbroadcast)) <= 8
+
 
 def test_promotion_shuffles_whole_records_once(unbroadcast):
     rules = validation.required_rules()

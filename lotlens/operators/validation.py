@@ -239,22 +239,26 @@ def shared_keys(table: str, records: DataFrame) -> DataFrame:
 def check_unique_keys(t: Tables) -> DataFrame:
     """Key values held by more than one row, exact copies included.
 
-    All six keys are stacked into one (table, rule, value) column set and counted in a
-    single aggregation, combined map-side.
+    All six keys are stacked and counted in a single aggregation, combined map-side. It
+    holds every key, so ids stay numbers and a number stands for the table and rule.
     """
     tables = t.by_name()
     keys = None
-    for table, key in UNIQUE_KEYS:
-        part = tables[table].select(
-            F.lit(table).alias("table_name"), F.lit(f"unique:{key}").alias("rule"), F.col(key).cast("string").alias("row_key")
-        )
+    for kind, (table, key) in enumerate(UNIQUE_KEYS):
+        text = dict(tables[table].dtypes)[key] == "string"
+        number, code = (F.lit(None), F.col(key)) if text else (F.col(key), F.lit(None))
+        part = tables[table].where(F.col(key).isNotNull()).select(
+            F.lit(kind).alias("kind"), number.cast("long").alias("number"), code.cast("string").alias("code"))
         keys = part if keys is None else keys.unionByName(part)
+    named = lambda names: F.element_at(F.array(*[F.lit(n) for n in names]), F.col("kind") + 1)
     return (
-        keys.where(F.col("row_key").isNotNull())
-        .groupBy("table_name", "rule", "row_key")
+        keys.groupBy("kind", "number", "code")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("table_name", "rule", "row_key", F.col("n").cast("string").alias("value"))
+        .select(
+            named([table for table, _ in UNIQUE_KEYS]).alias("table_name"),
+            named([f"unique:{key}" for _, key in UNIQUE_KEYS]).alias("rule"),
+            F.coalesce(F.col("number").cast("string"), "code").alias("row_key"), F.col("n").cast("string").alias("value"))
     )
 
 

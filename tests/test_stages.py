@@ -74,3 +74,8 @@ def test_promotion_shuffles_whole_records_once(unbroadcast):
     for name, records in (("production_records", unbroadcast.production), ("shipping_records", unbroadcast.shipping)):
         moved = shuffled_columns(promotion.judge(name, records, rules, unbroadcast.lots))
         assert len([columns for columns in moved if "created_at" in columns]) == 1
+
+
+def test_keys_are_counted_as_numbers(unbroadcast):
+    (columns,) = shuffled_columns(validation.check_unique_keys(unbroadcast))
+    assert "number" in columns and "row_key" not in columns and "rule" not in columns

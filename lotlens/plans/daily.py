@@ -29,11 +29,11 @@ from lotlens.sources.store import write_table
 from lotlens.sources.tables import Tables
 
 REPORTS = {
-    "lot_summary": lambda t: reports.lot_summary(t, reports.JOINED),
-    "meeting_summary": lambda t: reports.meeting_summary(t, reports.JOINED, "rank"),
-    "incomplete_lots": reports.incomplete_lots,
-    "issues_by_production_line": reports.issues_by_production_line,
-    "inspection_issue_shipping": reports.inspection_issue_shipping,
+    "lot_summary": lambda t, per_lot: reports.lot_summary(t, reports.JOINED, per_lot),
+    "meeting_summary": lambda t, per_lot: reports.meeting_summary(t, reports.JOINED, "rank", per_lot),
+    "incomplete_lots": lambda t, _: reports.incomplete_lots(t),
+    "issues_by_production_line": lambda t, _: reports.issues_by_production_line(t),
+    "inspection_issue_shipping": lambda t, _: reports.inspection_issue_shipping(t),
 }
 
 
@@ -74,9 +74,11 @@ def daily_refresh(
         completeness=completeness,
     )
 
+    # Both summaries need the totals of all records, which are shuffled for them once.
+    per_lot = write_table(reports.per_lot_totals(current), work, "per_lot_totals")
     published = []
     for name, build in REPORTS.items():
-        df = write_table(build(current), f"{out}/reports", name)
+        df = write_table(build(current, per_lot), f"{out}/reports", name)
         published.append((name, df.count()))
     spark = t.lots.sparkSession
     return spark.createDataFrame(published, "report string, rows long").withColumn("as_of", F.lit(as_of).cast("timestamp"))

@@ -79,3 +79,11 @@ def test_promotion_shuffles_whole_records_once(unbroadcast):
 def test_keys_are_counted_as_numbers(unbroadcast):
     (columns,) = shuffled_columns(validation.check_unique_keys(unbroadcast))
     assert "number" in columns and "row_key" not in columns and "rule" not in columns
+
+
+def test_stored_totals_spare_summaries_the_records(unbroadcast):
+    t = unbroadcast
+    per_lot = t.lots.sparkSession.createDataFrame(reports.per_lot_totals(t).collect(), reports.per_lot_totals(t).schema)
+    without = t.with_(production=None, inspection=None, shipping=None)
+    for report in (reports.lot_summary, reports.meeting_summary):
+        assert report(without, per_lot=per_lot).collect() == report(t).collect()

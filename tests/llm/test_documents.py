@@ -100,6 +100,21 @@ def test_few_marks_find_every_edited_line(spark):
     assert sum(map(len, middle)) < 0.37 * sum(n for r in marks.values() for n, _ in r if 35 <= n < 60)
 
 
+def test_tables_between_steps_are_small_beside_the_texts(spark, monkeypatch):
+    """Lines without a near copy leave little more than a hash each."""
+    texts = [" ".join(f"d{i}word{k}" for k in range(60)) for i in range(4000)]
+    written, plain = [], line_dedup.materialise
+
+    def measured(df, name, folder=None):
+        table = plain(df, name, folder)
+        written.extend(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialise", measured)
+    assert line_dedup.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("n_dropped = 0").count() == len(texts)
+    assert written and sum(written) < 0.2 * sum(map(len, texts))
+
+
 def test_long_lines_may_differ_in_more_words(spark):
     words = [f"v{i}" for i in range(60)]
     edited = ["new", *words[:20], "x", *words[21:40], *words[41:55], "y", *words[56:]]
